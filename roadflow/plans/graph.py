@@ -125,3 +125,73 @@ def graph_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def graph_job_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The graph job on the five-snapshot test sample."""
     return run_graph_job(spark, parse_geometry_observations(spark, tables_dir), snapshot_cap=5).rankings
+
+
+# ---- Reference SQL (DuckDB, over the stored tables as views) --------------
+
+PARSED_GEOMETRY = """
+WITH d AS (
+  SELECT "partition", "offset",
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN CAST(decode(value) AS JSON) END AS j
+  FROM graph_messages)
+SELECT
+  CASE WHEN json_type(j, '$.point') = 'VARCHAR' THEN json_extract_string(j, '$.point') END AS point,
+  CASE WHEN json_type(j, '$.currentSpeed') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(j, '$.currentSpeed') AS DOUBLE) END AS currentSpeed,
+  CASE WHEN json_type(j, '$.freeFlowSpeed') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(j, '$.freeFlowSpeed') AS DOUBLE) END AS freeFlowSpeed,
+  CASE WHEN json_type(j, '$.currentTravelTime') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(json_extract(j, '$.currentTravelTime') AS INTEGER) END AS currentTravelTime,
+  CASE WHEN json_type(j, '$.freeFlowTravelTime') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(json_extract(j, '$.freeFlowTravelTime') AS INTEGER) END AS freeFlowTravelTime,
+  CASE WHEN json_type(j, '$.confidence') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(j, '$.confidence') AS DOUBLE) END AS confidence,
+  CASE WHEN json_type(j, '$.roadClosure') = 'BOOLEAN'
+       THEN CAST(json_extract(j, '$.roadClosure') AS BOOLEAN) END AS roadClosure,
+  CASE WHEN json_type(j, '$.frc') = 'VARCHAR' THEN json_extract_string(j, '$.frc') END AS frc,
+  CASE WHEN json_type(j, '$.coordinates') = 'ARRAY' THEN
+    list_transform(CAST(json_extract(j, '$.coordinates') AS JSON[]), lambda e: {
+      'latitude': CASE WHEN json_type(e, '$.latitude') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                       THEN CAST(json_extract(e, '$.latitude') AS DOUBLE) END,
+      'longitude': CASE WHEN json_type(e, '$.longitude') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                        THEN CAST(json_extract(e, '$.longitude') AS DOUBLE) END})
+  END AS coordinates,
+  "partition", "offset"
+FROM d
+"""
+
+GRAPH_SNAPSHOTS = f"""
+WITH p AS ({PARSED_GEOMETRY}),
+r AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY point, currentSpeed, freeFlowSpeed, currentTravelTime, freeFlowTravelTime
+      ORDER BY "partition", "offset") AS rn
+  FROM p WHERE coordinates IS NOT NULL AND len(coordinates) >= 2)
+SELECT point, currentSpeed, freeFlowSpeed, currentTravelTime, freeFlowTravelTime, confidence,
+       roadClosure, frc, coordinates, "partition", "offset"
+FROM r WHERE rn = 1
+"""
+
+SNAPSHOT_SAMPLE = f"""
+SELECT * FROM ({GRAPH_SNAPSHOTS}) s ORDER BY "partition", "offset" LIMIT 5
+"""
+
+SNAPSHOT_SUMMARY = f"""
+SELECT point, currentSpeed, freeFlowSpeed, CAST(len(coordinates) AS INTEGER) AS num_coordinates,
+       "partition", "offset"
+FROM ({GRAPH_SNAPSHOTS}) s
+"""
+
+POLYLINE_POINTS = f"""
+WITH s AS ({GRAPH_SNAPSHOTS}),
+e AS (
+  SELECT point, currentSpeed, freeFlowSpeed, currentTravelTime, freeFlowTravelTime,
+         "partition", "offset",
+         CAST(generate_subscripts(coordinates, 1) - 1 AS INTEGER) AS idx,
+         unnest(coordinates) AS c
+  FROM s)
+SELECT point, currentSpeed, freeFlowSpeed, currentTravelTime, freeFlowTravelTime, "partition", "offset",
+       idx, c.latitude AS latitude, c.longitude AS longitude
+FROM e
+"""

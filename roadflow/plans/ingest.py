@@ -69,3 +69,91 @@ def late_rows(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes"
     readings = cleaning.with_metrics(cleaning.feature_valid(
         filled.withColumn("event_time", filled["timestamp"])))
     return late.late_readings(readings, lateness=lateness)
+
+
+# ---- Reference SQL (DuckDB, over the stored tables as views) --------------
+# They state what the queries above return, for tests; JSON fields are read
+# with the same strict typing as the parser (wrong JSON type -> NULL).
+
+DECODED_RECORDS = """
+SELECT decode(key) AS message_key, decode(value) AS json_str,
+       topic, "partition", "offset", "timestamp"
+FROM flow_messages
+"""
+
+_TYPED_FIELDS = """
+  CASE WHEN json_type(j, '$.point') = 'VARCHAR' THEN json_extract_string(j, '$.point') END AS point,
+  CASE WHEN json_type(j, '$.currentSpeed') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(j, '$.currentSpeed') AS DOUBLE) END AS currentSpeed,
+  CASE WHEN json_type(j, '$.freeFlowSpeed') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(j, '$.freeFlowSpeed') AS DOUBLE) END AS freeFlowSpeed,
+  CASE WHEN json_type(j, '$.currentTravelTime') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(json_extract(j, '$.currentTravelTime') AS INTEGER) END AS currentTravelTime,
+  CASE WHEN json_type(j, '$.freeFlowTravelTime') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(json_extract(j, '$.freeFlowTravelTime') AS INTEGER) END AS freeFlowTravelTime,
+  CASE WHEN json_type(j, '$.confidence') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+       THEN CAST(json_extract(j, '$.confidence') AS DOUBLE) END AS confidence,
+  CASE WHEN json_type(j, '$.roadClosure') = 'BOOLEAN'
+       THEN CAST(json_extract(j, '$.roadClosure') AS BOOLEAN) END AS roadClosure,
+  CASE WHEN json_type(j, '$.frc') = 'VARCHAR' THEN json_extract_string(j, '$.frc') END AS frc"""
+
+PARSED_OBSERVATIONS = f"""
+WITH d AS (
+  SELECT decode(key) AS message_key, topic, "partition", "offset", "timestamp",
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN CAST(decode(value) AS JSON) END AS j
+  FROM flow_messages)
+SELECT message_key, {_TYPED_FIELDS},
+       topic, "partition", "offset", "timestamp"
+FROM d
+"""
+
+FILLED_OBSERVATIONS = f"""
+WITH p AS ({PARSED_OBSERVATIONS})
+SELECT message_key,
+       coalesce(trim(point, ' '), 'UNKNOWN') AS point,
+       CASE WHEN currentSpeed IS NULL OR NOT (isfinite(currentSpeed) OR isinf(currentSpeed)) THEN 0.0 ELSE currentSpeed END AS currentSpeed,
+       CASE WHEN freeFlowSpeed IS NULL OR NOT (isfinite(freeFlowSpeed) OR isinf(freeFlowSpeed)) THEN 0.0 ELSE freeFlowSpeed END AS freeFlowSpeed,
+       coalesce(currentTravelTime, 0) AS currentTravelTime,
+       coalesce(freeFlowTravelTime, 0) AS freeFlowTravelTime,
+       CASE WHEN confidence IS NULL OR NOT (isfinite(confidence) OR isinf(confidence)) THEN 0.0 ELSE confidence END AS confidence,
+       coalesce(roadClosure, false) AS roadClosure,
+       coalesce(upper(trim(frc, ' ')), 'UNKNOWN') AS frc,
+       topic, "partition", "offset", "timestamp"
+FROM p
+"""
+
+OBSERVATION_METRICS = f"""
+WITH f AS ({FILLED_OBSERVATIONS})
+SELECT *, CASE WHEN freeFlowSpeed = 0 THEN NULL ELSE currentSpeed / freeFlowSpeed END AS congestion_ratio,
+       CAST(currentTravelTime - freeFlowTravelTime AS INTEGER) AS delay_seconds
+FROM f
+"""
+
+FEATURE_OBSERVATIONS = f"""
+WITH f AS ({FILLED_OBSERVATIONS}),
+v AS (
+  SELECT point, currentSpeed, freeFlowSpeed, currentTravelTime, freeFlowTravelTime, confidence,
+         roadClosure, frc, "timestamp" AS event_time,
+         currentSpeed / freeFlowSpeed AS congestion_ratio,
+         CAST(currentTravelTime - freeFlowTravelTime AS INTEGER) AS delay_seconds
+  FROM f
+  WHERE freeFlowSpeed > 0 AND freeFlowTravelTime > 0 AND confidence BETWEEN 0 AND 1)
+SELECT *, CASE WHEN roadClosure THEN 'CLOSED'
+               WHEN congestion_ratio < 0.3 THEN 'STAND STILL'
+               WHEN congestion_ratio < 0.6 THEN 'HEAVY'
+               WHEN congestion_ratio < 0.9 THEN 'MODERATE'
+               ELSE 'FREE_FLOW' END AS traffic_condition
+FROM v
+"""
+
+WINDOW_FEATURES = f"""
+WITH o AS ({FEATURE_OBSERVATIONS}),
+w AS (SELECT *, to_timestamp((epoch_us(event_time) // 600000000) * 600) AS window_start FROM o)
+SELECT point, window_start, window_start + INTERVAL 10 MINUTE AS window_end,
+       avg(currentSpeed) AS avg_speed_10min, avg(delay_seconds) AS avg_delay_10min,
+       avg(congestion_ratio) AS avg_congestion_10min, max(currentSpeed) AS max_speed_10min,
+       min(currentSpeed) AS min_speed_10min, count(*) AS traffic_events_10min,
+       max(CAST(roadClosure AS INTEGER)) AS road_closure_flag
+FROM w GROUP BY point, window_start
+"""

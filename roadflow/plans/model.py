@@ -102,3 +102,34 @@ def messages_to_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = M.load_model(trained_model_path(spark, tables_dir))
     windows = ingest.window_features_batch(spark, tables_dir)
     return M.prediction_report(M.predict_delay(model, M.complete_inputs(windows)))
+
+
+# ---- Reference SQL (DuckDB, over the stored tables as views) --------------
+
+WINDOW_CONDITIONS = """
+SELECT point, window_start, window_end, avg_congestion_10min, road_closure_flag,
+       CASE WHEN road_closure_flag = 1 THEN 'CLOSED'
+            WHEN NOT (isfinite(avg_congestion_10min) OR isinf(avg_congestion_10min)) THEN 'FREE_FLOW'
+            WHEN avg_congestion_10min < 0.5 THEN 'STAND_STILL'
+            WHEN avg_congestion_10min < 0.75 THEN 'HEAVY'
+            WHEN avg_congestion_10min < 0.98 THEN 'MODERATE'
+            ELSE 'FREE_FLOW' END AS traffic_condition
+FROM traffic_features
+"""
+
+TRAINING_SET = """
+SELECT point, window_start, window_end, avg_speed_10min, avg_delay_10min, avg_congestion_10min,
+       max_speed_10min, min_speed_10min, traffic_events_10min
+FROM traffic_features
+WHERE point IS NOT NULL AND window_start IS NOT NULL AND window_end IS NOT NULL
+  AND avg_speed_10min IS NOT NULL AND (isfinite(avg_speed_10min) OR isinf(avg_speed_10min))
+  AND avg_delay_10min IS NOT NULL AND (isfinite(avg_delay_10min) OR isinf(avg_delay_10min))
+  AND avg_congestion_10min IS NOT NULL AND (isfinite(avg_congestion_10min) OR isinf(avg_congestion_10min))
+  AND max_speed_10min IS NOT NULL AND (isfinite(max_speed_10min) OR isinf(max_speed_10min))
+  AND min_speed_10min IS NOT NULL AND (isfinite(min_speed_10min) OR isinf(min_speed_10min))
+  AND traffic_events_10min IS NOT NULL AND road_closure_flag IS NOT NULL
+"""
+
+FEATURE_PREVIEW = """
+SELECT * FROM traffic_features ORDER BY point, window_start LIMIT 20
+"""

@@ -63,3 +63,51 @@ def responses_to_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
         *graph.READING_KEYS, "idx", F.col("coord.latitude").alias("latitude"),
         F.col("coord.longitude").alias("longitude"))
     return graph.graph_edges(points)
+
+
+# ---- Reference SQL (DuckDB, over the stored tables as views) --------------
+
+NORMALIZED_RESPONSES = """
+WITH ok AS (
+  SELECT poll_id, point, polled_at, CAST(body AS JSON) AS j
+  FROM flow_responses WHERE status = 200 AND json_valid(body)),
+s AS (
+  SELECT poll_id, point, polled_at,
+         CASE WHEN json_type(j, '$.flowSegmentData') = 'OBJECT'
+              THEN json_extract(j, '$.flowSegmentData') END AS f
+  FROM ok)
+SELECT poll_id, point,
+  coalesce(CASE WHEN json_type(f, '$.currentSpeed') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                THEN CAST(json_extract(f, '$.currentSpeed') AS DOUBLE) END, 0.0) AS currentSpeed,
+  coalesce(CASE WHEN json_type(f, '$.freeFlowSpeed') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                THEN CAST(json_extract(f, '$.freeFlowSpeed') AS DOUBLE) END, 0.0) AS freeFlowSpeed,
+  coalesce(CASE WHEN json_type(f, '$.currentTravelTime') IN ('UBIGINT', 'BIGINT')
+                THEN TRY_CAST(json_extract(f, '$.currentTravelTime') AS INTEGER) END, 0) AS currentTravelTime,
+  coalesce(CASE WHEN json_type(f, '$.freeFlowTravelTime') IN ('UBIGINT', 'BIGINT')
+                THEN TRY_CAST(json_extract(f, '$.freeFlowTravelTime') AS INTEGER) END, 0) AS freeFlowTravelTime,
+  coalesce(CASE WHEN json_type(f, '$.confidence') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                THEN CAST(json_extract(f, '$.confidence') AS DOUBLE) END, 0.0) AS confidence,
+  coalesce(CASE WHEN json_type(f, '$.roadClosure') = 'BOOLEAN'
+                THEN CAST(json_extract(f, '$.roadClosure') AS BOOLEAN) END, false) AS roadClosure,
+  coalesce(CASE WHEN json_type(f, '$.frc') = 'VARCHAR'
+                THEN json_extract_string(f, '$.frc') END, 'UNKNOWN') AS frc
+FROM s
+"""
+
+RESPONSE_WINDOW_FEATURES = f"""
+WITH n AS (
+  SELECT r.*, o.polled_at FROM ({NORMALIZED_RESPONSES}) r JOIN flow_responses o USING (poll_id)),
+v AS (
+  SELECT trim(point, ' ') AS point, currentSpeed, roadClosure,
+         currentSpeed / freeFlowSpeed AS congestion_ratio,
+         CAST(currentTravelTime - freeFlowTravelTime AS INTEGER) AS delay_seconds,
+         to_timestamp((epoch_us(polled_at) // 600000000) * 600) AS window_start
+  FROM n
+  WHERE freeFlowSpeed > 0 AND freeFlowTravelTime > 0 AND confidence BETWEEN 0 AND 1)
+SELECT point, window_start, window_start + INTERVAL 10 MINUTE AS window_end,
+       avg(currentSpeed) AS avg_speed_10min, avg(delay_seconds) AS avg_delay_10min,
+       avg(congestion_ratio) AS avg_congestion_10min, max(currentSpeed) AS max_speed_10min,
+       min(currentSpeed) AS min_speed_10min, count(*) AS traffic_events_10min,
+       max(CAST(roadClosure AS INTEGER)) AS road_closure_flag
+FROM v GROUP BY point, window_start
+"""
