@@ -70,9 +70,11 @@ def trained_model_path(spark: SparkSession, tables_dir: str) -> str:
 
 def training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the delay model on the feature table, save it, and return each
-    training row with its label and prediction."""
+    training row with its label and prediction. Later scoring in the same
+    session loads this saved model."""
     path = fresh_dir(spark, "delay-model")
     _, predicted = run_training_job(training_set(spark, tables_dir), path)
+    _MODELS[(spark.sparkContext.applicationId, tables_dir)] = path
     return predicted
 
 

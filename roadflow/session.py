@@ -13,12 +13,17 @@ from pyspark.sql import SparkSession
 
 # Settings every roadflow session wants: UTC event time, adaptive execution
 # with skew handling (one hot location can hold a large share of the log),
-# and partial aggregation left on.
+# and broadcast joins decided only on measured sizes: the planner's static
+# estimate does not see how many rows a polyline explode produces, so static
+# broadcasting is off and adaptive execution broadcasts a join side only
+# after its shuffle has shown it to be under the threshold.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
