@@ -105,9 +105,12 @@ def graph_edges(points: DataFrame) -> DataFrame:
     keyed = points.where(F.col("point").isNotNull()).select(
         "point", "idx", vertex_key(F.col("latitude"), F.col("longitude")).alias("vkey"),
         *_edge_metrics())
-    src = keyed.select("point", (F.col("idx") + 1).alias("next_idx"),
-                       F.col("vkey").alias("srcKey"), "congestionRatio", "delaySeconds").distinct()
-    dst = keyed.select("point", F.col("idx").alias("next_idx"), F.col("vkey").alias("dstKey")).distinct()
+    # One shuffle of distinct positions feeds both join sides (the exchange
+    # is reused), so the parse and snapshot dedupe run once.
+    positions = keyed.distinct()
+    src = positions.select("point", (F.col("idx") + 1).alias("next_idx"),
+                           F.col("vkey").alias("srcKey"), "congestionRatio", "delaySeconds")
+    dst = positions.select("point", F.col("idx").alias("next_idx"), F.col("vkey").alias("dstKey")).distinct()
     pairs = src.join(dst, ["point", "next_idx"], "inner")
     return _with_ids(pairs.select(*EDGE_KEY).distinct()).select(*EDGE_COLUMNS)
 
