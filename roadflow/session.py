@@ -16,7 +16,10 @@ from pyspark.sql import SparkSession
 # and broadcast joins decided only on measured sizes: the planner's static
 # estimate does not see how many rows a polyline explode produces, so static
 # broadcasting is off and adaptive execution broadcasts a join side only
-# after its shuffle has shown it to be under the threshold.
+# after its shuffle has shown it to be under the threshold. Streaming state
+# (the ingest dedupe keys, open windows) lives in RocksDB rather than the
+# executor heap, with changelog checkpoints so each micro-batch uploads only
+# its changes.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +28,9 @@ DEFAULT_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
