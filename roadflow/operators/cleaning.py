@@ -16,17 +16,19 @@ def _zero_if_missing(col: Column, zero) -> Column:
         else F.coalesce(col, F.lit(zero))
 
 
-def fill_observations(parsed: DataFrame) -> DataFrame:
-    """Normalize text and fill missing values; drops nothing.
+def normalize_text(parsed: DataFrame) -> DataFrame:
+    """point: U+0020 spaces trimmed (tabs and other white space stay);
+    frc: trimmed and upper-cased. Nulls stay null."""
+    return parsed.withColumns({"point": F.trim(F.col("point")),
+                               "frc": F.upper(F.trim(F.col("frc")))})
 
-    point: U+0020 spaces trimmed (tabs and other white space stay), null ->
-    'UNKNOWN'. frc: trimmed, upper-cased, null -> 'UNKNOWN'. Null or NaN
-    speeds and confidence -> 0.0; null travel times -> 0; null closure ->
-    false. Other columns pass through unchanged, in place.
-    """
+
+def fill_defaults(df: DataFrame) -> DataFrame:
+    """Null point/frc -> 'UNKNOWN'; null or NaN speeds and confidence -> 0.0;
+    null travel times -> 0; null closure -> false. Drops nothing."""
     replaced = {
-        "point": F.coalesce(F.trim(F.col("point")), F.lit(UNKNOWN)),
-        "frc": F.coalesce(F.upper(F.trim(F.col("frc"))), F.lit(UNKNOWN)),
+        "point": F.coalesce(F.col("point"), F.lit(UNKNOWN)),
+        "frc": F.coalesce(F.col("frc"), F.lit(UNKNOWN)),
         "currentSpeed": _zero_if_missing(F.col("currentSpeed"), 0.0),
         "freeFlowSpeed": _zero_if_missing(F.col("freeFlowSpeed"), 0.0),
         "confidence": _zero_if_missing(F.col("confidence"), 0.0),
@@ -34,8 +36,18 @@ def fill_observations(parsed: DataFrame) -> DataFrame:
         "freeFlowTravelTime": _zero_if_missing(F.col("freeFlowTravelTime"), 0),
         "roadClosure": F.coalesce(F.col("roadClosure"), F.lit(False)),
     }
-    return parsed.select(*[replaced[c].alias(c) if c in replaced else F.col(c)
-                           for c in parsed.columns])
+    return df.withColumns(replaced)
+
+
+def fill_observations(parsed: DataFrame) -> DataFrame:
+    """Normalize text, then fill missing values; drops nothing and keeps the
+    column order. A blank point stays ''."""
+    return fill_defaults(normalize_text(parsed))
+
+
+def assign_event_time(df: DataFrame, col: str = "timestamp") -> DataFrame:
+    """``event_time`` = the record time (the producer's timestamp)."""
+    return df.withColumn("event_time", F.col(col))
 
 
 def with_metrics(observations: DataFrame) -> DataFrame:
@@ -112,7 +124,7 @@ FEATURE_OBSERVATION_COLUMNS = [
 def feature_observations(filled: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """Per-reading rows of the feature path: event time, validity filter,
     ratio, delay and the per-reading label; no dedupe."""
-    valid = feature_valid(filled.withColumn("event_time", F.col(time_col)))
+    valid = feature_valid(assign_event_time(filled, time_col))
     return label_observation(with_metrics(valid)).select(*FEATURE_OBSERVATION_COLUMNS)
 
 

@@ -25,6 +25,12 @@ REPORT_COLUMNS = [
 ]
 
 
+def preview_features(features: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` stored rows by location, then window start (a top-k,
+    not a full sort); all ten columns unchanged."""
+    return features.select(*schemas.FEATURE_COLUMNS).orderBy("point", "window_start").limit(n)
+
+
 def training_set(features: DataFrame) -> DataFrame:
     """Complete windows only: rows with null or NaN in any of the ten stored
     columns are dropped, then the nine training columns are kept (repeats

@@ -23,8 +23,7 @@ def stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inspect_features(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` stored rows by location then window start (a top-k)."""
-    return stored_features(spark, tables_dir).select(*schemas.FEATURE_COLUMNS) \
-        .orderBy("point", "window_start").limit(n)
+    return M.preview_features(stored_features(spark, tables_dir), n)
 
 
 def window_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.operators import cleaning, messages, model, windows
 from roadflow.sources.features import read_feature_stream
 from roadflow.sources.messages import read_message_stream
-from roadflow.streaming.sinks import append_to_folder, write_console
+from roadflow.streaming.sinks import write_console, write_feature_stream
 
 WINDOW = "10 minutes"
 LATENESS = "10 minutes"
@@ -71,7 +71,7 @@ def run_feature_job(spark: SparkSession, source, feature_path: str, state_dir: s
                     trigger: str = FEATURE_TRIGGER, **kw) -> StreamingQuery:
     """Append closed windows to the (unpartitioned) feature folder every
     ``trigger``; ``"available_now"`` runs a backfill and stops."""
-    return append_to_folder(feature_stream(spark, source, **kw), feature_path, state_dir, trigger)
+    return write_feature_stream(feature_stream(spark, source, **kw), feature_path, state_dir, trigger)
 
 
 def run_prediction_job(spark: SparkSession, features_path: str, model_path: str,

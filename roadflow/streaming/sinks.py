@@ -86,3 +86,10 @@ def append_to_folder(df: DataFrame, path: str, state_dir: str,
             .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
             .foreachBatch(FolderAppender(path, state_dir))
             .trigger(**trigger_options(trigger)).start())
+
+
+def write_feature_stream(features: DataFrame, path: str, state_dir: str,
+                         trigger: str | None = "30 seconds") -> StreamingQuery:
+    """The feature job's sink: closed windows appended to the unpartitioned
+    feature folder on a timer, exactly once, readable by batch jobs."""
+    return append_to_folder(features, path, state_dir, trigger)
