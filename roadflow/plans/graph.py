@@ -127,7 +127,7 @@ def graph_job_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_graph_job(spark, parse_geometry_observations(spark, tables_dir), snapshot_cap=5).rankings
 
 
-# ---- Reference SQL (DuckDB, over the stored tables as views) --------------
+# ---- SQL statements of the results (DuckDB, tables as views), for tests ----
 
 PARSED_GEOMETRY = """
 WITH d AS (

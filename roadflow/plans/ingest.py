@@ -71,7 +71,7 @@ def late_rows(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes"
     return late.late_readings(readings, lateness=lateness)
 
 
-# ---- Reference SQL (DuckDB, over the stored tables as views) --------------
+# ---- SQL statements of the results (DuckDB, tables as views), for tests ----
 # They state what the queries above return, for tests; JSON fields are read
 # with the same strict typing as the parser (wrong JSON type -> NULL).
 

@@ -105,7 +105,7 @@ def messages_to_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.prediction_report(M.predict_delay(model, M.complete_inputs(windows)))
 
 
-# ---- Reference SQL (DuckDB, over the stored tables as views) --------------
+# ---- SQL statements of the results (DuckDB, tables as views), for tests ----
 
 WINDOW_CONDITIONS = """
 SELECT point, window_start, window_end, avg_congestion_10min, road_closure_flag,

@@ -65,7 +65,7 @@ def responses_to_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.graph_edges(points)
 
 
-# ---- Reference SQL (DuckDB, over the stored tables as views) --------------
+# ---- SQL statements of the results (DuckDB, tables as views), for tests ----
 
 NORMALIZED_RESPONSES = """
 WITH ok AS (

@@ -1,4 +1,4 @@
-"""Validity filters, dedupe and metrics on a base reading changed one field
+"""Validity filters, dedupe and metrics on a made-up base reading changed one field
 at a time (ratio 0.5, delay 60 before the change)."""
 import pytest
 from pyspark.sql import functions as F

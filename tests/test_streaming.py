@@ -1,4 +1,5 @@
-"""Streaming jobs over file-backed topics: watermark, restart and appends."""
+"""Streaming jobs over file-backed topics of made-up readings: watermark,
+restart and appends."""
 import datetime as dt
 import json
 
