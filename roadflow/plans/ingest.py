@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import cleaning, messages, windows
+from roadflow.operators import cleaning, late, messages, windows
 from roadflow.sources.messages import read_messages, table_path
 
 TRAFFIC_TOPIC = "flow_messages"
@@ -64,10 +64,8 @@ def late_rows(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes"
     """Valid traffic readings the feature stream drops as late, with the
     watermark each met and how far behind it was (count them with
     ``.count()``)."""
-    from roadflow.operators import late
     filled = filled_observations(spark, tables_dir)
-    readings = cleaning.with_metrics(cleaning.feature_valid(
-        filled.withColumn("event_time", filled["timestamp"])))
+    readings = cleaning.with_metrics(cleaning.feature_valid(cleaning.assign_event_time(filled)))
     return late.late_readings(readings, lateness=lateness)
 
 
