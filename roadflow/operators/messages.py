@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow import schemas
 
@@ -27,21 +28,35 @@ def decode_envelope(records: DataFrame) -> DataFrame:
         *schemas.ENVELOPE_COLUMNS)
 
 
-def _flatten_payload(df: DataFrame, keep: list[str], payload_schema) -> DataFrame:
+def _strict_schema(payload_schema: T.StructType) -> T.StructType:
+    """The payload schema with text fields read as VARIANT, so their JSON type
+    can be checked: Spark's JSON reader would otherwise render a number or an
+    object given for a text field as text."""
+    return T.StructType([T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType)
+                         for f in payload_schema.fields])
+
+
+def _flatten_payload(df: DataFrame, keep: list[str], payload_schema: T.StructType) -> DataFrame:
     # inline(array(from_json(...))) yields exactly one row per record (all
     # nulls when the payload does not parse) and keeps a single parse in the
     # plan: later filters on payload fields cannot be pushed below the
     # generator, which would otherwise copy the JSON parse into each filter.
-    parsed = F.from_json(F.col("json_str"), payload_schema)
-    return df.select(*keep, F.inline(F.array(parsed)))
+    # Non-numeric number text ("NaN", "Infinity") is not accepted as a number.
+    parsed = F.from_json(F.col("json_str"), _strict_schema(payload_schema),
+                         {"allowNonNumericNumbers": "false"})
+    flat = df.select(*keep, F.inline(F.array(parsed)))
+    text_fields = {f.name: F.when(F.schema_of_variant(F.col(f.name)) == "STRING",
+                                  F.col(f.name).cast("string"))
+                   for f in payload_schema.fields if f.dataType == T.StringType()}
+    return flat.withColumns(text_fields)
 
 
 def parse_observations(decoded: DataFrame) -> DataFrame:
     """Apply the eight-field observation schema to ``json_str``.
 
     A field is null when absent, JSON null or of the wrong JSON type (an int
-    field takes integer literals only; a boolean only true/false; quoted
-    numbers stay null). A null, empty, malformed or non-object payload gives
+    field takes integer literals only; a boolean only true/false; a text field
+    only a JSON string; quoted numbers, "NaN" included, stay null). A null, empty, malformed or non-object payload gives
     all eight fields null. Strings are kept exactly as written.
     Output: message_key, the eight fields, topic, partition, offset, timestamp.
     """

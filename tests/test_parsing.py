@@ -71,3 +71,10 @@ def test_fill_replaces_nan(spark):
                                OBSERVATION)
     r = cleaning.fill_observations(df).first()
     assert (r.currentSpeed, r.freeFlowSpeed, r.confidence) == (0.0, 0.0, 0.0)
+
+
+def test_text_fields_and_number_text_are_strict(spark):
+    v = '{"point":5,"currentSpeed":"NaN","freeFlowSpeed":"Infinity","frc":{"a":1},"confidence":0.5}'
+    r = _parse(spark, [v])[0]
+    assert r.point is None and r.frc is None
+    assert r.currentSpeed is None and r.freeFlowSpeed is None and r.confidence == 0.5
