@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,8 +130,10 @@ def feature_observations(filled: DataFrame, time_col: str = "timestamp") -> Data
     return label_observation(with_metrics(valid)).select(*FEATURE_OBSERVATION_COLUMNS)
 
 
-def clean_observations(filled: DataFrame, within: str | None = None) -> DataFrame:
-    """Clean-ingest rows: validity filter, dedupe, ratio, delay, ingest label
-    and processing time."""
+def clean_observations(filled: DataFrame, within: str | None = None,
+                       labeler: Callable[[DataFrame], DataFrame] = label_ingest) -> DataFrame:
+    """Clean-ingest rows: validity filter, dedupe, ratio, delay, condition
+    label and processing time. The label defaults to the ingest bands kept for
+    compatibility; pass ``labeler=label_observation`` for the monotone one."""
     deduped = dedupe_messages(ingest_valid(filled), within=within)
-    return stamp_processed_at(label_ingest(with_metrics(deduped)))
+    return stamp_processed_at(labeler(with_metrics(deduped)))

@@ -31,23 +31,29 @@ def _defaults(v) -> list:
     ]
 
 
-def _parsed_successes(responses: DataFrame) -> DataFrame:
+def _parsed_successes(responses: DataFrame, strict: bool = False) -> DataFrame:
     ok = responses.where(F.col("status") == 200)
     # The generator keeps one parse per body: a filter on the parsed value
     # cannot be pushed below it, which would otherwise copy the parse.
-    parsed = F.inline(F.array(F.struct(F.try_parse_json(F.col("body")).alias("_v"))))
+    # Lenient parsing drops a 200 body that is not JSON; strict parsing fails
+    # the job on it, as a producer that stops on a bad response would.
+    parse = F.parse_json if strict else F.try_parse_json
+    parsed = F.inline(F.array(F.struct(parse(F.col("body")).alias("_v"))))
     return ok.select(*[c for c in responses.columns if c != "body"], parsed).where(F.col("_v").isNotNull())
 
 
-def normalize_responses(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def normalize_responses(responses: DataFrame, keep: list[str] | None = None,
+                        strict: bool = False) -> DataFrame:
     """Observation records from successful polls; ``point`` is the polled
-    location as stored (untrimmed). Client retries stay separate records."""
+    location as stored (untrimmed). Client retries stay separate records.
+    A 200 body that is not JSON is dropped, or fails the job when ``strict``."""
     keep = ["poll_id"] if keep is None else keep
     v = F.col("_v")
-    return _parsed_successes(responses).select(*keep, "point", *_defaults(v))
+    return _parsed_successes(responses, strict).select(*keep, "point", *_defaults(v))
 
 
-def normalize_geometry_responses(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def normalize_geometry_responses(responses: DataFrame, keep: list[str] | None = None,
+                                 strict: bool = False) -> DataFrame:
     """As :func:`normalize_responses`, plus the segment polyline from
     ``flowSegmentData.coordinates.coordinate`` in its given order; an empty
     list when that path is absent."""
@@ -55,5 +61,5 @@ def normalize_geometry_responses(responses: DataFrame, keep: list[str] | None =
     v = F.col("_v")
     coords = F.try_variant_get(v, f"{SEGMENT}.coordinates.coordinate", schemas.POLYLINE.simpleString())
     empty = F.array().cast(schemas.POLYLINE)
-    return _parsed_successes(responses).select(
+    return _parsed_successes(responses, strict).select(
         *keep, "point", *_defaults(v), F.coalesce(coords, empty).alias("coordinates"))

@@ -4,6 +4,8 @@ prediction. Each ``*_stream`` function returns the streaming DataFrame; each
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -31,13 +33,15 @@ def raw_ingest_stream(spark: SparkSession, source, **kw) -> DataFrame:
 
 
 def clean_ingest_stream(spark: SparkSession, source, within: str | None = None,
-                        starting_offsets: str = "earliest", **kw) -> DataFrame:
-    """Parse, normalize, fill, validate, dedupe, then ratio, delay, ingest
-    label and processing time. Without ``within`` the dedupe state grows with
-    every distinct key; with it, state expires after that lateness on the
-    record time."""
+                        starting_offsets: str = "earliest",
+                        labeler: Callable[[DataFrame], DataFrame] = cleaning.label_ingest,
+                        **kw) -> DataFrame:
+    """Parse, normalize, fill, validate, dedupe, then ratio, delay, condition
+    label (the ingest bands unless ``labeler`` says otherwise) and processing
+    time. Without ``within`` the dedupe state grows with every distinct key;
+    with it, state expires after that lateness on the record time."""
     filled = cleaning.fill_observations(parsed_stream(spark, source, starting_offsets, **kw))
-    return cleaning.clean_observations(filled, within=within)
+    return cleaning.clean_observations(filled, within=within, labeler=labeler)
 
 
 def feature_stream(spark: SparkSession, source, size: str = WINDOW,

@@ -70,6 +70,17 @@ def test_clean_observations_label_and_stamp(spark):
     assert got == [(0, "HEAVY", True), (1, "CLOSED", True)]
 
 
+def test_clean_observations_with_the_monotone_label(spark):
+    # ratios 0.0, 0.5 and 1.0: the ingest bands invert them, the per-reading bands do not
+    filled = _filled(spark, [{"currentSpeed": 0.0}, {}, {"currentSpeed": 60.0}])
+    ingest = cleaning.clean_observations(filled)
+    monotone = cleaning.clean_observations(filled, labeler=cleaning.label_observation)
+    assert [r.traffic_condition for r in ingest.orderBy("offset").collect()] == \
+        ["FREE_FLOW", "HEAVY", "STAND STILL"]
+    assert [r.traffic_condition for r in monotone.orderBy("offset").collect()] == \
+        ["STAND STILL", "HEAVY", "FREE_FLOW"]
+
+
 def test_window_features_small(spark):
     base = {"point": "A"}
     rows = []
