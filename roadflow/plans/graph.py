@@ -195,3 +195,18 @@ SELECT point, currentSpeed, freeFlowSpeed, currentTravelTime, freeFlowTravelTime
        idx, c.latitude AS latitude, c.longitude AS longitude
 FROM e
 """
+
+# A vertex key is its coordinate's text with null parts left out, so the list
+# of non-null parts identifies the same keys without formatting doubles.
+GRAPH_SIZE = f"""
+WITH p AS ({POLYLINE_POINTS}),
+k AS (SELECT *, list_filter([latitude, longitude], lambda x: x IS NOT NULL) AS vkey FROM p),
+v AS (SELECT count(*) AS n FROM (SELECT DISTINCT latitude, longitude FROM p) d),
+e AS (
+  SELECT count(*) AS n FROM (
+    SELECT DISTINCT a.vkey AS src, b.vkey AS dst, a.point,
+           CASE WHEN a.freeFlowSpeed > 0 THEN a.currentSpeed / a.freeFlowSpeed ELSE 0.0 END AS ratio,
+           a.currentTravelTime - a.freeFlowTravelTime AS delay
+    FROM k a JOIN k b ON a.point = b.point AND b.idx = a.idx + 1) d)
+SELECT CAST(v.n AS BIGINT) AS num_vertices, CAST(e.n AS BIGINT) AS num_edges FROM v, e
+"""

@@ -19,6 +19,7 @@ CASES = {
     "limit_snapshots": (graph.limit_snapshots, graph.SNAPSHOT_SAMPLE),
     "snapshot_summary": (graph.snapshot_summary, graph.SNAPSHOT_SUMMARY),
     "explode_polyline": (graph.explode_polyline, graph.POLYLINE_POINTS),
+    "graph_size": (graph.graph_size, graph.GRAPH_SIZE),
     "normalize_responses": (responses.normalize_responses, responses.NORMALIZED_RESPONSES),
     "responses_to_features": (responses.responses_to_features, responses.RESPONSE_WINDOW_FEATURES),
 }
