@@ -94,6 +94,24 @@ SELECT poll_id, point,
 FROM s
 """
 
+NORMALIZED_GEOMETRY_RESPONSES = f"""
+WITH n AS ({NORMALIZED_RESPONSES}),
+g AS (
+  SELECT poll_id, json_extract(f, '$.coordinates.coordinate') AS c
+  FROM (SELECT poll_id, CASE WHEN json_type(CAST(body AS JSON), '$.flowSegmentData') = 'OBJECT'
+                             THEN json_extract(CAST(body AS JSON), '$.flowSegmentData') END AS f
+        FROM flow_responses WHERE status = 200 AND json_valid(body)) x)
+SELECT n.*,
+  CASE WHEN json_type(g.c) = 'ARRAY' THEN
+    list_transform(CAST(g.c AS JSON[]), lambda e: {{
+      'latitude': CASE WHEN json_type(e, '$.latitude') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                       THEN CAST(json_extract(e, '$.latitude') AS DOUBLE) END,
+      'longitude': CASE WHEN json_type(e, '$.longitude') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                        THEN CAST(json_extract(e, '$.longitude') AS DOUBLE) END}})
+  ELSE CAST([] AS STRUCT(latitude DOUBLE, longitude DOUBLE)[]) END AS coordinates
+FROM n JOIN g USING (poll_id)
+"""
+
 RESPONSE_WINDOW_FEATURES = f"""
 WITH n AS (
   SELECT r.*, o.polled_at FROM ({NORMALIZED_RESPONSES}) r JOIN flow_responses o USING (poll_id)),

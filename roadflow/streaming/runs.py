@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roadflow.plans import ingest
 from roadflow.plans.ingest import TRAFFIC_TOPIC
 from roadflow.plans.model import FEATURE_TABLE, trained_model_path
 from roadflow.operators import model
@@ -82,3 +83,15 @@ def prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = model.load_model(trained_model_path(spark, tables_dir))
     stream = jobs.prediction_stream(spark, table_path(tables_dir, FEATURE_TABLE), fitted)
     return _to_parquet(spark, stream, "prediction-job")
+
+
+# ---- SQL statement of the feature stream's result (DuckDB, tables as views), for tests ----
+
+# With the whole topic in one micro-batch nothing is late, and a window is
+# written once the watermark (latest valid event time minus the lateness)
+# has reached its end.
+CLOSED_WINDOW_FEATURES = f"""
+WITH w AS ({ingest.WINDOW_FEATURES}),
+m AS (SELECT max(event_time) AS latest FROM ({ingest.FEATURE_OBSERVATIONS}) o)
+SELECT w.* FROM w, m WHERE w.window_end <= m.latest - INTERVAL 10 MINUTE
+"""

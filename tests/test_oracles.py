@@ -4,6 +4,7 @@ import pytest
 
 from helpers import diff, duck, rows_of_duck, rows_of_spark
 from roadflow.plans import graph, ingest, model, responses
+from roadflow.streaming import runs
 
 CASES = {
     "decode_envelope": (ingest.decode_envelope, ingest.DECODED_RECORDS),
@@ -12,6 +13,7 @@ CASES = {
     "observation_metrics": (ingest.observation_metrics, ingest.OBSERVATION_METRICS),
     "feature_observations": (ingest.feature_observations, ingest.FEATURE_OBSERVATIONS),
     "window_features_batch": (ingest.window_features_batch, ingest.WINDOW_FEATURES),
+    "feature_job": (runs.feature_job, runs.CLOSED_WINDOW_FEATURES),
     "window_conditions": (model.window_conditions, model.WINDOW_CONDITIONS),
     "training_set": (model.training_set, model.TRAINING_SET),
     "parse_geometry_observations": (graph.parse_geometry_observations, graph.PARSED_GEOMETRY),
@@ -21,6 +23,8 @@ CASES = {
     "explode_polyline": (graph.explode_polyline, graph.POLYLINE_POINTS),
     "graph_size": (graph.graph_size, graph.GRAPH_SIZE),
     "normalize_responses": (responses.normalize_responses, responses.NORMALIZED_RESPONSES),
+    "normalize_geometry_responses": (responses.normalize_geometry_responses,
+                                     responses.NORMALIZED_GEOMETRY_RESPONSES),
     "responses_to_features": (responses.responses_to_features, responses.RESPONSE_WINDOW_FEATURES),
 }
 
