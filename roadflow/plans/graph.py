@@ -48,7 +48,11 @@ def snapshot_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> graph.RoadGraph:
-    return graph.build_graph(graph_snapshots(spark, tables_dir))
+    """Vertices and edges over snapshots checkpointed once to the shared
+    folder: both are built from the same snapshot rows, so the topic is
+    parsed and deduplicated once rather than once per branch."""
+    ensure_checkpoint_dir(spark)
+    return graph.build_graph(graph_snapshots(spark, tables_dir).checkpoint(eager=True))
 
 
 def graph_size(spark: SparkSession, tables_dir: str) -> DataFrame:
