@@ -1,6 +1,6 @@
 """Command line: run one roadflow job over a folder of stored tables.
 
-    python -m roadflow JOB --tables DIR [--out PATH] [--show N]
+    python -m roadflow JOB --tables DIR [--out PATH] [--show N] [--checkpoint-dir DIR]
 
 Batch jobs print their first rows, or write all rows as Parquet to --out.
 ``graph`` prints the graph size, a snapshot summary, sample edges and the
@@ -40,9 +40,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write all result rows as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master, e.g. local[*]")
+    parser.add_argument("--checkpoint-dir",
+                        help="shared folder for job state, used only when the session names none")
     args = parser.parse_args(argv)
 
     spark = build_session(f"roadflow-{args.job}", master=args.master)
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir() \
+            and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     if args.job == "graph":
         report = graph.run_graph_job(spark, graph.parse_geometry_observations(spark, args.tables))
         report.size.show()
