@@ -120,3 +120,19 @@ def test_plan_shapes(road):
     top = graph.top_connected_points(graph.vertex_degrees(road.edges))
     assert "TakeOrderedAndProject" in top._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_graph_job_rankings_are_the_three_top_lists(spark, data_root):
+    from roadflow.plans import graph as plans
+    tables = f"{data_root}/odd"
+    report = plans.graph_job(spark, tables).collect()
+    parts = {
+        "connected": (plans.top_connected_points(spark, tables), ["vertexId", "vertexKey", "degree"]),
+        "ratio": (plans.bottlenecks_by_ratio(spark, tables), None),
+        "delay": (plans.bottlenecks_by_delay(spark, tables), None),
+    }
+    for name, (df, cols) in parts.items():
+        cols = cols or df.columns
+        mine = sorted((r["rank"], *[r[c] for c in cols]) for r in report if r.ranking == name)
+        assert [m[0] for m in mine] == list(range(1, len(mine) + 1))
+        assert [m[1:] for m in mine] == [tuple(r[c] for c in cols) for r in df.collect()]

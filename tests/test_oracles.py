@@ -69,3 +69,33 @@ def test_graph_keys_match_sql(spark, data_root, scale):
     want = {tuple(round(v, 6) + 0.0 if isinstance(v, float) else v for v in r)
             for r in con.sql(edge_sql).fetchall()}
     assert set(got) == want and sum(got.values()) == len(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_response_edges_match_sql(spark, data_root, scale):
+    """Edges built straight from the poll log against SQL over coordinate text:
+    one snapshot per distinct reading (lowest poll_id), consecutive positions
+    across all snapshots of a point."""
+    tables = f"{data_root}/{scale}"
+    con = duck(tables)
+    edge_sql = f"""
+      WITH n AS ({responses.NORMALIZED_GEOMETRY_RESPONSES}),
+      s AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY point, currentSpeed, freeFlowSpeed, currentTravelTime, freeFlowTravelTime
+            ORDER BY poll_id) AS rn
+        FROM n WHERE len(coordinates) >= 2),
+      e AS (
+        SELECT point, currentSpeed, freeFlowSpeed, currentTravelTime, freeFlowTravelTime,
+               generate_subscripts(coordinates, 1) - 1 AS idx, unnest(coordinates) AS c
+        FROM s WHERE rn = 1),
+      p AS (SELECT *, concat_ws(',', CAST(c.latitude AS VARCHAR), CAST(c.longitude AS VARCHAR)) AS k FROM e)
+      SELECT DISTINCT a.k, b.k, a.point,
+             CASE WHEN a.freeFlowSpeed > 0 THEN a.currentSpeed / a.freeFlowSpeed ELSE 0.0 END,
+             a.currentTravelTime - a.freeFlowTravelTime
+      FROM p a JOIN p b ON a.point = b.point AND b.idx = a.idx + 1"""
+    cols = ["srcKey", "dstKey", "point", "congestionRatio", "delaySeconds"]
+    got = rows_of_spark(responses.responses_to_graph_edges(spark, tables), cols)
+    want = {tuple(round(v, 6) + 0.0 if isinstance(v, float) else v for v in r)
+            for r in con.sql(edge_sql).fetchall()}
+    assert set(got) == want and sum(got.values()) == len(want)
