@@ -76,3 +76,25 @@ def test_prediction_stream_equals_batch(spark, small):
     batch = plans.prediction_batch(spark, small).collect()
     stream = runs.prediction_job(spark, small).collect()
     assert sorted(map(tuple, batch)) == sorted(map(tuple, stream))
+
+
+def test_model_from_messages_fits_every_complete_window(spark, small):
+    from roadflow.plans import ingest
+    predicted = plans.messages_to_model(spark, small).collect()
+    windows = ingest.window_features_batch(spark, small).dropna(how="any")
+    assert len(predicted) == windows.count()
+    mean = sum(r.avg_delay_10min for r in predicted) / len(predicted)
+    rmse = math.sqrt(sum((r.prediction - r.avg_delay_10min) ** 2 for r in predicted) / len(predicted))
+    base = math.sqrt(sum((mean - r.avg_delay_10min) ** 2 for r in predicted) / len(predicted))
+    assert rmse < base
+
+
+def test_predictions_for_message_windows_cover_every_window(spark, small):
+    from roadflow.plans import ingest
+    windows = ingest.window_features_batch(spark, small)
+    report = plans.messages_to_predictions(spark, small)
+    assert report.count() == windows.count()
+    assert report.select("location", "window_start").distinct().count() == windows.count()
+    scored = M.predict_delay(M.load_model(plans.trained_model_path(spark, small)), windows)
+    groups = scored.groupBy(*M.schemas.MODEL_INPUTS).agg(F.countDistinct(M.PREDICTION).alias("n"))
+    assert groups.where(F.col("n") > 1).count() == 0
