@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from roadflow.session import ensure_checkpoint_dir
+
 LATE_COLUMNS = [
     "point", "event_time", "window_start", "window_end", "partition", "offset",
     "watermark", "behind_seconds", "currentSpeed", "delay_seconds",
@@ -27,8 +29,15 @@ def late_readings(readings: DataFrame, lateness: str = "10 minutes", size: str =
     """Late readings among valid feature-path ``readings`` (which must carry
     ``partition``, ``offset`` and ``event_time``), with the watermark each met."""
     w = F.window("event_time", size)
-    rows = readings.select("*", F.floor(F.col("offset") / block_size).alias("block"),
-                           w.start.alias("window_start"), w.end.alias("window_end"))
+    rows = readings.select(
+        "point", "event_time", "partition", "offset", "currentSpeed", "delay_seconds",
+        F.floor(F.col("offset") / block_size).alias("block"),
+        w.start.alias("window_start"), w.end.alias("window_end"))
+    # Both the per-block summary and the running maximum read these rows; a
+    # reliable checkpoint of the few columns the report needs lets them share
+    # one read and parse of the log instead of repeating it.
+    ensure_checkpoint_dir(readings.sparkSession)
+    rows = rows.checkpoint(eager=True)
 
     blocks = rows.groupBy("partition", "block").agg(F.max("event_time").alias("block_max"))
     earlier = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
