@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from roadflow import schemas
 from roadflow.functions import conditions, metrics
@@ -94,12 +95,17 @@ def dedupe_messages(observations: DataFrame, within: str | None = None,
     duplicates are removed while they are within it. For batch input
     ``within`` does not change the result.
     """
-    if within is None:
-        return observations.dropDuplicates(DEDUPE_KEYS)
     if observations.isStreaming:
+        if within is None:
+            return observations.dropDuplicates(DEDUPE_KEYS)
         return (observations.withWatermark(time_col, within)
                 .dropDuplicatesWithinWatermark(DEDUPE_KEYS))
-    return observations.dropDuplicates(DEDUPE_KEYS)
+    # Batch: keep the row from the lowest partition of each key. Groups hold
+    # only redeliveries of one record, so a window over one shuffle is cheaper
+    # than an aggregate whose map-side buffers carry every column twice.
+    first = Window.partitionBy(*DEDUPE_KEYS).orderBy("partition")
+    return (observations.withColumn("_copy", F.row_number().over(first))
+            .where(F.col("_copy") == 1).drop("_copy"))
 
 
 def label_ingest(df: DataFrame) -> DataFrame:
