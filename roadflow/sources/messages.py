@@ -18,9 +18,16 @@ from roadflow.sources import fs
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A live topic: bootstrap servers and topic name."""
+    """A live topic: bootstrap servers and topic name.
+
+    ``max_offsets_per_trigger`` bounds how many records one micro-batch of a
+    stream takes, so a backfill from the earliest offset runs as a series of
+    bounded batches (also under the run-until-caught-up trigger) instead of
+    one batch holding the whole topic.
+    """
     bootstrap_servers: str
     topic: str
+    max_offsets_per_trigger: int | None = None
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -59,11 +66,13 @@ def read_message_stream(spark: SparkSession, source, starting_offsets: str = "ea
     """Subscribe to a topic as a stream. ``starting_offsets`` applies to Kafka;
     a stored log is always followed from its first file."""
     if isinstance(source, KafkaTopic):
-        return (spark.readStream.format("kafka")
-                .option("kafka.bootstrap.servers", source.bootstrap_servers)
-                .option("subscribe", source.topic)
-                .option("startingOffsets", starting_offsets)
-                .load().select(*schemas.ENVELOPE.fieldNames()))
+        reader = (spark.readStream.format("kafka")
+                  .option("kafka.bootstrap.servers", source.bootstrap_servers)
+                  .option("subscribe", source.topic)
+                  .option("startingOffsets", starting_offsets))
+        if source.max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(source.max_offsets_per_trigger))
+        return reader.load().select(*schemas.ENVELOPE.fieldNames())
     return stream_parquet(spark, source, schemas.ENVELOPE, max_files_per_trigger)
 
 
