@@ -37,6 +37,15 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")) and n.endswith(suffix))
 
 
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders directly in ``folder`` (hidden ones skipped)."""
+    fs, jpath, _ = _fs_and_path(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
 def move(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst`` unless ``dst`` already exists (idempotent)."""
     fs, jsrc, jvm = _fs_and_path(spark, src)

@@ -3,6 +3,8 @@ into a folder that batch jobs also read."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,30 +49,39 @@ class FolderAppender:
     Spark's file sink keeps a log inside its output folder, and batch readers
     of a folder with such a log see only the files it lists; a folder that
     already holds a table written by someone else must therefore be appended
-    to with plain files. Each batch is first written to a staging folder
-    under ``state_dir``, then its files are moved in under names carrying the
-    batch id, and finally the batch is marked committed. A batch replayed
-    after a failure resumes the moves of its staged files (or rewrites the
-    staging if it had not completed), so no row is written twice.
+    to with plain files. Each attempt at a batch writes to its own new staging
+    folder under ``state_dir``; once that write has succeeded its files are
+    moved in under names carrying the batch id, and finally the batch is
+    marked committed. A batch replayed after a failure resumes the moves of
+    its completed staging folder, or stages afresh when no attempt completed,
+    so no row is written twice and nothing is ever deleted.
     """
 
     def __init__(self, path: str, state_dir: str):
         self.path = path.rstrip("/")
         self.state_dir = state_dir.rstrip("/")
 
+    def _completed_attempt(self, spark, batch_id: int) -> str | None:
+        root = f"{self.state_dir}/staging/{batch_id}"
+        for name in fs.list_dirs(spark, root):
+            if fs.exists(spark, f"{root}/{name}/_SUCCESS"):
+                return f"{root}/{name}"
+        return None
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marker = f"{self.state_dir}/committed/{batch_id}"
         if fs.exists(spark, marker):
             return
-        staging = f"{self.state_dir}/staging/{batch_id}"
-        if not fs.exists(spark, f"{staging}/_SUCCESS"):
+        staging = self._completed_attempt(spark, batch_id)
+        if staging is None:
             batch.persist()
             try:
                 if batch.isEmpty():
                     fs.touch(spark, marker)
                     return
-                batch.write.mode("overwrite").parquet(staging)
+                staging = f"{self.state_dir}/staging/{batch_id}/attempt-{uuid.uuid4().hex}"
+                batch.write.mode("errorifexists").parquet(staging)
             finally:
                 batch.unpersist()
         for name in fs.list_files(spark, staging, ".parquet"):

@@ -22,24 +22,28 @@ def test_replay_after_crash_between_moves(spark, scratch):
     fs.mkdirs(spark, out)
     batch = spark.range(6).selectExpr("id AS x").repartition(3)
     # Crash after staging and moving one file: stage, move the first file only.
-    batch.write.parquet(f"{state}/staging/7")
-    first = fs.list_files(spark, f"{state}/staging/7", ".parquet")[0]
-    fs.move(spark, f"{state}/staging/7/{first}", f"{out}/batch-{7:012d}-{first}")
+    attempt = f"{state}/staging/7/attempt-crashed"
+    batch.write.parquet(attempt)
+    first = fs.list_files(spark, attempt, ".parquet")[0]
+    fs.move(spark, f"{attempt}/{first}", f"{out}/batch-{7:012d}-{first}")
     FolderAppender(out, state)(batch, 7)
     assert _rows(spark, out) == [0, 1, 2, 3, 4, 5]
+    assert fs.list_dirs(spark, f"{state}/staging/7") == ["attempt-crashed"]
 
 
 def test_replay_after_crash_while_staging(spark, scratch):
     out, state = f"{scratch}/table", f"{scratch}/state"
     fs.mkdirs(spark, out)
-    # A staging folder without its success marker is rewritten, never moved.
-    spark.range(2).selectExpr("id + 50 AS x").write.parquet(f"{state}/staging/3")
-    marker = f"{state}/staging/3/_SUCCESS"
+    # A staging folder without its success marker is left alone, never moved:
+    # the replay stages the batch afresh beside it.
+    spark.range(2).selectExpr("id + 50 AS x").write.parquet(f"{state}/staging/3/attempt-crashed")
+    marker = f"{state}/staging/3/attempt-crashed/_SUCCESS"
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(marker)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, False)
     FolderAppender(out, state)(spark.range(2).selectExpr("id AS x"), 3)
     assert _rows(spark, out) == [0, 1]
+    assert fs.list_files(spark, f"{state}/staging/3/attempt-crashed", ".parquet")
 
 
 def test_empty_batch_writes_nothing(spark, scratch):
