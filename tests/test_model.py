@@ -98,3 +98,15 @@ def test_predictions_for_message_windows_cover_every_window(spark, small):
     scored = M.predict_delay(M.load_model(plans.trained_model_path(spark, small)), windows)
     groups = scored.groupBy(*M.schemas.MODEL_INPUTS).agg(F.countDistinct(M.PREDICTION).alias("n"))
     assert groups.where(F.col("n") > 1).count() == 0
+
+
+def test_held_out_error_beats_the_mean(spark, data_root):
+    training = plans.training_set(spark, f"{data_root}/sf0.01")
+    fit_rows, held_out = training.randomSplit([0.8, 0.2], seed=7)
+    fitted = M.train_delay_model(fit_rows)
+    mean = fit_rows.agg(F.avg(M.schemas.MODEL_LABEL)).first()[0]
+    scored = fitted.transform(held_out)
+    label = F.col(M.schemas.MODEL_LABEL)
+    errors = scored.agg(F.sqrt(F.avg((F.col("prediction") - label) ** 2)).alias("model"),
+                        F.sqrt(F.avg((F.lit(mean) - label) ** 2)).alias("mean")).first()
+    assert errors.model < errors.mean
