@@ -65,3 +65,31 @@ def diff(a: Counter, b: Counter, n: int = 3) -> str:
     only_a = list((a - b).items())[:n]
     only_b = list((b - a).items())[:n]
     return f"only in spark: {only_a}\nonly in sql: {only_b}"
+
+
+def murmur3_bytewise_tail(data: bytes, seed: int = 42) -> int:
+    """Brute-force 32-bit Murmur3 where each trailing byte is mixed as its own
+    sign-extended block before finalising with the length."""
+    def mix_k(k):
+        k = (k * 0xCC9E2D51) & 0xFFFFFFFF
+        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
+        return (k * 0x1B873593) & 0xFFFFFFFF
+
+    def mix_h(h, k):
+        h ^= mix_k(k)
+        h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
+        return (h * 5 + 0xE6546B64) & 0xFFFFFFFF
+
+    h = seed
+    n = len(data) - len(data) % 4
+    for i in range(0, n, 4):
+        h = mix_h(h, int.from_bytes(data[i:i + 4], "little"))
+    for b in data[n:]:
+        h = mix_h(h, (b - 256 if b > 127 else b) & 0xFFFFFFFF)
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import murmur3_bytewise_tail
 from roadflow.functions import conditions, vertex
 
 # (ratio, ingest label, per-reading label, per-window label) for an open road.
@@ -53,38 +54,10 @@ def test_vertex_key_text(spark):
     assert got == ["30.0,-100.0", "30.01232,-99.996", "1.0E-4,1.2345678E7", "5.5"]
 
 
-def _murmur3_bytewise_tail(data: bytes, seed: int = 42) -> int:
-    """Brute-force 32-bit Murmur3 where each trailing byte is mixed as its own
-    sign-extended block before finalising with the length."""
-    def mix_k(k):
-        k = (k * 0xCC9E2D51) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        return (k * 0x1B873593) & 0xFFFFFFFF
-
-    def mix_h(h, k):
-        h ^= mix_k(k)
-        h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
-        return (h * 5 + 0xE6546B64) & 0xFFFFFFFF
-
-    h = seed
-    n = len(data) - len(data) % 4
-    for i in range(0, n, 4):
-        h = mix_h(h, int.from_bytes(data[i:i + 4], "little"))
-    for b in data[n:]:
-        h = mix_h(h, (b - 256 if b > 127 else b) & 0xFFFFFFFF)
-    h ^= len(data)
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
-    h ^= h >> 16
-    return h - (1 << 32) if h & 0x80000000 else h
-
-
 @pytest.mark.parametrize("key", ["30.0,-100.0", "29.98603,-100.00021", "a", "", "héllo,wörld", "12345"])
 def test_vertex_id32_matches_bytewise_murmur3(spark, key):
     got = spark.createDataFrame([(key,)], "k string").select(vertex.vertex_id32(F.col("k")).alias("i")).first().i
-    h = _murmur3_bytewise_tail(key.encode("utf-8"))
+    h = murmur3_bytewise_tail(key.encode("utf-8"))
     assert got == (h if h == -2147483648 else abs(h))
 
 

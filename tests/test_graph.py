@@ -136,3 +136,28 @@ def test_graph_job_rankings_are_the_three_top_lists(spark, data_root):
         mine = sorted((r["rank"], *[r[c] for c in cols]) for r in report if r.ranking == name)
         assert [m[0] for m in mine] == list(range(1, len(mine) + 1))
         assert [m[1:] for m in mine] == [tuple(r[c] for c in cols) for r in df.collect()]
+
+
+def test_hash32_reports_match_brute_force(spark, data_root):
+    from collections import Counter
+
+    from helpers import murmur3_bytewise_tail
+    from roadflow.plans import graph as plans
+
+    def id32(k):
+        h = murmur3_bytewise_tail(k.encode("utf-8"))
+        return h if h == -2147483648 else abs(h)
+
+    tables = f"{data_root}/sf0.001"
+    keys = [r.vertexKey for r in plans.graph_vertices(spark, tables).collect()]
+    edges32 = {(id32(r.srcKey), id32(r.dstKey), r.point, r.congestionRatio, r.delaySeconds)
+               for r in plans.graph_edges(spark, tables).collect()}
+    size = plans.graph_size_hash32(spark, tables).first()
+    assert (size.num_vertices, size.num_edges) == (len({id32(k) for k in keys}), len(edges32))
+    degree = Counter()
+    for s, d, *_ in edges32:
+        degree[s] += 1
+        degree[d] += 1
+    want = sorted(degree.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    got = [(r.vertexId32, r.degree) for r in plans.top_connected_points_hash32(spark, tables).collect()]
+    assert got == want
