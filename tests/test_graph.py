@@ -161,3 +161,33 @@ def test_hash32_reports_match_brute_force(spark, data_root):
     want = sorted(degree.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     got = [(r.vertexId32, r.degree) for r in plans.top_connected_points_hash32(spark, tables).collect()]
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rankings_match_brute_force(spark, data_root, scale):
+    from collections import Counter
+
+    from roadflow.plans import graph as plans
+
+    tables = f"{data_root}/{scale}"
+    edges = plans.graph_edges(spark, tables).collect()
+    degree = Counter()
+    for e in edges:
+        degree[e.srcKey] += 1
+        degree[e.dstKey] += 1
+    got = {r.vertexKey: r.degree for r in plans.vertex_degrees(spark, tables).collect()}
+    assert got == dict(degree) and sum(got.values()) == 2 * len(edges)
+
+    def utf8(text):
+        return text.encode("utf-8")
+
+    top = sorted(degree.items(), key=lambda kv: (-kv[1], utf8(kv[0])))[:10]
+    assert [(r.vertexKey, r.degree) for r in plans.top_connected_points(spark, tables).collect()] == top
+
+    read = [(e.point, e.srcKey, e.dstKey, 0.0 if e.congestionRatio is None else e.congestionRatio,
+             0 if e.delaySeconds is None else e.delaySeconds) for e in edges]
+    by_ratio = sorted(read, key=lambda r: (r[3], utf8(r[0]), utf8(r[1]), utf8(r[2]), -r[4]))[:10]
+    by_delay = sorted(read, key=lambda r: (-r[4], utf8(r[0]), utf8(r[1]), utf8(r[2]), r[3]))[:10]
+    cols = ["point", "srcKey", "dstKey", "congestionRatio", "delaySeconds"]
+    assert [tuple(r[c] for c in cols) for r in plans.bottlenecks_by_ratio(spark, tables).collect()] == by_ratio
+    assert [tuple(r[c] for c in cols) for r in plans.bottlenecks_by_delay(spark, tables).collect()] == by_delay
