@@ -103,3 +103,28 @@ def test_window_features_small(spark):
                                     "avg_congestion_10min", "max_speed_10min", "min_speed_10min",
                                     "traffic_events_10min", "road_closure_flag"]
     assert OBSERVATION_FIELDS[0] == "point"
+
+
+def test_dedupe_and_clean_keep_one_whole_row_per_key_on_stored_rows(spark, data_root):
+    from collections import Counter
+
+    from roadflow.plans import ingest
+
+    tables = f"{data_root}/odd"
+    filled = ingest.filled_observations(spark, tables)
+    cols = filled.columns
+    rows = Counter(tuple(r) for r in filled.collect())
+    key = [cols.index(c) for c in cleaning.DEDUPE_KEYS]
+
+    def keys_of(rs):
+        return [tuple(r[i] for i in key) for r in rs]
+
+    kept = [tuple(r) for r in ingest.dedupe_messages(spark, tables).select(*cols).collect()]
+    assert sorted(keys_of(kept), key=repr) == sorted(set(keys_of(rows)), key=repr)
+    assert all(r in rows for r in kept)
+
+    valid = {r for r in rows if r[cols.index("currentSpeed")] >= 0 and r[cols.index("freeFlowSpeed")] > 0
+             and 0 <= r[cols.index("confidence")] <= 1}
+    clean = [tuple(r) for r in ingest.clean_observations(spark, tables).select(*cols).collect()]
+    assert sorted(keys_of(clean), key=repr) == sorted(set(keys_of(valid)), key=repr)
+    assert all(r in valid for r in clean)
