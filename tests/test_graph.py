@@ -191,3 +191,28 @@ def test_rankings_match_brute_force(spark, data_root, scale):
     cols = ["point", "srcKey", "dstKey", "congestionRatio", "delaySeconds"]
     assert [tuple(r[c] for c in cols) for r in plans.bottlenecks_by_ratio(spark, tables).collect()] == by_ratio
     assert [tuple(r[c] for c in cols) for r in plans.bottlenecks_by_delay(spark, tables).collect()] == by_delay
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_snapshot_edges_match_brute_force(spark, data_root, scale):
+    from roadflow.functions.vertex import vertex_key
+    from roadflow.plans import graph as plans
+
+    tables = f"{data_root}/{scale}"
+    # Key text is Spark's double formatting, so each polyline's keys are taken from Spark.
+    snaps = plans.graph_snapshots(spark, tables).select(
+        "point", "currentSpeed", "freeFlowSpeed", "currentTravelTime", "freeFlowTravelTime",
+        F.transform("coordinates", lambda c: vertex_key(c["latitude"], c["longitude"])).alias("keys")).collect()
+    want = set()
+    for s in snaps:
+        if s.freeFlowSpeed is not None and s.freeFlowSpeed > 0:
+            ratio = None if s.currentSpeed is None else s.currentSpeed / s.freeFlowSpeed
+        else:
+            ratio = 0.0
+        delay = None if s.currentTravelTime is None or s.freeFlowTravelTime is None \
+            else s.currentTravelTime - s.freeFlowTravelTime
+        for a, b in zip(s.keys, s.keys[1:]):
+            want.add((a, b, s.point, ratio, delay))
+    got = [(r.srcKey, r.dstKey, r.point, r.congestionRatio, r.delaySeconds)
+           for r in plans.snapshot_edges(spark, tables).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
