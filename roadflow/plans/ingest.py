@@ -9,61 +9,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import cleaning, late, messages, windows
-from roadflow.sources.messages import read_messages, table_path
+from roadflow.sources.messages import read_messages, records_between, table_path
 
 TRAFFIC_TOPIC = "flow_messages"
 
 
-def traffic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_messages(spark, table_path(tables_dir, TRAFFIC_TOPIC))
+def traffic_records(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
+    """Stored traffic-topic records, all of them unless ``since`` / ``until``
+    bound the record time to ``[since, until)`` (pushed to the scan). The
+    plans below take the same optional bounds; for window features, bounds on
+    window boundaries (multiples of 10 minutes) give complete windows."""
+    return records_between(read_messages(spark, table_path(tables_dir, TRAFFIC_TOPIC)), since, until)
 
 
-def decode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decode_envelope(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
     """Every stored record with its key and value decoded as UTF-8 text."""
-    return messages.decode_envelope(traffic_records(spark, tables_dir))
+    return messages.decode_envelope(traffic_records(spark, tables_dir, since, until))
 
 
-def parse_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_observations(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
     """Every stored record's payload parsed into the eight observation fields."""
-    return messages.parse_observations(decode_envelope(spark, tables_dir))
+    return messages.parse_observations(decode_envelope(spark, tables_dir, since, until))
 
 
-def filled_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filled_observations(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
     """Parsed observations with text normalized and defaults filled."""
-    return cleaning.fill_observations(parse_observations(spark, tables_dir))
+    return cleaning.fill_observations(parse_observations(spark, tables_dir, since, until))
 
 
-def observation_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def observation_metrics(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
     """Filled observations with congestion ratio and delay, unfiltered."""
-    return cleaning.with_metrics(filled_observations(spark, tables_dir))
+    return cleaning.with_metrics(filled_observations(spark, tables_dir, since, until))
 
 
-def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_messages(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
     """One filled observation per (message_key, offset, point)."""
-    return cleaning.dedupe_messages(filled_observations(spark, tables_dir))
+    return cleaning.dedupe_messages(filled_observations(spark, tables_dir, since, until))
 
 
-def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_observations(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
     """Batch form of the clean-ingest stream: validity filter, dedupe, ratio,
     delay, ingest label and processing time."""
-    return cleaning.clean_observations(filled_observations(spark, tables_dir))
+    return cleaning.clean_observations(filled_observations(spark, tables_dir, since, until))
 
 
-def feature_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_observations(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
     """Per-reading rows of the feature path, before windowing."""
-    return cleaning.feature_observations(filled_observations(spark, tables_dir))
+    return cleaning.feature_observations(filled_observations(spark, tables_dir, since, until))
 
 
-def window_features_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def window_features_batch(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
     """Backfill: 10-minute window features per location over the whole topic,
     every reading counted (late ones included)."""
-    return windows.window_features(feature_observations(spark, tables_dir))
+    return windows.window_features(feature_observations(spark, tables_dir, since, until))
 
 
 def late_rows(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
     """Valid traffic readings the feature stream drops as late, with the
     watermark each met and how far behind it was (count them with
-    ``.count()``)."""
+    ``.count()``). Always over the whole log: lateness depends on every
+    earlier reading of a partition."""
     filled = filled_observations(spark, tables_dir)
     readings = cleaning.with_metrics(cleaning.feature_valid(cleaning.assign_event_time(filled)))
     return late.late_readings(readings, lateness=lateness)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from roadflow import schemas
@@ -46,6 +47,20 @@ def read_messages(spark: SparkSession, source, starting_offsets: str = "earliest
     return spark.read.parquet(source).select(*schemas.ENVELOPE.fieldNames())
 
 
+def records_between(records: DataFrame, since=None, until=None) -> DataFrame:
+    """Records whose ``timestamp`` lies in ``[since, until)``; either bound may
+    be left out. Bounds are timestamps or timestamp text. On a stored log the
+    bound reaches the Parquet scan, so row groups outside it are not read:
+    a large log can be backfilled a day at a time."""
+    cond = None
+    if since is not None:
+        cond = F.col("timestamp") >= F.lit(since).cast("timestamp")
+    if until is not None:
+        upper = F.col("timestamp") < F.lit(until).cast("timestamp")
+        cond = upper if cond is None else cond & upper
+    return records if cond is None else records.where(cond)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow a Parquet table as a stream of new files, under a declared schema.
 

@@ -35,3 +35,19 @@ def test_batch_clean_ingest_equals_stream(spark, data_root):
     key = ["message_key", "offset", "point"]
     assert batch.count() == stream.count()
     assert batch.select(*key).exceptAll(stream.select(*key)).count() == 0
+
+
+def test_time_bounds_reach_the_scan_and_give_the_same_windows(spark, data_root):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    tables = f"{data_root}/sf0.001"
+    since, until = dt.datetime(2026, 3, 3), dt.datetime(2026, 3, 4)
+    bounded = ingest.window_features_batch(spark, tables, since=since, until=until)
+    scan = _plan(bounded).split("FileScan parquet")[1].split("\n")[0]
+    assert "PushedFilters" in scan and "GreaterThanOrEqual(timestamp" in scan and "LessThan(timestamp" in scan
+    whole = ingest.window_features_batch(spark, tables).where(
+        (F.col("window_start") >= F.lit(since)) & (F.col("window_end") <= F.lit(until)))
+    assert bounded.count() == whole.count() > 0
+    assert bounded.exceptAll(whole).count() == 0 and whole.exceptAll(bounded).count() == 0
