@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import graph, messages
 from roadflow.session import ensure_checkpoint_dir
-from roadflow.sources.messages import read_messages, table_path
+from roadflow.sources.messages import read_messages, records_between, table_path
 
 GEOMETRY_TOPIC = "graph_messages"
 
 
-def parse_geometry_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every geometry record parsed into observation fields plus its polyline."""
-    records = read_messages(spark, table_path(tables_dir, GEOMETRY_TOPIC))
+def parse_geometry_observations(spark: SparkSession, tables_dir: str, since=None,
+                                until=None) -> DataFrame:
+    """Every geometry record parsed into observation fields plus its polyline;
+    ``since`` / ``until`` optionally bound the record time to ``[since, until)``
+    at the scan (pass the result to :func:`run_graph_job` for a graph of one
+    period)."""
+    records = records_between(read_messages(spark, table_path(tables_dir, GEOMETRY_TOPIC)), since, until)
     return messages.parse_geometry_observations(messages.decode_envelope(records))
 
 

@@ -51,3 +51,18 @@ def test_time_bounds_reach_the_scan_and_give_the_same_windows(spark, data_root):
         (F.col("window_start") >= F.lit(since)) & (F.col("window_end") <= F.lit(until)))
     assert bounded.count() == whole.count() > 0
     assert bounded.exceptAll(whole).count() == 0 and whole.exceptAll(bounded).count() == 0
+
+
+def test_geometry_time_bounds_keep_only_records_in_range(spark, data_root):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from roadflow.plans import graph
+
+    tables = f"{data_root}/sf0.001"
+    since = dt.datetime(2026, 3, 3)
+    bounded = graph.parse_geometry_observations(spark, tables, since=since)
+    assert "GreaterThanOrEqual(timestamp" in _plan(bounded)
+    stored = spark.read.parquet(f"{tables}/graph_messages.parquet")
+    assert bounded.count() == stored.where(F.col("timestamp") >= F.lit(since)).count() > 0
