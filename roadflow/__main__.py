@@ -1,6 +1,7 @@
 """Command line: run one roadflow job over a folder of stored tables.
 
     python -m roadflow JOB --tables DIR [--out PATH] [--show N] [--checkpoint-dir DIR]
+                           [--since TIME] [--until TIME]
 
 Batch jobs print their first rows, or write all rows as Parquet to --out.
 ``graph`` prints the graph size, a snapshot summary, sample edges and the
@@ -32,6 +33,9 @@ JOBS = {
     "prediction-stream": runs.prediction_job,
 }
 
+# Jobs that read a bounded record-time range of a log when asked.
+RANGED = {"observations", "features", "graph"}
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="roadflow", description=__doc__.splitlines()[0])
@@ -42,20 +46,25 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", help="Spark master, e.g. local[*]")
     parser.add_argument("--checkpoint-dir",
                         help="shared folder for job state, used only when the session names none")
+    parser.add_argument("--since", help="first record time to read, e.g. 2026-03-03 (batch log jobs)")
+    parser.add_argument("--until", help="record time to stop before, e.g. 2026-03-04 (batch log jobs)")
     args = parser.parse_args(argv)
+    bounds = {k: v for k, v in (("since", args.since), ("until", args.until)) if v}
+    if bounds and args.job not in RANGED:
+        parser.error(f"--since/--until apply to: {', '.join(sorted(RANGED))}")
 
     spark = build_session(f"roadflow-{args.job}", master=args.master)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir() \
             and not spark.conf.get("spark.checkpoint.dir", None):
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     if args.job == "graph":
-        report = graph.run_graph_job(spark, graph.parse_geometry_observations(spark, args.tables))
+        report = graph.run_graph_job(spark, graph.parse_geometry_observations(spark, args.tables, **bounds))
         report.size.show()
         report.snapshot_summary.show(5, truncate=False)
         report.edge_sample.show(truncate=False)
         result = report.rankings
     else:
-        result = JOBS[args.job](spark, args.tables)
+        result = JOBS[args.job](spark, args.tables, **bounds)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -1,6 +1,8 @@
 """The command-line entry writes a job's whole result where it is told to."""
+import pytest
+
 from roadflow.__main__ import main
-from roadflow.plans import model
+from roadflow.plans import ingest, model
 
 
 def test_cli_writes_the_job_result(spark, data_root, scratch):
@@ -11,3 +13,14 @@ def test_cli_writes_the_job_result(spark, data_root, scratch):
     expected = model.window_conditions(spark, tables)
     assert written.columns == expected.columns
     assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+
+
+def test_cli_passes_a_time_range(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    out = f"{scratch}/features"
+    main(["features", "--tables", tables, "--out", out, "--since", "2026-03-03", "--until", "2026-03-04"])
+    expected = ingest.window_features_batch(spark, tables, since="2026-03-03", until="2026-03-04")
+    written = spark.read.parquet(out)
+    assert written.count() == expected.count() > 0
+    with pytest.raises(SystemExit):
+        main(["train", "--tables", tables, "--since", "2026-03-03"])
