@@ -65,3 +65,12 @@ def test_vertex_id32_keeps_int_min_negative(spark):
     df = spark.createDataFrame([(-2147483648,), (-5,), (7,)], "h int")
     expr = F.when(F.col("h") == F.lit(vertex.INT_MIN), F.col("h")).otherwise(F.abs(F.col("h"))).cast("long")
     assert [r.x for r in df.select(expr.alias("x")).collect()] == [-2147483648, 5, 7]
+
+
+def test_round2_rounds_the_shortest_decimal_text_half_away_from_zero(spark):
+    from roadflow.functions import metrics
+
+    values = [1.005, 2.675, -1.005, 0.125, 1e-9, 12.344999, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.r for r in df.select(metrics.round2(F.col("v")).alias("r")).collect()]
+    assert got == [1.01, 2.68, -1.01, 0.13, 0.0, 12.34, None]
