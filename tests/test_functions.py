@@ -74,3 +74,11 @@ def test_round2_rounds_the_shortest_decimal_text_half_away_from_zero(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.r for r in df.select(metrics.round2(F.col("v")).alias("r")).collect()]
     assert got == [1.01, 2.68, -1.01, 0.13, 0.0, 12.34, None]
+
+
+def test_delay_is_null_when_it_overflows_32_bits(spark):
+    from roadflow.functions import metrics
+
+    df = spark.createDataFrame([(2147483647, -5), (-2147483648, 1), (120, 60)], "c int, f int")
+    got = [r.d for r in df.select(metrics.delay_seconds(F.col("c"), F.col("f")).alias("d")).collect()]
+    assert got == [None, None, 60]
