@@ -44,7 +44,24 @@ def read_messages(spark: SparkSession, source, starting_offsets: str = "earliest
                 .option("subscribe", source.topic)
                 .option("startingOffsets", starting_offsets)
                 .load().select(*schemas.ENVELOPE.fieldNames()))
-    return spark.read.parquet(source).select(*schemas.ENVELOPE.fieldNames())
+    return spread_small_input(spark.read.parquet(source).select(*schemas.ENVELOPE.fieldNames()))
+
+
+def spread_small_input(stored: DataFrame) -> DataFrame:
+    """Spread a stored input over every task slot when it has fewer splits
+    than slots.
+
+    Parsing the JSON payloads is the costly step after a scan, and a small
+    table kept in one Parquet row group is read by a single task; spreading
+    its raw records round-robin first lets every slot parse. An input with at
+    least as many splits as slots, as any large log has, is returned as it is,
+    so no shuffle is added at scale. Spark sorts rows before a round-robin
+    repartition, so a retried task gets the same rows.
+    """
+    slots = stored.sparkSession.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() >= slots:
+        return stored
+    return stored.repartition(slots)
 
 
 def records_between(records: DataFrame, since=None, until=None) -> DataFrame:
