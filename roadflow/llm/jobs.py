@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.llm.near_copies import near_copies
 from roadflow.llm.packing import pack_texts
+from roadflow.llm.secrets import secret_report
+from roadflow.llm.tiling import find_leaks
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,3 +29,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of near-duplicates that each document belongs to."""
     return near_copies(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, with the places of their parts."""
+    return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials and random-looking strings in each document."""
+    return secret_report(_table(spark, tables_dir, "documents"))

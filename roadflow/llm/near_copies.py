@@ -7,7 +7,8 @@ linked documents form a component. The steps:
    Equal sets are one node from here on.
 2. Signatures are sorted in several orders, each starting at another hash function.
    Neighbours in an order share a long prefix; how long depends on how crowded that
-   region is. Neighbours with similar signatures form loose groups.
+   region is. Neighbours with very similar signatures form groups; other similar
+   neighbours are compared directly.
 3. Within a group every set is described by its difference from a centre: the shingles
    that most members have. Differences are small, and the overlap of any two sets
    follows exactly from them, so groups of thousands need no comparison of all pairs.
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -33,7 +34,8 @@ HASHES = 64       # bytes of a signature
 ORDERS = 16       # sorted orders; order t starts at hash t * HASHES / ORDERS
 SHARED = 4        # leading bytes that neighbours must share
 NEIGHBOURS = 4    # rows compared with each row in each order
-ALIKE = 0.66      # share of equal signature bytes; over four deviations below 0.85
+ALIKE = 42        # equal signature bytes of neighbours to compare; four deviations below 0.85
+CLOSE = 51        # equal signature bytes that put neighbours into one group
 LINKED = (85, 100)  # least overlap as a fraction
 
 _FACTORS = (np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))[:, None]
@@ -74,45 +76,53 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = np.concatenate([labels[-NEIGHBOURS:], np.frombuffer(data, np.uint8).reshape(-1, HASHES + 1)])
         for step in range(1, NEIGHBOURS + 1):
             same = labels[step:] == labels[:-step]
-            found = same[:, :SHARED + 1].all(axis=1) & (same[:, 1:].mean(axis=1) >= ALIKE)
+            found = same[:, :SHARED + 1].all(axis=1) & ((equal := same[:, 1:].sum(axis=1)) >= ALIKE)
             x, y = ids[step:][found], ids[:-step][found]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)),
+                                              pa.array(equal[found], pa.int64())], ["a", "b", "equal"])
 
 
 def similar_neighbours(signed: DataFrame) -> DataFrame:
-    """Pairs a < b of rows that are close in one of the sorted orders and look alike."""
+    """Pairs a < b of rows that are close in one of the sorted orders and look alike,
+    with the number of equal signature bytes."""
     step = HASHES // ORDERS
     labels = [F.concat(F.lit(bytes([t])), F.substring("signature", t * step + 1, HASHES),
                        F.substring("signature", 1, t * step)) for t in range(ORDERS)]
     return (signed.select("doc_id", F.explode(F.array(*labels)).alias("label"))
             .repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-            .mapInArrow(_neighbours, "a long, b long").where("a <> b").distinct())
+            .mapInArrow(_neighbours, "a long, b long, equal long").where("a <> b").distinct())
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     last: tuple[bytes, np.ndarray] = b"", np.zeros(0, np.uint64)
     for batch in batches:
-        sizes, found = [], []
-        for text, first in zip(batch.column(2), batch.column(3), strict=True):
+        sizes, firsts, found = [], [], []
+        for text, first in zip(batch.column(3), batch.column(4), strict=True):
             own, pivot = shingle_set(text.as_py()), first.as_py()
             if pivot != last[0]:
                 last = pivot, shingle_set(pivot)
             sizes.append(len(own))
+            firsts.append(len(last[1]))
             found.append(np.setxor1d(own, last[1], assume_unique=True).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-            ["group", "doc_id", "size", "apart"])
+            [*(batch.column(i) for i in range(3)), pa.array(sizes, pa.int64()), pa.array(firsts, pa.int64()),
+             pa.array(found, pa.list_(pa.int64()))], ["first", "doc_id", "grouped", "size", "first_size", "apart"])
 
 
-def centred_differences(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """group, doc_id, size of the set, and apart: the shingles in which it differs from
-    the group's centre. groups has node and component, the first member."""
+def differences(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The shingles that only one text of each pair has, as column apart, and the sizes
+    of both sets. pairs has first, doc_id and grouped."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    first = texts.withColumnsRenamed({"doc_id": "component", "text": "pivot"})
-    apart = (groups.join(first, "component").withColumnRenamed("node", "doc_id").join(texts, "doc_id")
-             .select("component", "doc_id", "text", "pivot")
-             .mapInArrow(_differences, "group long, doc_id long, size long, apart array<long>")
-             .dropDuplicates(["group", "doc_id"]).checkpoint())
+    firsts = texts.withColumnsRenamed({"doc_id": "first", "text": "first_text"})
+    return (pairs.join(firsts, "first").join(texts, "doc_id").select("first", "doc_id", "grouped", "text", "first_text")
+            .mapInArrow(_differences, "first long, doc_id long, grouped boolean, size long, first_size long, "
+                                      "apart array<long>")
+            .dropDuplicates(["first", "doc_id", "grouped"]).checkpoint())
+
+
+def centred(apart: DataFrame) -> DataFrame:
+    """group, doc_id, size and apart: the shingles in which a set differs from those that
+    most members of its group have. apart holds the differences from the first member."""
     members = apart.groupBy("group").agg(F.count("*").alias("members"))
     usual = (apart.select("group", F.explode("apart").alias("shingle")).groupBy("group", "shingle").count()
              .join(members, "group").where("2 * count > members")
@@ -120,32 +130,61 @@ def centred_differences(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return (apart.join(usual, "group", "left")
             .withColumn("usual", F.coalesce("usual", F.array().cast("array<long>")))
             .select("group", "doc_id", "size", F.concat(F.array_except("apart", "usual"),
-                                                        F.array_except("usual", "apart")).alias("apart"))
-            .checkpoint())
+                                                        F.array_except("usual", "apart")).alias("apart")))
 
 
-def exact_links(apart: DataFrame) -> DataFrame:
+def group_links(apart: DataFrame) -> DataFrame:
     """Links a, b that connect all sets of a group that overlap enough.
 
     Sets x and y differ in |apart x| + |apart y| - 2 * common shingles, and are linked
     if that is at most (1 - s) / (1 + s) of |x| + |y| for a least overlap s. With
     far = (1 + s) |apart| - (1 - s) |x|, scaled to integers, this reads
     far x + far y <= 2 (1 + s) * common. So whoever is linked with any set without
-    common shingles is linked with the set of least far, the hub."""
+    common shingles is linked with the set of least far, the hub. The others need a
+    number of common shingles, so at least one among the rarest of each side's."""
     share, whole = LINKED
-    rows = apart.withColumn("far", (whole + share) * F.size("apart") - (whole - share) * F.col("size"))
+    unit = 2 * (whole + share)
+    rows = apart.withColumn("far", unit // 2 * F.size("apart") - (whole - share) * F.col("size")).checkpoint()
     hubs = rows.groupBy("group").agg(F.min(F.struct("far", "doc_id")).alias("hub")).checkpoint()
     rows = rows.join(hubs, "group").withColumn("outside", F.expr("far + hub.far > 0")).checkpoint()
     near = rows.where("NOT outside").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
-    parts = rows.select("group", "doc_id", "far", "outside", F.explode("apart").alias("shingle"))
-    shared = (parts.where("outside").withColumnsRenamed({"doc_id": "a", "far": "far_a"}).drop("outside")
-              .join(parts.withColumnsRenamed({"doc_id": "b", "far": "far_b"}), ["group", "shingle"])
-              .where("a < b OR (a > b AND NOT outside)")
-              .groupBy("a", "b", "far_a", "far_b").count()
-              .where(f"far_a + far_b <= {2 * (whole + share)} * count").select("a", "b"))
+
+    least = F.ceil((F.col("far") + F.when(F.col("outside"), F.col("hub.far")).otherwise(1 - F.col("hub.far"))) / unit)
+    parts = (rows.join(rows.where("outside").select("group").distinct(), "group", "left_semi")
+             .select("group", "doc_id", "far", "outside", F.size("apart").alias("n"), least.alias("least"),
+                     F.explode("apart").alias("shingle")).where("n >= least").checkpoint())
+    counts = parts.groupBy("group", "shingle").count().checkpoint()
+    order = Window.partitionBy("group", "doc_id").orderBy("count", "shingle")
+    rare = (parts.join(counts, ["group", "shingle"]).withColumn("place", F.row_number().over(order))
+            .where("place <= n - least + 1 AND count > 1").select("group", "shingle", "doc_id", "far", "n", "outside").checkpoint())
+    other = rare.withColumnsRenamed({"doc_id": "b", "far": "far_b", "n": "n_b", "outside": "outside_b"})
+    pairs = (rare.where("outside").join(other, ["group", "shingle"])
+             .where(f"(doc_id < b OR (doc_id > b AND NOT outside_b)) AND far + far_b <= {unit} * least(n, n_b)")
+             .select("group", F.col("doc_id").alias("a"), "b").distinct())
+    a, b = (rows.select("group", F.col("doc_id").alias(x), F.col("far").alias(f"far_{x}"),
+                        F.col("apart").alias(f"apart_{x}")) for x in "ab")
+    shared = (pairs.join(a, ["group", "a"]).join(b, ["group", "b"])
+              .where(f"far_a + far_b <= {unit} * size(array_intersect(apart_a, apart_b))").select("a", "b"))
     return near.unionByName(shared)
 
 
+def links(docs: DataFrame, alike: DataFrame) -> DataFrame:
+    """Links a, b between documents whose sets overlap enough. alike has pairs a, b of
+    similar signatures and the number of equal bytes."""
+    share, whole = LINKED
+    groups = connected_components(alike.where(F.col("equal") >= CLOSE).select("a", "b")).checkpoint()
+    a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab")
+    direct = (alike.where(F.col("equal") < CLOSE).join(a, "a", "left").join(b, "b", "left")
+              .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
+    pairs = (groups.select(F.col("component").alias("first"), F.col("node").alias("doc_id"), F.lit(True).alias("grouped"))
+             .unionByName(direct.select(F.col("a").alias("first"), F.col("b").alias("doc_id"),
+                                        F.lit(False).alias("grouped"))))
+    apart = differences(docs, pairs)
+    confirmed = apart.where(f"NOT grouped AND {whole + share} * size(apart) <= {whole - share} * (size + first_size)")
+    return (group_links(centred(apart.where("grouped").withColumnRenamed("first", "group")))
+            .unionByName(confirmed.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each row of docs (doc_id, text).
 
@@ -157,9 +196,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     signed = sign_texts(docs).checkpoint()
     nodes = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
              .agg(F.min("doc_id").alias("node"), F.min("signature").alias("signature")).checkpoint())
-    alike = similar_neighbours(nodes.select(F.col("node").alias("doc_id"), "signature"))
-    links = exact_links(centred_differences(docs, connected_components(alike)))
-    classes = (nodes.select("set_key", "node").join(connected_components(links), "node", "left")
+    alike = similar_neighbours(nodes.select(F.col("node").alias("doc_id"), "signature")).checkpoint()
+    classes = (nodes.select("set_key", "node").join(connected_components(links(docs, alike)), "node", "left")
                .select("set_key", F.coalesce("component", "node").alias("component_id")).checkpoint())
     return (signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
             .join(classes, "set_key", "left")
