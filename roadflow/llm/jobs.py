@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.llm.near_copies import near_copies
 from roadflow.llm.packing import pack_texts
+from roadflow.llm.quality import score_quality
 from roadflow.llm.secrets import secret_report
 from roadflow.llm.tiling import find_leaks
 
@@ -39,3 +40,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials and random-looking strings in each document."""
     return secret_report(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document, learnt from the labelled ones."""
+    return score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

@@ -118,7 +118,7 @@ def cut_off(runs: DataFrame, rate: float = FALSE_DISCOVERIES) -> float:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """doc_id and spans (start, end, kind, p) of all secrets in each row's text.
+    """doc_id, text_hash and spans (start, end, kind, p) of all secrets in each row's text.
 
     Positions count code points from 0, end exclusive, by start and then by kind in the
     order of PATTERNS, random last. Spans of several kinds may overlap. p is 0 for fixed
@@ -126,17 +126,35 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = F.concat(*(_spans("text", kind, *rule) for kind, rule in {**PATTERNS, "random": RANDOM}.items()))
-    scanned = texts.select("doc_id", found.alias("spans")).checkpoint()
+    scanned = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), found.alias("spans")).checkpoint()
     tests = scanned.select(F.explode("spans").alias("span")).where("span.kind = 'random'").select("span.p")
     limit = cut_off(tests)
     kinds = F.array(*map(F.lit, [*PATTERNS, "random"]))
     kept = F.transform(F.filter("spans", lambda s: s["p"] <= limit),
                        lambda s: F.struct(s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("n"),
                                           s["end"].alias("end"), s["kind"].alias("kind"), s["p"].alias("p")))
-    return scanned.select("doc_id", F.transform(F.array_sort(kept), lambda s: F.struct(
+    return scanned.select("doc_id", "text_hash", F.transform(F.array_sort(kept), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["p"].alias("p"))).alias("spans"))
 
 
+def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """docs with a mark in place of each secret, and of overlapping ones together. Texts
+    without secrets stay as they are."""
+    found = (find_secrets(docs).where("size(spans) > 0").withColumnRenamed("doc_id", "found_in")
+             .dropDuplicates(["found_in", "text_hash"]))
+
+    def cut(state: Column, span: Column) -> Column:
+        gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
+        text = F.when(span["start"] < state["at"], state["text"]).otherwise(F.concat(state["text"], gap, F.lit(mark)))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+    clean = F.aggregate("spans", start, cut, lambda state: F.concat(
+        state["text"], F.substring("text", state["at"] + 1, F.length("text"))))
+    joined = docs.join(found, (docs["doc_id"] == found["found_in"]) & (F.xxhash64(docs["text"]) == found["text_hash"]), "left")
+    return joined.withColumn("text", F.when(F.col("found_in").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)
+
+
 def listed(spans: str | Column) -> Column:
     """Spans as text: kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
