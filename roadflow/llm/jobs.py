@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.llm.licenses import license_report
 from roadflow.llm.near_copies import near_copies
 from roadflow.llm.packing import pack_texts
 from roadflow.llm.quality import score_quality
@@ -45,3 +46,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of each document, learnt from the labelled ones."""
     return score_quality(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence labels of each document."""
+    return license_report(_table(spark, tables_dir, "documents"))
