@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadflow.llm.extraction import extract_pages
 from roadflow.llm.licenses import license_report
 from roadflow.llm.near_copies import near_copies
 from roadflow.llm.packing import pack_texts
@@ -51,3 +52,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence labels of each document."""
     return license_report(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return extract_pages(_table(spark, tables_dir, "pages"))
