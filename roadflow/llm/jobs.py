@@ -13,6 +13,7 @@ from roadflow.llm.packing import pack_texts
 from roadflow.llm.quality import score_quality
 from roadflow.llm.secrets import secret_report
 from roadflow.llm.tiling import find_leaks
+from roadflow.llm.topk import top_products
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +58,9 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page."""
     return extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth stored vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return top_products(vectors, vectors.where("vec_id % 20 = 0"))
