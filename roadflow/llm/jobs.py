@@ -11,9 +11,11 @@ from roadflow.llm.licenses import license_report
 from roadflow.llm.near_copies import near_copies
 from roadflow.llm.packing import pack_texts
 from roadflow.llm.quality import score_quality
+from roadflow.llm.rollups import TokenTotals, count_tokens, inserted
 from roadflow.llm.secrets import secret_report
 from roadflow.llm.tiling import find_leaks
 from roadflow.llm.topk import top_products
+from roadflow.session import fresh_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +66,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth stored vector."""
     vectors = _table(spark, tables_dir, "embeddings")
     return top_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token totals of a new collection after its first batch, all documents."""
+    totals = TokenTotals(spark, fresh_dir(spark, "token-totals"))
+    counts = count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file(), "byte_bpe_50k")
+    totals.commit("documents", inserted(counts))
+    return totals.read()
