@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadflow.llm.extraction import extract_pages
 from roadflow.llm.licenses import license_report
 from roadflow.llm.near_copies import near_copies
 from roadflow.llm.packing import pack_texts
+from roadflow.llm.passages import remove_repeats
 from roadflow.llm.quality import score_quality
 from roadflow.llm.rollups import TokenTotals, count_tokens, inserted
 from roadflow.llm.secrets import secret_report
@@ -74,3 +76,9 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file(), "byte_bpe_50k")
     totals.commit("documents", inserted(counts))
     return totals.read()
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier passages, and a digest of the rest."""
+    cut = remove_repeats(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
