@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -35,7 +35,7 @@ ORDERS = 16       # sorted orders; order t starts at hash t * HASHES / ORDERS
 SHARED = 4        # leading bytes that neighbours must share
 NEIGHBOURS = 4    # rows compared with each row in each order
 ALIKE = 42        # equal signature bytes of neighbours to compare; four deviations below 0.85
-CLOSE = 51        # equal signature bytes that put neighbours into one group
+CLOSE = 46        # equal signature bytes that put neighbours into one group
 LINKED = (85, 100)  # least overlap as a fraction
 
 _FACTORS = (np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))[:, None]
@@ -130,7 +130,8 @@ def centred(apart: DataFrame) -> DataFrame:
     return (apart.join(usual, "group", "left")
             .withColumn("usual", F.coalesce("usual", F.array().cast("array<long>")))
             .select("group", "doc_id", "size", F.concat(F.array_except("apart", "usual"),
-                                                        F.array_except("usual", "apart")).alias("apart")))
+                                                        F.array_except("usual", "apart")).alias("apart"))
+            .checkpoint())
 
 
 def group_links(apart: DataFrame) -> DataFrame:
@@ -141,24 +142,20 @@ def group_links(apart: DataFrame) -> DataFrame:
     far = (1 + s) |apart| - (1 - s) |x|, scaled to integers, this reads
     far x + far y <= 2 (1 + s) * common. So whoever is linked with any set without
     common shingles is linked with the set of least far, the hub. The others need a
-    number of common shingles, so at least one among the rarest of each side's."""
+    number of common shingles. With both sides sorted, one of these is among the first of
+    either, so only these few are joined."""
     share, whole = LINKED
     unit = 2 * (whole + share)
-    rows = apart.withColumn("far", unit // 2 * F.size("apart") - (whole - share) * F.col("size")).checkpoint()
+    rows = apart.withColumn("far", unit // 2 * F.size("apart") - (whole - share) * F.col("size"))
     hubs = rows.groupBy("group").agg(F.min(F.struct("far", "doc_id")).alias("hub")).checkpoint()
     rows = rows.join(hubs, "group").withColumn("outside", F.expr("far + hub.far > 0")).checkpoint()
     near = rows.where("NOT outside").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
 
     least = F.ceil((F.col("far") + F.when(F.col("outside"), F.col("hub.far")).otherwise(1 - F.col("hub.far"))) / unit)
-    parts = (rows.join(rows.where("outside").select("group").distinct(), "group", "left_semi")
-             .select("group", "doc_id", "far", "outside", F.size("apart").alias("n"), least.alias("least"),
-                     F.explode("apart").alias("shingle")).where("n >= least").checkpoint())
-    counts = parts.groupBy("group", "shingle").count().checkpoint()
-    order = Window.partitionBy("group", "doc_id").orderBy("count", "shingle")
-    rare = (parts.join(counts, ["group", "shingle"]).withColumn("place", F.row_number().over(order))
-            .where("place <= n - least + 1 AND count > 1").select("group", "shingle", "doc_id", "far", "n", "outside").checkpoint())
-    other = rare.withColumnsRenamed({"doc_id": "b", "far": "far_b", "n": "n_b", "outside": "outside_b"})
-    pairs = (rare.where("outside").join(other, ["group", "shingle"])
+    start = F.slice(F.array_sort("apart"), 1, F.greatest(F.size("apart") - least + 1, F.lit(0)).cast("int"))
+    parts = rows.select("group", "doc_id", "far", "outside", F.size("apart").alias("n"), F.explode(start).alias("shingle"))
+    other = parts.withColumnsRenamed({"doc_id": "b", "far": "far_b", "n": "n_b", "outside": "outside_b"})
+    pairs = (parts.where("outside").join(other, ["group", "shingle"])
              .where(f"(doc_id < b OR (doc_id > b AND NOT outside_b)) AND far + far_b <= {unit} * least(n, n_b)")
              .select("group", F.col("doc_id").alias("a"), "b").distinct())
     a, b = (rows.select("group", F.col("doc_id").alias(x), F.col("far").alias(f"far_{x}"),

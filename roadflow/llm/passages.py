@@ -172,6 +172,12 @@ def _merged(entries: Entries) -> Entries:
     return merged
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """First bytes of all values, then second bytes and so on; high bytes repeat, so Spark
+    compresses them away."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
 def _send(parts: Iterator[Entries], buckets: int) -> Iterator[pa.RecordBatch]:
     """Settles a task's entries and packs them by bucket of their key."""
     def packed(held: list[Entries]) -> pa.RecordBatch:
@@ -179,7 +185,7 @@ def _send(parts: Iterator[Entries], buckets: int) -> Iterator[pa.RecordBatch]:
         bucket = (entries["key"] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         names, starts = np.unique(bucket[order], return_index=True)
-        rows = [b"".join(entries[name][part].astype(kind).tobytes() for name, kind in ENTRY.items())
+        rows = [b"".join(_planes(entries[name][part].astype(kind)) for name, kind in ENTRY.items())
                 for part in np.split(order, starts[1:])] if len(order) else []
         return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(rows, pa.binary())], ["bucket", "entries"])
 
@@ -202,8 +208,10 @@ def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data, at, part = row.as_py(), 0, {}
             n = len(data) // width
             for name, kind in ENTRY.items():
-                part[name] = np.frombuffer(data, kind, n, at)
-                at += n * np.dtype(kind).itemsize
+                size = np.dtype(kind).itemsize
+                planes = np.frombuffer(data, np.uint8, n * size, at).reshape(size, n)
+                part[name] = np.ascontiguousarray(planes.T).view(kind).ravel()
+                at += n * size
             parts.append(part)
     entries = settle(joined(parts))
     entries["state"] = np.where(entries["state"] == REPEATING, UNSURE, entries["state"])
@@ -218,9 +226,9 @@ def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _settled(rows: DataFrame, parts) -> DataFrame:
     """Ranges of starts with an earlier match, or unsure ones, among the entries that parts
     makes of each task's rows."""
-    buckets = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (rows.mapInArrow(lambda batches: _send(parts(batches), buckets), "bucket long, entries binary")
-            .repartition("bucket").mapInArrow(_receive, "doc_id long, start int, count int, unsure boolean").checkpoint())
+            .repartition("bucket").mapInArrow(_receive, "doc_id long, start int, count int, unsure boolean"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -261,9 +269,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def spans(ranges: DataFrame) -> DataFrame:
         return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
-    first = _settled(named, lambda batches: stretches(_rows(batches)))
+    first = _settled(named, lambda batches: stretches(_rows(batches))).checkpoint()
     second = _settled(named.join(spans(first.where("unsure")), "doc_id"),
                       lambda batches: single_passages(_rows(batches)))
     repeats = spans(first.where("NOT unsure").unionByName(second))
-    return texts.join(repeats, "doc_id", "left").mapInArrow(
+    # Both joins read the same shuffle of the texts.
+    cut = named.join(repeats, "doc_id", "left")
+    return cut.unionByName(texts.where("doc_id IS NULL").withColumn("spans", F.lit(None))).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

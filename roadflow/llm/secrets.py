@@ -140,19 +140,20 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """docs with a mark in place of each secret, and of overlapping ones together. Texts
     without secrets stay as they are."""
-    found = (find_secrets(docs).where("size(spans) > 0").withColumnRenamed("doc_id", "found_in")
-             .dropDuplicates(["found_in", "text_hash"]))
+    found = find_secrets(docs).where("size(spans) > 0").dropDuplicates(["doc_id", "text_hash"])
+    whole = docs["text"]
 
     def cut(state: Column, span: Column) -> Column:
-        gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
+        gap = F.substring(whole, state["at"] + 1, span["start"] - state["at"])
         text = F.when(span["start"] < state["at"], state["text"]).otherwise(F.concat(state["text"], gap, F.lit(mark)))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate("spans", start, cut, lambda state: F.concat(
-        state["text"], F.substring("text", state["at"] + 1, F.length("text"))))
-    joined = docs.join(found, (docs["doc_id"] == found["found_in"]) & (F.xxhash64(docs["text"]) == found["text_hash"]), "left")
-    return joined.withColumn("text", F.when(F.col("found_in").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)
+    clean = F.aggregate(found["spans"], start, cut, lambda state: F.concat(
+        state["text"], F.substring(whole, state["at"] + 1, F.length(whole))))
+    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(whole) == found["text_hash"])
+    return docs.join(found, same, "left").select(
+        [F.coalesce(clean, whole).alias("text") if name == "text" else docs[name] for name in docs.columns])
 
 
 def listed(spans: str | Column) -> Column:

@@ -31,7 +31,7 @@ def words_of(text: bytes | None) -> np.ndarray:
 
 
 def _powers(n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(n, _BASE, np.uint64)]), dtype=np.uint64)
+    return np.cumprod(np.append(np.uint64(1), np.full(n, _BASE, np.uint64)), dtype=np.uint64)
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
