@@ -47,13 +47,17 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
 
 
 def move(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename ``src`` to ``dst`` unless ``dst`` already exists (idempotent)."""
+    """Rename ``src`` to ``dst`` unless ``dst`` already exists (idempotent);
+    raises when the rename fails and ``dst`` is still missing."""
     fs, jsrc, jvm = _fs_and_path(spark, src)
     jdst = jvm.org.apache.hadoop.fs.Path(dst)
     if fs.exists(jdst):
         return False
     fs.mkdirs(jdst.getParent())
-    return bool(fs.rename(jsrc, jdst))
+    renamed = bool(fs.rename(jsrc, jdst))
+    if not renamed and not fs.exists(jdst):
+        raise OSError(f"could not move {src} to {dst}")
+    return renamed
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow import schemas
-from roadflow.sources.messages import spread_small_input
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """The stored poll log; a log in fewer splits than task slots is spread
-    over all of them before its bodies are parsed."""
-    return spread_small_input(spark.read.parquet(path).select(*schemas.RESPONSES.fieldNames()))
+    """The stored poll log."""
+    return spark.read.parquet(path).select(*schemas.RESPONSES.fieldNames())

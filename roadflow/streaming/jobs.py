@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.operators import cleaning, messages, model, windows
 from roadflow.sources.features import read_feature_stream
 from roadflow.sources.messages import read_message_stream
-from roadflow.streaming.sinks import write_console, write_feature_stream
+from roadflow.streaming.sinks import write_console, write_feature_stream, write_parquet_stream
 
 WINDOW = "10 minutes"
 LATENESS = "10 minutes"
@@ -61,14 +61,25 @@ def prediction_stream(spark: SparkSession, features_path: str, fitted: PipelineM
     return model.prediction_report(model.score_features(fitted, features))
 
 
+def _start(rows: DataFrame, path: str | None, checkpoint: str | None, trigger: str | None) -> StreamingQuery:
+    """Append to the folder ``path``, or show the first rows of each batch on the console."""
+    if path is None:
+        return write_console(rows, checkpoint, trigger)
+    if checkpoint is None:
+        raise ValueError("writing to a folder needs a checkpoint location")
+    return write_parquet_stream(rows, path, checkpoint, trigger)
+
+
 def run_raw_ingest(spark: SparkSession, source, checkpoint: str | None = None,
-                   trigger: str | None = None) -> StreamingQuery:
-    return write_console(raw_ingest_stream(spark, source), checkpoint, trigger)
+                   trigger: str | None = None, path: str | None = None) -> StreamingQuery:
+    return _start(raw_ingest_stream(spark, source), path, checkpoint, trigger)
 
 
 def run_clean_ingest(spark: SparkSession, source, checkpoint: str, within: str | None = None,
-                     trigger: str | None = None) -> StreamingQuery:
-    return write_console(clean_ingest_stream(spark, source, within=within), checkpoint, trigger)
+                     trigger: str | None = None, path: str | None = None,
+                     starting_offsets: str = "earliest") -> StreamingQuery:
+    rows = clean_ingest_stream(spark, source, within=within, starting_offsets=starting_offsets)
+    return _start(rows, path, checkpoint, trigger)
 
 
 def run_feature_job(spark: SparkSession, source, feature_path: str, state_dir: str,
@@ -79,7 +90,8 @@ def run_feature_job(spark: SparkSession, source, feature_path: str, state_dir: s
 
 
 def run_prediction_job(spark: SparkSession, features_path: str, model_path: str,
-                       checkpoint: str | None = None, trigger: str | None = None) -> StreamingQuery:
+                       checkpoint: str | None = None, trigger: str | None = None,
+                       path: str | None = None) -> StreamingQuery:
     """Load the saved model once, then report predictions for new feature files."""
     fitted = model.load_model(model_path)
-    return write_console(prediction_stream(spark, features_path, fitted), checkpoint, trigger)
+    return _start(prediction_stream(spark, features_path, fitted), path, checkpoint, trigger)

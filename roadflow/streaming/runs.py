@@ -51,8 +51,10 @@ def clean_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_ingest_bounded_state(spark: SparkSession, tables_dir: str,
-                               within: str = "10 minutes") -> DataFrame:
-    """Clean ingest whose dedupe state expires ``within`` after the record time."""
+                               within: str = "8 hours") -> DataFrame:
+    """Clean ingest whose dedupe state expires ``within`` after the record time.
+    Records that arrive later than that are dropped, so the default lies above the
+    six hours by which records of the traffic topic are known to be late."""
     source = table_path(tables_dir, TRAFFIC_TOPIC)
     return _to_parquet(spark, jobs.clean_ingest_stream(spark, source, within=within),
                        "clean-ingest-bounded")

@@ -42,6 +42,10 @@ def write_parquet_stream(df: DataFrame, path: str, checkpoint: str,
             .trigger(**trigger_options(trigger)).start())
 
 
+def _compute(batch: DataFrame) -> None:
+    batch.write.format("noop").mode("overwrite").save()
+
+
 class FolderAppender:
     """foreachBatch writer that appends each micro-batch's rows to ``path``
     exactly once, leaving every other file of the folder untouched.
@@ -54,7 +58,9 @@ class FolderAppender:
     moved in under names carrying the batch id, and finally the batch is
     marked committed. A batch replayed after a failure resumes the moves of
     its completed staging folder, or stages afresh when no attempt completed,
-    so no row is written twice and nothing is ever deleted.
+    so no row is written twice and nothing is ever deleted. A replay whose rows
+    are already written is still computed, because running the batch is what
+    carries the stream's state and watermark forward.
     """
 
     def __init__(self, path: str, state_dir: str):
@@ -72,6 +78,7 @@ class FolderAppender:
         spark = batch.sparkSession
         marker = f"{self.state_dir}/committed/{batch_id}"
         if fs.exists(spark, marker):
+            _compute(batch)
             return
         staging = self._completed_attempt(spark, batch_id)
         if staging is None:
@@ -84,6 +91,8 @@ class FolderAppender:
                 batch.write.mode("errorifexists").parquet(staging)
             finally:
                 batch.unpersist()
+        else:
+            _compute(batch)
         for name in fs.list_files(spark, staging, ".parquet"):
             fs.move(spark, f"{staging}/{name}", f"{self.path}/batch-{batch_id:012d}-{name}")
         fs.touch(spark, marker)

@@ -78,3 +78,18 @@ def test_text_fields_and_number_text_are_strict(spark):
     r = _parse(spark, [v])[0]
     assert r.point is None and r.frc is None
     assert r.currentSpeed is None and r.freeFlowSpeed is None and r.confidence == 0.5
+
+
+def test_more_or_less_than_one_value_gives_all_nulls(spark):
+    # Deliberately malformed payloads.
+    values = [GOOD + " tail", GOOD + GOOD, GOOD + "," + GOOD, GOOD.replace('"', "'"), GOOD[:-1]]
+    assert all(r.point is None and r.currentSpeed is None for r in _parse(spark, values))
+    cut = GOOD[:-1] + ',"coordinates":[{"latitude":1.0,"longitude":2.0},{"latitude":1.5'
+    rows = messages.parse_geometry_observations(messages.decode_envelope(_records(spark, [cut]))).collect()
+    assert rows[0].point is None and rows[0].coordinates is None
+
+
+def test_parsing_adds_no_shuffle(spark, data_root):
+    from roadflow.plans import ingest
+    plan = ingest.parse_observations(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

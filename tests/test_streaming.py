@@ -2,6 +2,7 @@
 restart and appends."""
 import datetime as dt
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -102,3 +103,29 @@ def test_bounded_dedupe_drops_repeats_within_bound(spark, scratch):
     drain(write_parquet_stream(stream, out, chk, AVAILABLE_NOW))
     assert spark.read.parquet(out).groupBy("offset").count().where(F.col("count") > 1).count() == 0
     assert spark.read.parquet(out).count() == 3
+
+
+def test_clean_ingest_appends_to_a_folder(spark, scratch):
+    src = f"{scratch}/src"
+    _write_batch(spark, src, "b0", [0, 1], 0, dup_offsets=(0,))
+    drain(jobs.run_clean_ingest(spark, src, f"{scratch}/chk", within="8 hours", trigger=AVAILABLE_NOW, path=f"{scratch}/out"))
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
+
+
+def test_feature_job_restarts_after_a_crash_before_the_commit(spark, scratch):
+    src, out, state = f"{scratch}/src", f"{scratch}/features", f"{scratch}/state"
+    fs.mkdirs(spark, out)
+    for n, minutes in enumerate([[0, 12], [45]]):
+        _write_batch(spark, src, f"step={n}", minutes, 10 * n)
+        drain(jobs.run_feature_job(spark, src, out, state, trigger=AVAILABLE_NOW))
+    # As after a crash: the rows are written but the last batch is not committed.
+    commits = Path(state, "checkpoint/commits")
+    last = max((f for f in commits.iterdir() if f.name.isdigit()), key=lambda f: int(f.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    drain(jobs.run_feature_job(spark, src, out, state, trigger=AVAILABLE_NOW))
+    assert _windows(spark, out) == {(0, 1), (10, 1)}
+    _write_batch(spark, src, "step=2", [90], 20)
+    drain(jobs.run_feature_job(spark, src, out, state, trigger=AVAILABLE_NOW))
+    assert _windows(spark, out) == {(0, 1), (10, 1), (40, 1)}
+    assert spark.read.parquet(out).count() == 3
