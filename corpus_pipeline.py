@@ -34,8 +34,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document of least id of each group of near-duplicates."""
-    return _without(docs, near_copies(docs).where("NOT kept"))
+    """Keeps the document of least id of each group whose texts overlap by 0.8 or more."""
+    return _without(docs, near_copies(docs, overlap=0.8).where("NOT kept"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The component of near-duplicates that each document belongs to."""
-    return near_copies(_table(spark, tables_dir, "documents"))
+    return near_copies(_table(spark, tables_dir, "documents"), overlap=0.85)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

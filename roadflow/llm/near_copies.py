@@ -19,6 +19,8 @@ linked documents form a component. The steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
+from math import ceil, floor, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +34,8 @@ from roadflow.session import ensure_checkpoint_dir
 
 HASHES = 64       # bytes of a signature
 ORDERS = 16       # sorted orders; order t starts at hash t * HASHES / ORDERS
-SHARED = 4        # leading bytes that neighbours must share
 NEIGHBOURS = 4    # rows compared with each row in each order
-ALIKE = 42        # equal signature bytes of neighbours to compare; four deviations below 0.85
-CLOSE = 46        # equal signature bytes that put neighbours into one group
-LINKED = (85, 100)  # least overlap as a fraction
+OVERLAP = 0.85    # least overlap of linked documents, unless another is asked for
 
 _FACTORS = (np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))[:, None]
 
@@ -67,30 +66,39 @@ def sign_texts(docs: DataFrame) -> DataFrame:
             .mapInArrow(_sign, "doc_id long, n_shingles long, set_key binary, signature binary"))
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of close rows with similar labels; rows come sorted by order and label."""
-    ids, labels = np.zeros(0, np.int64), np.zeros((0, HASHES + 1), np.uint8)
-    for batch in batches:
-        ids = np.concatenate([ids[-NEIGHBOURS:], batch.column(0).to_numpy()])
-        data = b"".join(batch.column(1).to_pylist())
-        labels = np.concatenate([labels[-NEIGHBOURS:], np.frombuffer(data, np.uint8).reshape(-1, HASHES + 1)])
-        for step in range(1, NEIGHBOURS + 1):
-            same = labels[step:] == labels[:-step]
-            found = same[:, :SHARED + 1].all(axis=1) & ((equal := same[:, 1:].sum(axis=1)) >= ALIKE)
-            x, y = ids[step:][found], ids[:-step][found]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)),
-                                              pa.array(equal[found], pa.int64())], ["a", "b", "equal"])
-
-
-def similar_neighbours(signed: DataFrame) -> DataFrame:
-    """Pairs a < b of rows that are close in one of the sorted orders and look alike,
-    with the number of equal signature bytes."""
+def equal_bytes(overlap: float, deviations: int) -> float:
+    """Equal signature bytes of two sets with this overlap, so many standard deviations
+    below the mean."""
+    return HASHES * overlap - deviations * sqrt(HASHES * overlap * (1 - overlap))
+
+
+def _neighbours(alike: int):
+    """Pairs of close rows with at least so many equal bytes; rows come sorted by order and
+    label."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, labels = np.zeros(0, np.int64), np.zeros((0, HASHES + 1), np.uint8)
+        for batch in batches:
+            ids = np.concatenate([ids[-NEIGHBOURS:], batch.column(0).to_numpy()])
+            data = b"".join(batch.column(1).to_pylist())
+            labels = np.concatenate([labels[-NEIGHBOURS:], np.frombuffer(data, np.uint8).reshape(-1, HASHES + 1)])
+            for step in range(1, NEIGHBOURS + 1):
+                same = labels[step:] == labels[:-step]
+                found = same[:, 0] & ((equal := same[:, 1:].sum(axis=1)) >= alike)
+                x, y = ids[step:][found], ids[:-step][found]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)),
+                                                  pa.array(equal[found], pa.int64())], ["a", "b", "equal"])
+    return pairs
+
+
+def similar_neighbours(signed: DataFrame, overlap: float) -> DataFrame:
+    """Pairs a < b of rows that are close in one of the sorted orders and may overlap by so
+    much, with the number of equal signature bytes."""
     step = HASHES // ORDERS
     labels = [F.concat(F.lit(bytes([t])), F.substring("signature", t * step + 1, HASHES),
                        F.substring("signature", 1, t * step)) for t in range(ORDERS)]
     return (signed.select("doc_id", F.explode(F.array(*labels)).alias("label"))
             .repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-            .mapInArrow(_neighbours, "a long, b long, equal long").where("a <> b").distinct())
+            .mapInArrow(_neighbours(floor(equal_bytes(overlap, 4))), "a long, b long, equal long").where("a <> b").distinct())
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +142,11 @@ def centred(apart: DataFrame) -> DataFrame:
             .checkpoint())
 
 
-def group_links(apart: DataFrame) -> DataFrame:
+def _fraction(overlap: float) -> tuple[int, int]:
+    return Fraction(overlap).limit_denominator(1000).as_integer_ratio()
+
+
+def group_links(apart: DataFrame, overlap: float) -> DataFrame:
     """Links a, b that connect all sets of a group that overlap enough.
 
     Sets x and y differ in |apart x| + |apart y| - 2 * common shingles, and are linked
@@ -144,7 +156,7 @@ def group_links(apart: DataFrame) -> DataFrame:
     common shingles is linked with the set of least far, the hub. The others need a
     number of common shingles. With both sides sorted, one of these is among the first of
     either, so only these few are joined."""
-    share, whole = LINKED
+    share, whole = _fraction(overlap)
     unit = 2 * (whole + share)
     rows = apart.withColumn("far", unit // 2 * F.size("apart") - (whole - share) * F.col("size"))
     hubs = rows.groupBy("group").agg(F.min(F.struct("far", "doc_id")).alias("hub")).checkpoint()
@@ -165,26 +177,29 @@ def group_links(apart: DataFrame) -> DataFrame:
     return near.unionByName(shared)
 
 
-def links(docs: DataFrame, alike: DataFrame) -> DataFrame:
+def links(docs: DataFrame, alike: DataFrame, overlap: float) -> DataFrame:
     """Links a, b between documents whose sets overlap enough. alike has pairs a, b of
     similar signatures and the number of equal bytes."""
-    share, whole = LINKED
-    groups = connected_components(alike.where(F.col("equal") >= CLOSE).select("a", "b")).checkpoint()
+    share, whole = _fraction(overlap)
+    close = ceil(equal_bytes(overlap, 3))
+    groups = connected_components(alike.where(F.col("equal") >= close).select("a", "b")).checkpoint()
     a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab")
-    direct = (alike.where(F.col("equal") < CLOSE).join(a, "a", "left").join(b, "b", "left")
+    direct = (alike.where(F.col("equal") < close).join(a, "a", "left").join(b, "b", "left")
               .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
     pairs = (groups.select(F.col("component").alias("first"), F.col("node").alias("doc_id"), F.lit(True).alias("grouped"))
              .unionByName(direct.select(F.col("a").alias("first"), F.col("b").alias("doc_id"),
                                         F.lit(False).alias("grouped"))))
     apart = differences(docs, pairs)
     confirmed = apart.where(f"NOT grouped AND {whole + share} * size(apart) <= {whole - share} * (size + first_size)")
-    return (group_links(centred(apart.where("grouped").withColumnRenamed("first", "group")))
+    return (group_links(centred(apart.where("grouped").withColumnRenamed("first", "group")), overlap)
             .unionByName(confirmed.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, overlap: float = OVERLAP) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each row of docs (doc_id, text).
 
+    Documents are linked if their shingle sets have at least this overlap, a share of the
+    shingles of both in steps of a thousandth.
     component_id is the smallest doc_id in reach over links, kept marks that document.
     A text without words, or null, has no shingles and no links. Texts of fewer than five
     words are one shingle. Rows that share a doc_id each get a result; of those with the
@@ -193,8 +208,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     signed = sign_texts(docs).checkpoint()
     nodes = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
              .agg(F.min("doc_id").alias("node"), F.min("signature").alias("signature")).checkpoint())
-    alike = similar_neighbours(nodes.select(F.col("node").alias("doc_id"), "signature")).checkpoint()
-    classes = (nodes.select("set_key", "node").join(connected_components(links(docs, alike)), "node", "left")
+    alike = similar_neighbours(nodes.select(F.col("node").alias("doc_id"), "signature"), overlap).checkpoint()
+    classes = (nodes.select("set_key", "node").join(connected_components(links(docs, alike, overlap)), "node", "left")
                .select("set_key", F.coalesce("component", "node").alias("component_id")).checkpoint())
     return (signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_key")).alias("set_key"))
             .join(classes, "set_key", "left")

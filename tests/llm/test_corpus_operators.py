@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import without_near_copies
 from roadflow.llm.extraction import main_text
 from roadflow.llm.licenses import license_report
 from roadflow.llm.near_copies import near_copies
@@ -72,6 +73,17 @@ def test_near_copies_equal_components_of_all_pairs(documents):
         doc: (len(sets[doc]), label[doc], label[doc] == doc) for doc in sets}
 
 
+def test_training_documents_overlap_by_less_than_four_fifths(spark, documents):
+    words = prose(50, 204).split()
+    # 200 shingles each, and another word changes five of them.
+    changed = [f"new{n}" if n in (40, 80, 120, 160) else word for n, word in enumerate(words)]
+    shared = len({tuple(words[i:i + 5]) for i in range(200)} & {tuple(changed[i:i + 5]) for i in range(200)})
+    assert 0.8 <= shared / (400 - shared) < 0.85
+    docs = documents([(1, " ".join(words)), (2, " ".join(changed)), (3, prose(51, 204))])
+    assert {r.doc_id for r in without_near_copies(spark, docs, "").collect()} == {1, 3}
+    assert all(r.kept for r in near_copies(docs, overlap=0.85).collect())
+
+
 def test_repeated_passages_equal_a_scan_of_all_passages(documents):
     shared = prose(1, 60)
     rows = [(1, None), (2, ""), (3, shared), (4, shared), (5, prose(5, 20) + shared[:150] + prose(6, 20)),
