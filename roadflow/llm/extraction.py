@@ -4,7 +4,7 @@ A page is read as blocks of text, each with its path of elements from the root.
 that name themselves as furniture (menus, adverts, forms and the like) are left out. The
 other paths are weighed: text length and punctuation per node, fused into one ratio.
 Ratios are smoothed over a container, since a heading or a short line belongs with the
-paragraphs beside it, and the container whose paths carry the page's weight is kept whole.
+paragraphs beside it, and all blocks whose smoothed ratio reaches a threshold are kept.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HELD = 0.5  # share of the page's weight that a container must hold to be searched further
+DENSE = 0.2  # threshold, as a share of the page's mean ratio
+HELD = 0.9   # share of the text on dense paths that stands in the main container
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small "
@@ -30,7 +31,11 @@ NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadc
                   "cookies consent disqus footer form header masthead menu modal nav navbar navigation newsletter notice "
                   "pagination popup promo promotion related respond search share sharing sidebar signup social sponsor "
                   "sponsored subscribe toolbar widget complementary contentinfo".split())
-WHOLE = frozenset(("html", "body", "article", "main"))  # never furniture, whatever their class
+ARTICLE = frozenset(("article", "main"))
+WHOLE = ARTICLE | {"html", "body"}  # never furniture, whatever their class
+# Parts of a text, which have other parts beside them.
+PARTS = frozenset("section p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr blockquote pre figure "
+                  "figcaption details summary".split())
 # An element of the key ends an open one of the value.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -103,32 +108,54 @@ def blocks_of(html: str) -> Iterator[tuple[Path, str]]:
     yield from block()
 
 
-def main_text(html: str | None) -> str:
-    """Blocks of the page's main text, joined by an empty line."""
-    blocks = list(blocks_of(html or ""))
+def _kind(path: Path) -> Path:
+    return tuple(step.partition(".")[0] for step in path)
+
+
+def _ratios(blocks: list[tuple[Path, str]]) -> list[float]:
+    """Text length and punctuation per node of each block's path of tags."""
     nodes, length, marks = Counter(), Counter(), Counter()
-    for path, text in blocks:
-        kind = tuple(step.partition(".")[0] for step in path)
+    kinds = [_kind(path) for path, _ in blocks]
+    for kind, (_, text) in zip(kinds, blocks, strict=True):
         nodes[kind] += 1
         length[kind] += len(text)
         marks[kind] += len(_PUNCTUATION.findall(text))
-    ratio = {kind: length[kind] / n * (1 + marks[kind] / n) for kind, n in nodes.items()}
-    weight: Counter[Path] = Counter()
-    for path, _ in blocks:
-        own = ratio[tuple(step.partition(".")[0] for step in path)]
-        for depth in range(len(path) + 1):
-            weight[path[:depth]] += own
-    inside: dict[Path, Path] = {}  # heaviest container in each container
-    leaves = {path for path, _ in blocks}
-    for path in weight:
-        if path and path not in leaves and weight[path] > weight.get(inside.get(path[:-1]), 0):
-            inside[path[:-1]] = path
-    main: Path = ()
-    while main in inside and not (main and main[-1].startswith(("article.", "main."))):
-        if weight[inside[main]] < HELD * weight[main]:
-            break
-        main = inside[main]
-    return "\n\n".join(text for path, text in blocks if path[:len(main)] == main)
+    return [length[kind] / nodes[kind] * (1 + marks[kind] / nodes[kind]) for kind in kinds]
+
+
+def _main_container(dense: list[tuple[Path, str]]) -> Path:
+    """The deepest container of nearly all text on dense paths, or the article around it."""
+    held: Counter[Path] = Counter()
+    for path, text in dense:
+        for depth in range(len(path)):
+            held[path[:depth]] += len(text)
+    least = HELD * sum(len(text) for _, text in dense)
+    main = max((path for path, size in held.items() if size >= least), key=len, default=())
+    tags = list(_kind(main))
+    for depth, tag in enumerate(tags, 1):
+        if tag in ARTICLE:
+            return main[:depth]
+    while tags and tags[-1] in PARTS:
+        tags.pop()
+    return main[:len(tags)]
+
+
+def main_text(html: str | None) -> str:
+    """Blocks of the page's main text, joined by an empty line."""
+    blocks = list(blocks_of(html or ""))
+    if not blocks:
+        return ""
+    ratios = _ratios(blocks)
+    least = DENSE * sum(ratio * len(text) for ratio, (_, text) in zip(ratios, blocks, strict=True)) / sum(
+        len(text) for _, text in blocks)
+    main = _main_container([block for ratio, block in zip(ratios, blocks, strict=True) if ratio >= least])
+    around = [main if path[:len(main)] == main else path[:-1] for path, _ in blocks]
+    mass, size = Counter(), Counter()
+    for container, ratio, (_, text) in zip(around, ratios, blocks, strict=True):
+        mass[container] += ratio * len(text)
+        size[container] += len(text)
+    return "\n\n".join(text for container, ratio, (_, text) in zip(around, ratios, blocks, strict=True)
+                       if max(ratio, mass[container] / size[container]) >= least)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

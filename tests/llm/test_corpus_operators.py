@@ -156,6 +156,17 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+LINES = [f"Sentence {n} of the text, which has some length, and ends here." for n in range(6)]
+
+
+@pytest.mark.parametrize("part", ["<ul><li>{}</ul>", "<table><tr><td>{}</table>", "<blockquote><p>{}</blockquote>",
+                                  "<section><p>{}</section>"])
+def test_main_text_keeps_what_stands_beside_a_heavy_part(part):
+    heavy = part.format(" ".join(LINES * 3))
+    html = f"<div><a href=x>Home</a></div><div id=content><h1>Title</h1><p>{LINES[0]}</p>{heavy}<p>{LINES[1]}</p></div>"
+    assert main_text(html) == "\n\n".join(["Title", LINES[0], " ".join(LINES * 3), LINES[1]])
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     rows = [(n, draw.integers(-2, 3, 8).astype(float).tolist()) for n in range(120)]
