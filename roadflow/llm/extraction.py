@@ -1,10 +1,11 @@
 """Extracts the main text of web pages by tag-path ratios.
 
-A page is read as blocks of text, each with its path of elements from the root. Elements
-that name themselves as furniture (menus, adverts, forms and the like) are left out. The
-other paths are weighed: text length and punctuation per node, fused into one ratio.
-Ratios are smoothed over a container, since a heading or a short line belongs with the
-paragraphs beside it, and all blocks whose smoothed ratio reaches a threshold are kept.
+A page is read as blocks of text, each with its path of elements from the root. Paths are
+weighed: text length and punctuation per node, fused into one ratio. Elements that name
+themselves as furniture (menus, adverts, forms and the like) are left out, unless their
+paths weigh far more than all the rest: then the name tells nothing. Ratios are smoothed
+over a container, since a heading or a short line belongs with the paragraphs beside it,
+and all blocks whose smoothed ratio reaches a threshold are kept.
 """
 
 from __future__ import annotations
@@ -20,17 +21,19 @@ from pyspark.sql import functions as F
 
 DENSE = 0.2  # threshold, as a share of the page's mean ratio
 HELD = 0.9   # share of the text on dense paths that stands in the main container
+MOST = 8     # weight of a furniture path, in times the rest, from which it is no furniture
+TOLD = 4     # weight of text in an article, in times that of other text, when names are judged
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q s samp small "
                    "span strike strong sub sup time tt u var".split())
-FURNITURE = frozenset("head nav header footer aside form menu dialog button select iframe object svg canvas audio video "
-                      "math noscript template".split())
+HIDDEN = frozenset("head button select iframe object svg canvas audio video math noscript template".split())
+FURNITURE = frozenset("nav header footer aside form menu dialog".split())
 # Words of a class, id or role that name furniture.
 NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie "
                   "cookies consent disqus footer form header masthead menu modal nav navbar navigation newsletter notice "
                   "pagination popup promo promotion related respond search share sharing sidebar signup social sponsor "
-                  "sponsored subscribe toolbar widget complementary contentinfo".split())
+                  "sponsored subscribe toolbar complementary contentinfo".split())
 ARTICLE = frozenset(("article", "main"))
 WHOLE = ARTICLE | {"html", "body"}  # never furniture, whatever their class
 # Parts of a text, which have other parts beside them.
@@ -48,17 +51,20 @@ _PUNCTUATION = re.compile(r"[.,;:!?]")
 Path = tuple[str, ...]
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+def _furniture(tag: str, attributes: str) -> str:
+    """What names the element as furniture: its tag or words of its class, id or role."""
     if tag in FURNITURE:
-        return True
-    return bool(attributes) and tag not in WHOLE and any(
-        not NAMES.isdisjoint(re.findall("[a-z]+", value.lower())) for value in _NAMED.findall(attributes))
+        return tag
+    if not attributes or tag in WHOLE or tag in INLINE:
+        return ""
+    return "-".join(sorted({word for value in _NAMED.findall(attributes) for word in re.findall("[a-z]+", value.lower())}
+                           & NAMES))
 
 
 def blocks_of(html: str) -> Iterator[tuple[Path, str]]:
-    """Path and text of each block outside furniture. Steps of a path are numbered, so
-    each element has a path of its own."""
-    stack: list[tuple[str, str, bool]] = []  # tag, numbered step, furniture
+    """Path and text of each visible block. Steps of a path are numbered, so each element
+    has a path of its own: tag.number, or tag!name.number for furniture."""
+    stack: list[tuple[str, str, bool]] = []  # tag, numbered step, hidden
     text: list[str] = []
     opened = at = 0
 
@@ -66,7 +72,7 @@ def blocks_of(html: str) -> Iterator[tuple[Path, str]]:
         words = " ".join(unescape("".join(text)).split())
         text.clear()
         if words:
-            yield tuple(step for tag, step, _ in stack if tag not in INLINE), words
+            yield tuple(step for _, step, _ in stack), words
 
     def hidden() -> bool:
         return bool(stack) and stack[-1][2]
@@ -99,10 +105,10 @@ def blocks_of(html: str) -> Iterator[tuple[Path, str]]:
                 break
             if stack[depth][0] not in INLINE:
                 break
-        furniture = _is_furniture(tag, mark[4])
-        if tag not in INLINE or furniture:
+        if tag not in INLINE:
             opened += 1
-            stack.append((tag, f"{tag}.{opened}", hidden() or furniture))
+            name = _furniture(tag, mark[4])
+            stack.append((tag, f"{tag}!{name}.{opened}" if name else f"{tag}.{opened}", hidden() or tag in HIDDEN))
     if not hidden():
         text.append(html[at:])
     yield from block()
@@ -123,6 +129,30 @@ def _ratios(blocks: list[tuple[Path, str]]) -> list[float]:
     return [length[kind] / nodes[kind] * (1 + marks[kind] / nodes[kind]) for kind in kinds]
 
 
+def _without_furniture(blocks: list[tuple[Path, str]]) -> list[tuple[Path, str]]:
+    """Blocks outside furniture. The heaviest furniture paths are looked at first, and those
+    that outweigh all other text by far are not furniture."""
+    ratios = [ratio * (1 if ARTICLE.isdisjoint(_kind(path)) else TOLD)
+              for ratio, (path, _) in zip(_ratios(blocks), blocks, strict=True)]
+    inside: dict[Path, list[int]] = {}
+    names = [0] * len(blocks)  # furniture around each block
+    for n, (path, _) in enumerate(blocks):
+        kind = _kind(path)
+        for depth, step in enumerate(kind, 1):
+            if "!" in step:
+                inside.setdefault(kind[:depth], []).append(n)
+                names[n] += 1
+    weight = {kind: sum(ratios[n] for n in found) for kind, found in inside.items()}
+    rest = sum(ratio for ratio, around in zip(ratios, names, strict=True) if not around)
+    for kind in sorted(weight, key=lambda kind: (-weight[kind], len(kind))):
+        if weight[kind] <= MOST * rest:
+            break
+        for n in inside[kind]:
+            names[n] -= 1
+            rest += 0 if names[n] else ratios[n]
+    return [block for block, around in zip(blocks, names, strict=True) if not around]
+
+
 def _main_container(dense: list[tuple[Path, str]]) -> Path:
     """The deepest container of nearly all text on dense paths, or the article around it."""
     held: Counter[Path] = Counter()
@@ -131,7 +161,7 @@ def _main_container(dense: list[tuple[Path, str]]) -> Path:
             held[path[:depth]] += len(text)
     least = HELD * sum(len(text) for _, text in dense)
     main = max((path for path, size in held.items() if size >= least), key=len, default=())
-    tags = list(_kind(main))
+    tags = [step.partition("!")[0] for step in _kind(main)]
     for depth, tag in enumerate(tags, 1):
         if tag in ARTICLE:
             return main[:depth]
@@ -142,7 +172,7 @@ def _main_container(dense: list[tuple[Path, str]]) -> Path:
 
 def main_text(html: str | None) -> str:
     """Blocks of the page's main text, joined by an empty line."""
-    blocks = list(blocks_of(html or ""))
+    blocks = _without_furniture(list(blocks_of(html or "")))
     if not blocks:
         return ""
     ratios = _ratios(blocks)

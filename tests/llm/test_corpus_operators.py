@@ -167,6 +167,17 @@ def test_main_text_keeps_what_stands_beside_a_heavy_part(part):
     assert main_text(html) == "\n\n".join(["Title", LINES[0], " ".join(LINES * 3), LINES[1]])
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<div class='content with-sidebar'>", "</div>"), ("<form action=x>", "</form>"),
+    ("<div><div class='elementor-widget-text-editor'>", "</div></div>")])
+def test_main_text_in_an_element_named_like_furniture(before, after):
+    text = "".join(f"<p>{line}</p>" for line in LINES)
+    html = f"<nav><a href=x>Home</a></nav>{before}{text}<div class=sidebar><p>Other news</div>{after}<footer>Imprint</footer>"
+    assert main_text(html) == "\n\n".join(LINES)
+    sections = "".join(f"<div class=form-row><p>{line}</p></div>" for line in LINES)
+    assert main_text(f"<nav>Home</nav>{sections}") == "\n\n".join(LINES)
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     rows = [(n, draw.integers(-2, 3, 8).astype(float).tolist()) for n in range(120)]
