@@ -9,12 +9,17 @@ tested against its alphabet (hexadecimal, base 32 or base 64).
 - Serial correlation: does a symbol tell nothing about the next?
 
 A run that passes all three may still be ordinary text that passed by chance, likelier
-so if it is short. The chance that ordinary text of that length looks so even is its
-p-value, and a false-discovery bound over all runs of the corpus sets the cut-off.
+so if it is short. So it is also weighed how much likelier the run is as random symbols
+than as ordinary text, where letters have their usual frequencies and capitals, small
+letters, digits and signs stand in stretches. Ordinary text reaches a ratio of x with a
+chance of 1 / x at most, which is the p-value, and a false-discovery bound over all runs
+of the corpus sets the cut-off.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +35,12 @@ RANDOM = ("[A-Za-z0-9+/_-]{20,}", 0, 20)
 DIGITS = "0123456789"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ALPHABETS = {"hex": DIGITS + "abcdef", "base32": UPPER + "234567", "base64": UPPER + UPPER.lower() + DIGITS + "+/"}
-# Ordinary text in each alphabet: sum of squared symbol shares, and the variance of a
-# symbol's share over the text. Digits are even; letters are as in European languages.
-ORDINARY = {"hex": (0.1, 0.0), "base32": (0.065, 0.0015), "base64": (0.065, 0.0015)}
+# Ordinary text: letters by frequency in per cent, as in European languages.
+LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", (8, 1.5, 3, 4, 13, 2, 2, 4, 7, .3, .8, 4, 2.5, 7, 7.5, 2, .3, 6, 6.5, 8, 3, 1,
+                                                  1.5, .3, 1.5, .3), strict=True))
+RARE = 0.2   # share of letters that follow no frequency, as in names and abbreviations
+# Chance of a digit, capital, small letter or sign after one of each, in this order.
+NEXT = ((0.8, 0.05, 0.05, 0.1), (0.05, 0.45, 0.45, 0.05), (0.03, 0.09, 0.8, 0.08), (0.2, 0.2, 0.5, 0.1))
 PASSES = 3.3           # standard deviations within which a test passes
 FALSE_DISCOVERIES = 0.01
 
@@ -60,13 +68,12 @@ def _spans(text: str, kind: str, pattern: str, group: int, least: int, p: Column
 
 
 def evenness(run: Column) -> Column:
-    """Chance that ordinary text of this length looks as even, or 1 if a test fails."""
+    """Greatest chance that ordinary text looks as random, or 1 if a test fails."""
     def of(name: str) -> Column:
-        alphabet, k = ALPHABETS[name], len(ALPHABETS[name])
-        squares, variance = ORDINARY[name]
+        alphabet = ALPHABETS[name]
         plain = F.translate(F.lower(run) if name == "hex" else run, "-_", "+/")
         values = F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(alphabet), c).cast("double"))
-        return _let(values, lambda v: _battery(v, k, squares, variance))
+        return _let(values, lambda v: _battery(v, alphabet))
 
     return (F.when(run.rlike("^([0-9a-f]+|[0-9A-F]+)$"), of("hex"))
             .when(run.rlike("^[A-Z2-7]+$"), of("base32")).otherwise(of("base64")))
@@ -81,17 +88,31 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
 
 
-def _battery(v: Column, k: int, squares: float, variance: float) -> Column:
-    n = F.size(v).cast("double")
+def _class(symbol: str) -> int:
+    return 0 if symbol.isdigit() else 1 if symbol.isupper() else 2 if symbol.islower() else 3
+
+
+def _surprise(alphabet: str) -> list[float]:
+    """For each symbol, the logarithm of its chance in random runs over that in ordinary text
+    of its class."""
+    classes = [_class(symbol) for symbol in alphabet]
+    total = sum(LETTERS.values())
+    usual = [(1 - RARE) * LETTERS[symbol.lower()] / total + RARE / 26 if symbol.isalpha() else 1 / classes.count(n)
+             for symbol, n in zip(alphabet, classes, strict=True)]
+    return [-log(len(alphabet) * share) for share in usual]
+
+
+def _battery(v: Column, alphabet: str) -> Column:
+    k, n = len(alphabet), F.size(v).cast("double")
     counts = F.transform(F.array_distinct(v), lambda s: F.size(F.filter(v, lambda x: x == s)).cast("double"))
     chi = _sum(F.transform(counts, lambda c: c * c)) * k / n - n
     uneven = (chi - (k - 1)) / (2 * (k - 1)) ** 0.5
-    expected = k - 1 + n * (k * squares - 1)
-    deviation = F.sqrt(2 * (k - 1) + 4 * k * k * variance * n)
-    # The logistic function stands in for the normal distribution.
-    p = 1 / (1 + F.exp(-1.702 * (chi - expected) / deviation))
-
     pairs = F.arrays_zip(F.slice(v, 1, F.size(v) - 1).alias("x"), F.slice(v, 2, F.size(v) - 1).alias("y"))
+    surprise, classes = F.lit(_surprise(alphabet)), F.lit([_class(symbol) for symbol in alphabet])
+    steps = F.lit([-log(chance) for row in NEXT for chance in row])
+    ratio = (_sum(F.transform(v, lambda x: surprise[x.cast("int") - 1])) + log(len(NEXT)) + _sum(F.transform(
+        pairs, lambda q: steps[4 * classes[q["x"].cast("int") - 1] + classes[q["y"].cast("int") - 1]])))
+    p = F.exp(-F.greatest(ratio, F.lit(0.0)))
     high = _sum(F.transform(v, lambda x: (x > k / 2).cast("double")))
     runs = 1 + _sum(F.transform(pairs, lambda q: ((q["x"] > k / 2) != (q["y"] > k / 2)).cast("double")))
     usual = 2 * high * (n - high) / n + 1

@@ -112,6 +112,22 @@ def test_secrets_and_redaction(documents):
     assert clean[20] == 'é😀 [secret]" end' and clean[22] == "password: abc" and clean[1] is None
 
 
+def test_lone_random_keys_among_ordinary_runs(documents):
+    # Made-up keys, each alone in its text, among many paths and long names.
+    draw = random.Random(11)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = {n: "".join(draw.choices(symbols, k=n)) for n in range(20, 65)}
+    words = ("the report of new members and other people who travel between northern cities during long winter "
+             "months with several large wooden boxes").split()
+    joins = [lambda w: "/".join(w), lambda w: "_".join(w).upper(), lambda w: "".join(map(str.title, w)),
+             lambda w: f"2024/{draw.randint(10, 12)}/{draw.randint(10, 28)}/" + "-".join(w)]
+    plain = {1000 + n: joins[n % 4](draw.choices(words, k=6)) for n in range(3000)}
+    found = {r.doc_id for r in find_secrets(documents([*keys.items(), *plain.items()])).collect()
+             if any(s.kind == "random" for s in r.spans)}
+    assert len(found & set(keys)) >= 43
+    assert len(found - set(keys)) <= 3
+
+
 def test_quality_on_held_out_rows(spark, documents):
     rows = [(n, prose(n, 80) if n % 2 else "### $$$ " * 30 + prose(n, 9)) for n in range(300)]
     labels = spark.createDataFrame([(n, n % 2, 0) for n in range(300)], "doc_id long, quality int, toxic int")
