@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from roadflow.llm.shingles import mix, word_hashes
 
-RUN = 8            # least words of a tile
+RUN = 8            # least words of a tile in a long item
+SHORT_RUN = 4      # and in a short one
 COVERED = 0.6      # least share of an item's words under tiles
 BLOCK = 32 << 20   # bytes of benchmark text per pass over the documents
 
@@ -93,10 +94,16 @@ def tile(doc: np.ndarray, item: np.ndarray, least: int = RUN) -> list[tuple[int,
                         break
 
 
+def least_run(size: int) -> int:
+    """Least words of a tile in an item of this many words: a quarter of them within bounds.
+    Items of fewer than RUN words are one tile."""
+    return size if size < RUN else min(RUN, max(SHORT_RUN, size // 4))
+
+
 @dataclass
 class Items:
-    """Benchmark items of one pass with their seeds, the hashes of all runs of RUN words.
-    An item with fewer words is a seed of its own length."""
+    """Benchmark items of one pass with their seeds, the hashes of all runs of the least
+    length of a tile."""
     ids: list[int]
     words: list[np.ndarray]
 
@@ -105,7 +112,7 @@ class Items:
         by_length: dict[int, list[tuple[np.ndarray, int]]] = {}
         for n, words in enumerate(self.words):
             if len(words):
-                length = min(RUN, len(words))
+                length = least_run(len(words))
                 by_length.setdefault(length, []).append((np.unique(run_hashes(words, length)), n))
         for length, rows in by_length.items():
             seeds = np.concatenate([hashes for hashes, _ in rows])
@@ -113,8 +120,8 @@ class Items:
             order = np.argsort(seeds, kind="stable")
             self.seeds[length] = seeds[order], owner[order]
 
-    def in_document(self, words: np.ndarray) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
-        """Item id, its words and its tiles for each item that shares a seed."""
+    def in_document(self, words: np.ndarray, covered: float) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
+        """Item id, its words and its tiles for each item whose seeds cover enough of it."""
         for length, (seeds, owner) in self.seeds.items():
             runs = run_hashes(words, length)
             place = np.searchsorted(seeds, runs)
@@ -129,6 +136,8 @@ class Items:
             for n, starts in found.items():
                 # Only words under seeds can be in a tile; breaks between them match nothing.
                 near = np.unique(np.add.outer(starts, np.arange(length)))
+                if len(near) / len(self.words[n]) < covered:
+                    continue
                 breaks = np.flatnonzero(np.diff(near) > 1) + 1
                 text = np.insert(words[near], breaks, np.arange(1, len(breaks) + 1, dtype=np.uint64))
                 places = np.insert(near, breaks, -1)
@@ -165,7 +174,7 @@ def _search(ids: list[int], words: list[np.ndarray], covered: float):
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0), batch.column(1), strict=True):
-                for item, size, tiles in items.in_document(words_of(text.as_py())):
+                for item, size, tiles in items.in_document(words_of(text.as_py()), covered):
                     coverage = sum(length for *_, length in tiles) / size
                     if coverage >= covered:
                         rows.append({"doc_id": doc.as_py(), "item_id": item, "coverage": coverage,

@@ -148,6 +148,14 @@ def test_leaks_found_in_any_order(spark, documents):
     assert find_leaks(documents(rows), items.limit(0)).count() == 0
 
 
+def test_short_items_leak_when_reordered_or_edited(spark, documents):
+    words = [f"word{n}" for n in range(15)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    rows = [(1, " ".join(words[7:] + ["between"] + words[:7])), (2, " ".join([*words[:7], "other", *words[8:]])),
+            (3, " ".join(words[:8]))]
+    assert {r.doc_id for r in find_leaks(documents(rows), items).collect()} == {1, 2}
+
+
 def test_tiles_take_the_longest_run_first():
     doc, item = (np.array(list(map(ord, text)), np.uint64) for text in ("abcdeXbcdefg", "abcdefg"))
     assert tile(doc, item, 2) == [(6, 1, 6)]
