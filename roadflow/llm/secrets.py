@@ -161,7 +161,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """docs with a mark in place of each secret, and of overlapping ones together. Texts
     without secrets stay as they are."""
-    found = find_secrets(docs).where("size(spans) > 0").dropDuplicates(["doc_id", "text_hash"])
+    found = (find_secrets(docs).where("size(spans) > 0").dropDuplicates(["doc_id", "text_hash"])
+             .select(*(F.col(name).alias(f"found_{name}") for name in ("doc_id", "text_hash", "spans"))))
     whole = docs["text"]
 
     def cut(state: Column, span: Column) -> Column:
@@ -170,9 +171,9 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate(found["spans"], start, cut, lambda state: F.concat(
+    clean = F.aggregate(found["found_spans"], start, cut, lambda state: F.concat(
         state["text"], F.substring(whole, state["at"] + 1, F.length(whole))))
-    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(whole) == found["text_hash"])
+    same = docs["doc_id"].eqNullSafe(found["found_doc_id"]) & (F.xxhash64(whole) == found["found_text_hash"])
     return docs.join(found, same, "left").select(
         [F.coalesce(clean, whole).alias("text") if name == "text" else docs[name] for name in docs.columns])
 

@@ -16,6 +16,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_WORDS = 1_000_000
 
 _ADJACENT_SPACES = re.compile(r"\s\s")
+_LONG_SPACE = re.compile(r"\s{10000}")
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -35,16 +36,27 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         import tiktoken
+        from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            stored = json.load(file)
+        vocabulary = stored["model"]["vocab"]
+        self.added = [token["content"] for token in stored["added_tokens"]]
+        self.thorough = Tokenizer.from_file(path)
         to_byte = _printable_bytes()
         ranks = {bytes(map(to_byte.__getitem__, word)): rank for word, rank in vocabulary.items()
                  if not word.startswith("<|")}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    def encode(self, text: str) -> bytes:
+        """All ids of a text, merged anew. The faster encoder knows no added tokens and
+        fails on very long white space; such texts go to the slower one."""
+        if any(token in text for token in self.added) or _LONG_SPACE.search(text):
+            return np.array(self.thorough.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+
     def __missing__(self, word: str) -> bytes:
-        found = np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
+        found = self.encode(word)
         if len(self) < REMEMBERED_WORDS:
             self[word] = found
         return found
@@ -52,7 +64,7 @@ class WordIds(dict):
     def of(self, text: str) -> bytes:
         """All ids of a text, four bytes each."""
         if _ADJACENT_SPACES.search(text):
-            return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+            return self.encode(text)
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + word] for word in rest])
 
