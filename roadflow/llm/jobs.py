@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.llm.collocations import collocations
+from roadflow.llm.encoding import decode_texts, encode_texts
 from roadflow.llm.extraction import extract_pages
 from roadflow.llm.licenses import license_report
 from roadflow.llm.near_copies import near_copies
@@ -82,3 +84,17 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats earlier passages, and a digest of the rest."""
     cut = remove_repeats(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of each language whose words attract each other most."""
+    return collocations(_table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and a digest of the text that they
+    decode to."""
+    encoded = encode_texts(_table(spark, tables_dir, "documents"), tokenizer_file())
+    return decode_texts(encoded, tokenizer_file()).select(
+        "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))

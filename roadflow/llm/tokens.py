@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -41,12 +41,19 @@ class WordIds(dict):
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
         vocabulary = stored["model"]["vocab"]
-        self.added = [token["content"] for token in stored["added_tokens"]]
+        self.added = {token["content"]: token["id"] for token in stored["added_tokens"]}
         self.thorough = Tokenizer.from_file(path)
         to_byte = _printable_bytes()
-        ranks = {bytes(map(to_byte.__getitem__, word)): rank for word, rank in vocabulary.items()
-                 if not word.startswith("<|")}
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = {bytes(map(to_byte.__getitem__, word)): rank for word, rank in vocabulary.items()
+                      if word not in self.added}
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def pieces(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        found = {**{rank: piece for piece, rank in self.ranks.items()},
+                 **{rank: token.encode() for token, rank in self.added.items()}}
+        return [found.get(rank, b"") for rank in range(max(found) + 1)]
 
     def encode(self, text: str) -> bytes:
         """All ids of a text, merged anew. The faster encoder knows no added tokens and
