@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 from roadflow.llm.shingles import mix
 from roadflow.session import ensure_checkpoint_dir
 
-BLOCK_BYTES = 1 << 24     # of text that is indexed at once
+BLOCK_BYTES = 1 << 25     # of text that is indexed at once; larger blocks repeat fewer counts
 FILTER_BITS = 1 << 26     # 8 MB a filter
 ROWS = 1 << 16            # in one Arrow batch
 
@@ -48,10 +48,14 @@ class Block:
 
     def __init__(self, lang: str, texts: list[bytes]):
         numbers = Numbers({b"\n": END, b"": NOTHING})
-        tokens = b"\n".join(texts).translate(_FOLD).replace(b"\n", b" \n ").split(b" ")
-        sequence = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-        self.lang, self.words = lang, list(numbers)
-        self.sequence = np.append(sequence[sequence != NOTHING], END)
+
+        def numbered(text: bytes) -> np.ndarray:
+            tokens = (text.translate(_FOLD).replace(b"\n", b" \n ") + b" \n").split(b" ")
+            found = np.fromiter(map(numbers.__getitem__, tokens), np.int32, len(tokens))
+            return found[found != NOTHING]
+
+        self.lang, self.sequence = lang, np.concatenate([numbered(text) for text in texts])
+        self.words = list(numbers)
 
     def hashes(self) -> np.ndarray:
         """Of each word with its language, as Spark's xxhash64 gives them."""
@@ -102,7 +106,7 @@ def _bit_filter(hashes: DataFrame) -> np.ndarray:
 
 def suffix_order(sequence: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes, sorted by at least their first depth numbers."""
-    rank, sorted_to = sequence, 1
+    rank, sorted_to = sequence.astype(np.int64), 1
     order = np.argsort(rank, kind="stable")
     while sorted_to < depth:
         ahead = np.zeros_like(rank)
