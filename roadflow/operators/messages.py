@@ -68,12 +68,12 @@ def parse_observations(decoded: DataFrame) -> DataFrame:
     return flat.select("message_key", *schemas.OBSERVATION_FIELDS, *schemas.ENVELOPE_COLUMNS)
 
 
-def parse_geometry_observations(decoded: DataFrame) -> DataFrame:
+def parse_geometry_observations(decoded: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """The eight observation fields plus ``coordinates`` (array of
     latitude/longitude structs, order and repeats kept), with partition and
-    offset identifying each record."""
-    flat = _flatten_payload(decoded, ["partition", "offset"], schemas.GEOMETRY_OBSERVATION)
-    return flat.select(*schemas.OBSERVATION_FIELDS, "coordinates", "partition", "offset")
+    offset identifying each record, or the envelope columns ``keep`` names."""
+    flat = _flatten_payload(decoded, list(keep), schemas.GEOMETRY_OBSERVATION)
+    return flat.select(*schemas.OBSERVATION_FIELDS, "coordinates", *keep)
 
 
 def encode_messages(observations: DataFrame, with_coordinates: bool = False,

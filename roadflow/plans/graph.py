@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import graph, messages
+from roadflow.operators import graph, messages, travel
 from roadflow.session import ensure_checkpoint_dir
 from roadflow.sources.messages import read_messages, records_between, table_path
 
@@ -23,6 +23,14 @@ def parse_geometry_observations(spark: SparkSession, tables_dir: str, since=None
     return messages.parse_geometry_observations(messages.decode_envelope(records))
 
 
+def travel_times(spark: SparkSession, tables_dir: str, start: str | None = None) -> DataFrame:
+    """The fastest way from one junction to every other that it can reach, over each
+    road segment's latest travel time."""
+    decoded = messages.decode_envelope(read_messages(spark, table_path(tables_dir, GEOMETRY_TOPIC)))
+    records = messages.parse_geometry_observations(decoded, keep=("partition", "offset", "timestamp"))
+    return travel.travel_times(travel.travel_links(records), start)
+
+
 def graph_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.graph_snapshots(parse_geometry_observations(spark, tables_dir))
 
