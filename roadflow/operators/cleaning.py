@@ -129,11 +129,12 @@ FEATURE_OBSERVATION_COLUMNS = [
 ]
 
 
-def feature_observations(filled: DataFrame, time_col: str = "timestamp") -> DataFrame:
+def feature_observations(filled: DataFrame, time_col: str = "timestamp", keep: tuple[str, ...] = ()) -> DataFrame:
     """Per-reading rows of the feature path: event time, validity filter,
-    ratio, delay and the per-reading label; no dedupe."""
+    ratio, delay and the per-reading label; no dedupe. ``keep`` names further
+    columns to pass on."""
     valid = feature_valid(assign_event_time(filled, time_col))
-    return label_observation(with_metrics(valid)).select(*FEATURE_OBSERVATION_COLUMNS)
+    return label_observation(with_metrics(valid)).select(*FEATURE_OBSERVATION_COLUMNS, *keep)
 
 
 def clean_observations(filled: DataFrame, within: str | None = None,
@@ -143,3 +144,15 @@ def clean_observations(filled: DataFrame, within: str | None = None,
     compatibility; pass ``labeler=label_observation`` for the monotone one."""
     deduped = dedupe_messages(ingest_valid(filled), within=within)
     return stamp_processed_at(labeler(with_metrics(deduped)))
+
+
+LOG_ORDER = ["event_time", "partition", "offset"]
+
+
+def latest_reading(readings: DataFrame) -> DataFrame:
+    """The whole latest row of each location: greatest event time, then partition, then
+    offset. On a stream the state holds one row for every location ever heard of, and a
+    late reading never replaces a newer one."""
+    rest = [name for name in readings.columns if name != "point"]
+    latest = F.max_by(F.struct(*rest), F.struct(*LOG_ORDER)).alias("latest")
+    return readings.groupBy("point").agg(latest).select("point", "latest.*")

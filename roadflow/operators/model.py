@@ -7,15 +7,19 @@ estimates the delay of the window it is given; it is not a forecast.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.functions import conditions, metrics
+from roadflow.sources import fs
 
 TRAINING_COLUMNS = [c for c in schemas.FEATURE_COLUMNS if c != "road_closure_flag"]
 PREDICTION = "predicted_delay_seconds"
@@ -38,9 +42,8 @@ def training_set(features: DataFrame) -> DataFrame:
     return features.select(*schemas.FEATURE_COLUMNS).dropna(how="any").select(*TRAINING_COLUMNS)
 
 
-def assembler(handle_invalid: str = "error") -> VectorAssembler:
-    return VectorAssembler(inputCols=schemas.MODEL_INPUTS, outputCol="features",
-                           handleInvalid=handle_invalid)
+def assembler(handle_invalid: str = "error", inputs: list[str] = schemas.MODEL_INPUTS) -> VectorAssembler:
+    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid=handle_invalid)
 
 
 def feature_vectors(training: DataFrame) -> DataFrame:
@@ -52,9 +55,9 @@ def feature_vectors(training: DataFrame) -> DataFrame:
 
 
 def delay_regressor(max_iter: int = 20, max_depth: int = 5, step_size: float = 0.1,
-                    seed: int = 42) -> GBTRegressor:
+                    seed: int = 42, label: str = schemas.MODEL_LABEL) -> GBTRegressor:
     """Boosted regression trees: squared loss, 32 bins, no subsampling."""
-    return GBTRegressor(featuresCol="features", labelCol=schemas.MODEL_LABEL,
+    return GBTRegressor(featuresCol="features", labelCol=label,
                         predictionCol="prediction", maxIter=max_iter, maxDepth=max_depth,
                         stepSize=step_size, seed=seed, lossType="squared", maxBins=32,
                         subsamplingRate=1.0)
@@ -72,11 +75,21 @@ def train_delay_model(training: DataFrame, **params) -> PipelineModel:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Make this the model that :func:`load_model` finds in the folder ``path``.
+
+    Each save adds a version in one step and leaves the earlier ones, so a job
+    that starts meanwhile never finds a model missing or half written."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    model.write().save(f"{path}/.{version}")
+    fs.move(SparkSession.active(), f"{path}/.{version}", f"{path}/{version}")
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The model last saved in the folder ``path``."""
+    versions = [name for name in fs.list_dirs(SparkSession.active(), path) if name[:20].isdigit()]
+    if not versions:
+        raise ValueError(f"no trained model in {path}: run the training job for this folder first")
+    return PipelineModel.load(f"{path}/{versions[-1]}")
 
 
 def complete_inputs(features: DataFrame) -> DataFrame:
@@ -111,3 +124,23 @@ def prediction_report(scored: DataFrame) -> DataFrame:
                                     F.col("road_closure_flag")).alias("traffic_condition"),
         metrics.round2(F.col("avg_delay_10min")).alias("actual_avg_delay_seconds"),
         metrics.round2(F.col(PREDICTION)).alias("predicted_delay_seconds"))
+
+
+def evaluate_model(training: DataFrame, test_days: int = 7, **params) -> DataFrame:
+    """One row of errors on windows that the model has not seen.
+
+    Rows of the last ``test_days`` days are predicted by a model fitted on the earlier ones;
+    repeated rows count once. ``r2`` is null when all test labels are equal, and
+    ``baseline_rmse`` is the error of always predicting the mean label of the training rows."""
+    rows = training.distinct()
+    split = F.lit(rows.agg(F.max("window_start")).first()[0]).cast("timestamp") - F.expr(f"INTERVAL {test_days} DAYS")
+    older, newer = rows.where(F.col("window_start") < split), rows.where(F.col("window_start") >= split)
+    fitted = train_delay_model(older, **params)
+    train_rows, mean = older.agg(F.count("*"), F.avg(schemas.MODEL_LABEL)).first()
+    label = F.col(schemas.MODEL_LABEL)
+    error = F.col("prediction") - label
+    return (fitted.transform(newer)
+            .agg(F.count("*").alias("test_rows"), F.avg(error * error).alias("squared"), F.avg(F.abs(error)).alias("mae"),
+                 F.var_pop(label).alias("spread"), F.avg((label - mean) ** 2).alias("baseline"))
+            .select(F.lit(train_rows).cast("long").alias("train_rows"), "test_rows", F.sqrt("squared").alias("rmse"), "mae",
+                    (1 - F.try_divide("squared", "spread")).alias("r2"), F.sqrt("baseline").alias("baseline_rmse")))

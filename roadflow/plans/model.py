@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from roadflow import schemas
 from roadflow.functions import conditions
+from roadflow.operators import forecast
 from roadflow.operators import model as M
 from roadflow.plans import ingest
-from roadflow.session import fresh_dir
+from roadflow.session import ensure_checkpoint_dir, model_folder
 from roadflow.sources.features import read_features
 from roadflow.sources.messages import table_path
 
@@ -44,8 +45,8 @@ def feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_training_job(training: DataFrame, model_path: str, **params) -> tuple[PipelineModel, DataFrame]:
-    """Fit on every training row, save the whole pipeline (overwriting) and
-    return the model with its in-sample predictions."""
+    """Fit on every training row, save the whole pipeline in the folder
+    ``model_path`` and return the model with its in-sample predictions."""
     fitted = M.train_delay_model(training, **params)
     M.save_model(fitted, model_path)
     predicted = fitted.transform(training).select(
@@ -53,56 +54,51 @@ def run_training_job(training: DataFrame, model_path: str, **params) -> tuple[Pi
     return fitted, predicted
 
 
-_MODELS: dict[tuple[str, str], str] = {}
+def training_job(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the delay model on the feature table, save it in ``model_path`` (by
+    default a folder of the shared checkpoint root) and return each training
+    row with its label and prediction. Scoring jobs load it from there."""
+    return run_training_job(training_set(spark, tables_dir), model_path or model_folder(spark, "delay"))[1]
 
 
-def trained_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Train on the stored feature table once per session and folder, and
-    return where the model was saved (under the shared checkpoint root)."""
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _MODELS:
-        path = fresh_dir(spark, "delay-model")
-        run_training_job(training_set(spark, tables_dir), path)
-        _MODELS[key] = path
-    return _MODELS[key]
+def score_features(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score stored windows with the model that the training job saved."""
+    return M.score_features(M.load_model(model_path or model_folder(spark, "delay")), stored_features(spark, tables_dir))
 
 
-def training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the delay model on the feature table, save it, and return each
-    training row with its label and prediction. Later scoring in the same
-    session loads this saved model."""
-    path = fresh_dir(spark, "delay-model")
-    _, predicted = run_training_job(training_set(spark, tables_dir), path)
-    _MODELS[(spark.sparkContext.applicationId, tables_dir)] = path
-    return predicted
+def prediction_batch(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    return M.prediction_report(score_features(spark, tables_dir, model_path))
 
 
-def score_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score stored windows with the saved model."""
-    model = M.load_model(trained_model_path(spark, tables_dir))
-    return M.score_features(model, stored_features(spark, tables_dir))
+def messages_to_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Window features from the traffic topic, then the delay model fitted on
+    them (as the feature and training jobs do in sequence). The windows are
+    written once, so the log is read once."""
+    ensure_checkpoint_dir(spark)
+    windows = ingest.window_features_batch(spark, tables_dir).checkpoint()
+    return run_training_job(M.training_set(windows), model_path or model_folder(spark, "delay-from-messages"))[1]
 
 
-def prediction_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.prediction_report(score_features(spark, tables_dir))
+def messages_to_predictions(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Window features from the traffic topic scored with the model that the
+    training job saved."""
+    model = M.load_model(model_path or model_folder(spark, "delay"))
+    windows = ingest.window_features_batch(spark, tables_dir)
+    return M.prediction_report(M.predict_delay(model, M.complete_inputs(windows)))
 
 
-def messages_to_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Window features from the traffic topic, then the delay model fitted on
-    them (as the feature and training jobs do in sequence)."""
-    windows = ingest.window_features_batch(spark, tables_dir)
-    training = M.training_set(windows)
-    path = fresh_dir(spark, "delay-model-from-messages")
-    _, predicted = run_training_job(training, path)
-    return predicted
+def model_evaluation(spark: SparkSession, tables_dir: str, test_days: int = 7) -> DataFrame:
+    """Errors of the delay model on the feature table's last days, learnt from the others."""
+    ensure_checkpoint_dir(spark)
+    return M.evaluate_model(training_set(spark, tables_dir).checkpoint(), test_days)
 
 
-def messages_to_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Window features from the traffic topic scored with the model trained
-    on the stored feature table."""
-    model = M.load_model(trained_model_path(spark, tables_dir))
-    windows = ingest.window_features_batch(spark, tables_dir)
-    return M.prediction_report(M.predict_delay(model, M.complete_inputs(windows)))
+def delay_forecast(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """The mean delay to expect in the window after each window of the traffic topic, from
+    a model of the feature table's successive windows, saved in ``model_path``."""
+    path = model_path or model_folder(spark, "delay-forecast")
+    M.save_model(forecast.train_forecast_model(stored_features(spark, tables_dir)), path)
+    return forecast.forecast_delay(M.load_model(path), ingest.window_features_batch(spark, tables_dir))
 
 
 # ---- SQL statements of the results (DuckDB, tables as views), for tests ----

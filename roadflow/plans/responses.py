@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import cleaning, graph, messages, responses, windows
-from roadflow.sources.messages import table_path, write_messages
+from roadflow.session import fresh_dir
+from roadflow.sources.messages import KafkaTopic, table_path, write_messages
 from roadflow.sources.responses import read_responses
 
 POLL_LOG = "flow_responses"
@@ -26,20 +27,36 @@ def normalize_geometry_responses(spark: SparkSession, tables_dir: str) -> DataFr
     return responses.normalize_geometry_responses(_polls(spark, tables_dir))
 
 
-def traffic_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed traffic-topic messages (poll_id, key, value) from successful polls."""
-    return messages.encode_messages(normalize_responses(spark, tables_dir), keep=["poll_id"])
+def publish(messages_df: DataFrame, sink) -> None:
+    """Write producer output to a Kafka topic or an offline Parquet folder."""
+    write_messages(messages_df, sink)
 
 
-def graph_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed geometry-topic messages: observation plus polyline."""
-    return messages.encode_messages(normalize_geometry_responses(spark, tables_dir),
-                                    with_coordinates=True, keep=["poll_id"])
+def _published(spark: SparkSession, messages_df: DataFrame, sink, name: str) -> DataFrame:
+    """Publishes to ``sink``, by default a new folder, and returns what a folder then holds
+    (a live topic's messages are returned as they were sent)."""
+    sink = sink or fresh_dir(spark, name)
+    publish(messages_df, sink)
+    return messages_df if isinstance(sink, KafkaTopic) else spark.read.parquet(sink).select(*messages_df.columns)
 
 
-def publish(messages_df: DataFrame, sink) -> None:
-    """Write producer output to a Kafka topic or an offline Parquet folder."""
-    write_messages(messages_df, sink)
+def traffic_producer(spark: SparkSession, tables_dir: str, sink=None) -> DataFrame:
+    """Publish successful polls as keyed traffic-topic messages (poll_id, key, value)."""
+    sent = messages.encode_messages(normalize_responses(spark, tables_dir), keep=["poll_id"])
+    return _published(spark, sent, sink, "traffic-topic")
+
+
+def timed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The traffic-topic messages with the time of the poll as record time."""
+    normalized = responses.normalize_responses(_polls(spark, tables_dir), keep=["polled_at"])
+    return messages.encode_messages(normalized, keep=["polled_at"]).withColumnRenamed("polled_at", "timestamp")
+
+
+def graph_producer(spark: SparkSession, tables_dir: str, sink=None) -> DataFrame:
+    """Publish successful polls as keyed geometry-topic messages: observation plus polyline."""
+    sent = messages.encode_messages(normalize_geometry_responses(spark, tables_dir),
+                                    with_coordinates=True, keep=["poll_id"])
+    return _published(spark, sent, sink, "geometry-topic")
 
 
 def responses_to_features(spark: SparkSession, tables_dir: str) -> DataFrame:

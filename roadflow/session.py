@@ -62,6 +62,11 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/roadflow/{name}-{uuid.uuid4().hex}"
 
 
+def model_folder(spark: SparkSession, name: str) -> str:
+    """The folder under the shared root where models of this name are saved."""
+    return f"{shared_root(spark)}/roadflow/models/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Fail early when ``DataFrame.checkpoint`` has nowhere to write."""
     if not spark.sparkContext.getCheckpointDir():

@@ -93,11 +93,10 @@ def read_message_stream(spark: SparkSession, source, starting_offsets: str = "ea
 
 def write_messages(messages: DataFrame, sink, topic: str | None = None) -> None:
     """Publish key/value messages: to a Kafka topic, or offline by appending
-    key and value columns to a Parquet folder."""
-    out = messages.select("key", "value")
+    them with their other columns, such as the record time, to a Parquet folder."""
     if isinstance(sink, KafkaTopic):
-        (out.write.format("kafka")
+        (messages.select("key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", sink.bootstrap_servers)
          .option("topic", topic or sink.topic).save())
     else:
-        out.write.mode("append").parquet(sink)
+        messages.write.mode("append").parquet(sink)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadflow.operators import cleaning, messages, model, windows
 from roadflow.sources.features import read_feature_stream
 from roadflow.sources.messages import read_message_stream
-from roadflow.streaming.sinks import write_console, write_feature_stream, write_parquet_stream
+from roadflow.streaming.sinks import append_to_folder, write_console, write_feature_stream, write_parquet_stream
 
 WINDOW = "10 minutes"
 LATENESS = "10 minutes"
@@ -54,6 +54,13 @@ def feature_stream(spark: SparkSession, source, size: str = WINDOW,
                                    lateness=lateness)
 
 
+def current_conditions_stream(spark: SparkSession, source, **kw) -> DataFrame:
+    """The latest valid reading of every location, with its place in the log. In
+    update mode each micro-batch emits the locations it heard of."""
+    filled = cleaning.fill_observations(parsed_stream(spark, source, "earliest", **kw))
+    return cleaning.latest_reading(cleaning.feature_observations(filled, keep=("partition", "offset")))
+
+
 def prediction_stream(spark: SparkSession, features_path: str, fitted: PipelineModel, **kw) -> DataFrame:
     """Stateless scoring of feature rows as they arrive, as report rows.
     Rows with incomplete model inputs are left out."""
@@ -89,6 +96,19 @@ def run_feature_job(spark: SparkSession, source, feature_path: str, state_dir: s
     return write_feature_stream(feature_stream(spark, source, **kw), feature_path, state_dir, trigger)
 
 
+def run_current_conditions(spark: SparkSession, source, path: str, state_dir: str,
+                           trigger: str = FEATURE_TRIGGER, **kw) -> StreamingQuery:
+    """Append the locations that changed to the folder ``path`` after every
+    micro-batch. :func:`current_conditions` reads the present state from it. A
+    restart with the same ``state_dir`` goes on from every location's latest reading."""
+    return append_to_folder(current_conditions_stream(spark, source, **kw), path, state_dir, trigger, mode="update")
+
+
+def current_conditions(updates: DataFrame) -> DataFrame:
+    """One row per location from the updates that the job has written."""
+    return cleaning.latest_reading(updates).select(*cleaning.FEATURE_OBSERVATION_COLUMNS)
+
+
 def run_prediction_job(spark: SparkSession, features_path: str, model_path: str,
                        checkpoint: str | None = None, trigger: str | None = None,
                        path: str | None = None) -> StreamingQuery:

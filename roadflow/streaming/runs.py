@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roadflow.plans import ingest
+from roadflow import schemas
+from roadflow.plans import ingest, responses
 from roadflow.plans.ingest import TRAFFIC_TOPIC
-from roadflow.plans.model import FEATURE_TABLE, trained_model_path
+from roadflow.plans.model import FEATURE_TABLE, run_training_job, training_set
 from roadflow.operators import model
-from roadflow.session import fresh_dir
+from roadflow.session import fresh_dir, model_folder
 from roadflow.sources import fs
 from roadflow.sources.messages import table_path
 from roadflow.streaming import jobs
@@ -66,7 +67,7 @@ def run_features_into(spark: SparkSession, source: str, feature_path: str, state
     the folder's whole contents afterwards."""
     fs.mkdirs(spark, feature_path)
     drain(jobs.run_feature_job(spark, source, feature_path, state_dir, trigger=AVAILABLE_NOW, **kw))
-    return spark.read.parquet(feature_path)
+    return spark.read.schema(schemas.FEATURES).parquet(feature_path)
 
 
 def feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,9 +81,36 @@ def feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(stream_schema).parquet(f"{work}/features")
 
 
-def prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prediction reports the scoring stream emits for the stored feature table."""
-    fitted = model.load_model(trained_model_path(spark, tables_dir))
+def run_conditions_into(spark: SparkSession, source: str, path: str, state_dir: str, **kw) -> DataFrame:
+    """Bring the folder of current conditions up to date and return one row per location."""
+    fs.mkdirs(spark, path)
+    drain(jobs.run_current_conditions(spark, source, path, state_dir, trigger=AVAILABLE_NOW, **kw))
+    schema = jobs.current_conditions_stream(spark, source).schema
+    return jobs.current_conditions(spark.read.schema(schema).parquet(path))
+
+
+def current_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest valid reading and condition of every location of the traffic topic."""
+    work = fresh_dir(spark, "current-conditions")
+    return run_conditions_into(spark, table_path(tables_dir, TRAFFIC_TOPIC), f"{work}/updates", f"{work}/state")
+
+
+def polls_to_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chain: publish successful polls to a topic folder, follow it into window
+    features, and report closed windows with the model trained on the stored feature table."""
+    work = fresh_dir(spark, "polls-to-predictions")
+    topic, features = f"{work}/topic", f"{work}/features"
+    responses.publish(responses.timed_messages(spark, tables_dir), topic)
+    run_training_job(training_set(spark, tables_dir), f"{work}/model")
+    run_features_into(spark, topic, features, f"{work}/state")
+    stream = jobs.prediction_stream(spark, features, model.load_model(f"{work}/model"))
+    return _to_parquet(spark, stream, "prediction-job")
+
+
+def prediction_job(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Prediction reports the scoring stream emits for the stored feature table,
+    with the model that the training job saved."""
+    fitted = model.load_model(model_path or model_folder(spark, "delay"))
     stream = jobs.prediction_stream(spark, table_path(tables_dir, FEATURE_TABLE), fitted)
     return _to_parquet(spark, stream, "prediction-job")
 

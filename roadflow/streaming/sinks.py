@@ -99,10 +99,11 @@ class FolderAppender:
 
 
 def append_to_folder(df: DataFrame, path: str, state_dir: str,
-                     trigger: str | None = "30 seconds") -> StreamingQuery:
-    """Append a stream's rows to an existing table folder, exactly once.
+                     trigger: str | None = "30 seconds", mode: str = "append") -> StreamingQuery:
+    """Append a stream's rows to an existing table folder, exactly once; in
+    ``"update"`` mode these are the rows that each micro-batch changed.
     Stream checkpoint and commit markers live under ``state_dir``."""
-    return (df.writeStream.outputMode("append")
+    return (df.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
             .foreachBatch(FolderAppender(path, state_dir))
             .trigger(**trigger_options(trigger)).start())

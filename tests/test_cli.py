@@ -24,3 +24,25 @@ def test_cli_passes_a_time_range(spark, data_root, scratch):
     assert written.count() == expected.count() > 0
     with pytest.raises(SystemExit):
         main(["train", "--tables", tables, "--since", "2026-03-03"])
+
+
+def test_cli_reports_the_stored_schema(data_root, capsys):
+    main(["inspect", "--tables", f"{data_root}/sf0.001", "--show", "2"])
+    printed = capsys.readouterr().out
+    assert "avg_delay_10min: double" in printed and "window_start: timestamp" in printed
+
+
+def test_cli_trains_and_follows_a_topic_into_predictions(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    main(["train", "--tables", tables, "--model", f"{scratch}/model", "--out", f"{scratch}/fit"])
+    for job, source, out in (("follow-observations", f"{tables}/flow_messages.parquet", "clean"),
+                             ("follow-features", f"{tables}/flow_messages.parquet", "features"),
+                             ("follow-conditions", f"{tables}/flow_messages.parquet", "now"),
+                             ("follow-predictions", f"{scratch}/features", "report")):
+        more = ["--model", f"{scratch}/model"] if job == "follow-predictions" else []
+        main([job, "--topic", source, "--out", f"{scratch}/{out}", "--state", f"{scratch}/{out}-state",
+              "--trigger", "available_now", *more])
+        assert spark.read.parquet(f"{scratch}/{out}").count() > 0
+    assert (spark.read.parquet(f"{scratch}/report").count() == spark.read.parquet(f"{scratch}/features").count())
+    with pytest.raises(SystemExit):
+        main(["follow-features", "--topic", tables])

@@ -1,4 +1,5 @@
 """Delay model: parameters, in-sample fit, persistence and stream = batch."""
+import datetime as dt
 import math
 
 import pytest
@@ -72,15 +73,15 @@ def test_equal_inputs_equal_predictions(spark, small, trained):
     assert groups.where(F.col("n") > 1).count() == 0
 
 
-def test_prediction_stream_equals_batch(spark, small):
-    batch = plans.prediction_batch(spark, small).collect()
-    stream = runs.prediction_job(spark, small).collect()
+def test_prediction_stream_equals_batch(spark, small, trained):
+    batch = plans.prediction_batch(spark, small, trained[2]).collect()
+    stream = runs.prediction_job(spark, small, trained[2]).collect()
     assert sorted(map(tuple, batch)) == sorted(map(tuple, stream))
 
 
-def test_model_from_messages_fits_every_complete_window(spark, small):
+def test_model_from_messages_fits_every_complete_window(spark, small, scratch):
     from roadflow.plans import ingest
-    predicted = plans.messages_to_model(spark, small).collect()
+    predicted = plans.messages_to_model(spark, small, scratch).collect()
     windows = ingest.window_features_batch(spark, small).dropna(how="any")
     assert len(predicted) == windows.count()
     mean = sum(r.avg_delay_10min for r in predicted) / len(predicted)
@@ -89,13 +90,13 @@ def test_model_from_messages_fits_every_complete_window(spark, small):
     assert rmse < base
 
 
-def test_predictions_for_message_windows_cover_every_window(spark, small):
+def test_predictions_for_message_windows_cover_every_window(spark, small, trained):
     from roadflow.plans import ingest
     windows = ingest.window_features_batch(spark, small)
-    report = plans.messages_to_predictions(spark, small)
+    report = plans.messages_to_predictions(spark, small, trained[2])
     assert report.count() == windows.count()
     assert report.select("location", "window_start").distinct().count() == windows.count()
-    scored = M.predict_delay(M.load_model(plans.trained_model_path(spark, small)), windows)
+    scored = M.predict_delay(M.load_model(trained[2]), windows)
     groups = scored.groupBy(*M.schemas.MODEL_INPUTS).agg(F.countDistinct(M.PREDICTION).alias("n"))
     assert groups.where(F.col("n") > 1).count() == 0
 
@@ -110,3 +111,60 @@ def test_held_out_error_beats_the_mean(spark, data_root):
     errors = scored.agg(F.sqrt(F.avg((F.col("prediction") - label) ** 2)).alias("model"),
                         F.sqrt(F.avg((F.lit(mean) - label) ** 2)).alias("mean")).first()
     assert errors.model < errors.mean
+
+
+def test_scoring_uses_the_latest_saved_model_and_never_trains(spark, small, scratch):
+    with pytest.raises(ValueError, match="run the training job"):
+        plans.score_features(spark, small, scratch)
+    plans.training_job(spark, small, scratch)
+    first = plans.score_features(spark, small, scratch).agg(F.sum(M.PREDICTION)).first()[0]
+    shifted = plans.training_set(spark, small).withColumn(M.schemas.MODEL_LABEL, F.col(M.schemas.MODEL_LABEL) + 1000)
+    plans.run_training_job(shifted, scratch, max_iter=2)
+    assert plans.score_features(spark, small, scratch).agg(F.sum(M.PREDICTION)).first()[0] > first
+
+
+def test_evaluation_equals_a_plain_calculation(spark, data_root):
+    training = plans.training_set(spark, f"{data_root}/sf0.01")
+    found = M.evaluate_model(training.union(training), test_days=7, max_iter=3).first()
+    rows = {tuple(row): row for row in training.collect()}.values()
+    split = max(row.window_start for row in rows) - dt.timedelta(days=7)
+    older = [row.avg_delay_10min for row in rows if row.window_start < split]
+    fitted = M.train_delay_model(training.distinct().where(F.col("window_start") < F.lit(split)), max_iter=3)
+    scored = fitted.transform(training.distinct().where(F.col("window_start") >= F.lit(split))).collect()
+    errors = [row.prediction - row.avg_delay_10min for row in scored]
+    labels = [row.avg_delay_10min for row in scored]
+    mean, usual = sum(older) / len(older), sum(labels) / len(labels)
+    assert (found.train_rows, found.test_rows) == (len(older), len(scored))
+    assert math.isclose(found.rmse, math.sqrt(sum(e * e for e in errors) / len(errors)), rel_tol=1e-6)
+    assert math.isclose(found.mae, sum(map(abs, errors)) / len(errors), rel_tol=1e-6)
+    assert math.isclose(found.r2, 1 - sum(e * e for e in errors) / sum((x - usual) ** 2 for x in labels), rel_tol=1e-6)
+    assert math.isclose(found.baseline_rmse, math.sqrt(sum((x - mean) ** 2 for x in labels) / len(labels)), rel_tol=1e-6)
+    assert found.rmse < found.baseline_rmse
+    with pytest.raises(ValueError, match="no complete feature windows"):
+        M.evaluate_model(training.limit(0))
+
+
+def test_forecasts_know_only_the_past_and_beat_the_mean(spark, data_root, scratch):
+    from roadflow.operators import forecast
+    from roadflow.plans import ingest
+    tables = f"{data_root}/sf0.01"
+    found = plans.delay_forecast(spark, tables, scratch).cache()
+    windows = {(row.point, row.window_start): row.avg_delay_10min
+               for row in ingest.window_features_batch(spark, tables).collect()}
+    rows = found.collect()
+    assert {(row.point, row.window_start) for row in rows} == windows.keys() and len(rows) == len(windows)
+    for row in rows:
+        actual = windows.get((row.point, row.forecast_start))
+        assert row.forecast_delay_seconds is not None and not math.isnan(row.forecast_delay_seconds)
+        assert actual is row.actual_delay_seconds or math.isclose(actual, row.actual_delay_seconds)
+    # Later messages change no forecast.
+    middle = sorted(row.forecast_start for row in rows)[len(rows) // 2]
+    early = forecast.forecast_delay(M.load_model(scratch), ingest.window_features_batch(spark, tables, until=middle))
+    assert ({tuple(row)[:3]: round(row[3], 6) for row in early.collect()}
+            == {tuple(row)[:3]: round(row[3], 6) for row in rows if row.forecast_start <= middle})
+    mean = plans.training_set(spark, tables).agg(F.avg(M.schemas.MODEL_LABEL)).first()[0]
+    known = [row for row in rows if row.actual_delay_seconds is not None]
+    assert (sum((row.forecast_delay_seconds - row.actual_delay_seconds) ** 2 for row in known)
+            < sum((mean - row.actual_delay_seconds) ** 2 for row in known))
+    with pytest.raises(ValueError, match="no successive windows"):
+        forecast.train_forecast_model(plans.stored_features(spark, tables).limit(1))

@@ -3,7 +3,7 @@ scale and the odd tables (nulls, repeated rows, repeated keys)."""
 import pytest
 
 from helpers import diff, duck, rows_of_duck, rows_of_spark
-from roadflow.plans import graph, ingest, model, responses
+from roadflow.plans import graph, history, ingest, model, responses
 from roadflow.streaming import runs
 
 CASES = {
@@ -16,6 +16,8 @@ CASES = {
     "feature_job": (runs.feature_job, runs.CLOSED_WINDOW_FEATURES),
     "window_conditions": (model.window_conditions, model.WINDOW_CONDITIONS),
     "training_set": (model.training_set, model.TRAINING_SET),
+    "congestion_episodes": (history.congestion_episodes, history.CONGESTION_EPISODES),
+    "congestion_vs_usual": (history.congestion_vs_usual, history.CONGESTION_VS_USUAL),
     "parse_geometry_observations": (graph.parse_geometry_observations, graph.PARSED_GEOMETRY),
     "graph_snapshots": (graph.graph_snapshots, graph.GRAPH_SNAPSHOTS),
     "limit_snapshots": (graph.limit_snapshots, graph.SNAPSHOT_SAMPLE),
