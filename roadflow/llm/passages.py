@@ -20,8 +20,9 @@ what many texts share never meets in one task more than once per task that read
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ from roadflow.session import ensure_checkpoint_dir
 PASSAGE = 100
 SEED = 24
 SEEDS = PASSAGE - SEED + 1  # seeds of a passage, and most passages in a stretch
-CHUNK = 2 << 20             # bytes hashed at a time
+CHUNK = 1 << 20             # bytes hashed and entries settled at a time
+BUCKETS = 16                # in each partition; one is settled at a time
 
 # To compare; the same, with repeats inside; seed of unlike stretches; has an earlier match; for the second pass.
 OPEN, REPEATING, MIXED, EARLIER, UNSURE = range(5)
@@ -200,35 +202,36 @@ def _send(parts: Iterator[Entries], buckets: int) -> Iterator[pa.RecordBatch]:
         yield packed(held)
 
 
+def _unpacked(row: bytes) -> Entries:
+    at, entries = 0, {}
+    n = len(row) // sum(np.dtype(kind).itemsize for kind in ENTRY.values())
+    for name, kind in ENTRY.items():
+        size = np.dtype(kind).itemsize
+        planes = np.frombuffer(row, np.uint8, n * size, at).reshape(size, n)
+        entries[name] = np.ascontiguousarray(planes.T).view(kind).ravel()
+        at += n * size
+    return entries
+
+
 def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    width = sum(np.dtype(kind).itemsize for kind in ENTRY.values())
-    parts = []
-    for batch in batches:
-        for row in batch.column(1):
-            data, at, part = row.as_py(), 0, {}
-            n = len(data) // width
-            for name, kind in ENTRY.items():
-                size = np.dtype(kind).itemsize
-                planes = np.frombuffer(data, np.uint8, n * size, at).reshape(size, n)
-                part[name] = np.ascontiguousarray(planes.T).view(kind).ravel()
-                at += n * size
-            parts.append(part)
-    entries = settle(joined(parts))
-    entries["state"] = np.where(entries["state"] == REPEATING, UNSURE, entries["state"])
-    entries = _merged({name: values[entries["state"] >= EARLIER] for name, values in entries.items()})
-    for at in range(0, len(entries["doc"]), 1 << 16):
-        part = {name: values[at:at + (1 << 16)] for name, values in entries.items()}
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part["doc"], pa.int64()), pa.array(part["start"], pa.int32()), pa.array(part["count"], pa.int32()),
-             pa.array(part["state"] == UNSURE)], ["doc_id", "start", "count", "unsure"])
+    """Settles the entries of all tasks, one bucket after the other."""
+    for _, rows in groupby(_rows(batches), itemgetter(0)):
+        entries = settle(joined([_unpacked(row) for _, row in rows]))
+        entries["state"] = np.where(entries["state"] == REPEATING, UNSURE, entries["state"])
+        entries = _merged({name: values[entries["state"] >= EARLIER] for name, values in entries.items()})
+        for at in range(0, len(entries["doc"]), 1 << 16):
+            part = {name: values[at:at + (1 << 16)] for name, values in entries.items()}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part["doc"], pa.int64()), pa.array(part["start"], pa.int32()), pa.array(part["count"], pa.int32()),
+                 pa.array(part["state"] == UNSURE)], ["doc_id", "start", "count", "unsure"])
 
 
 def _settled(rows: DataFrame, parts) -> DataFrame:
     """Ranges of starts with an earlier match, or unsure ones, among the entries that parts
     makes of each task's rows."""
-    buckets = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = BUCKETS * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (rows.mapInArrow(lambda batches: _send(parts(batches), buckets), "bucket long, entries binary")
-            .repartition("bucket").mapInArrow(_receive, "doc_id long, start int, count int, unsure boolean"))
+            .repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_receive, "doc_id long, start int, count int, unsure boolean"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
