@@ -32,7 +32,7 @@ CELL = 16_384            # words in a cell, about
 SAMPLED = 32             # words of the sample in a cell
 SAMPLE_LIMIT = 1_000_000
 LEAF = 16                # words in a leaf within a cell
-SEARCHES = 8_192         # at once
+SEARCHES = 1_024         # at once; each has hundreds of candidates
 COUNTED_WORDS = 500_000  # distinct words that a task holds before it passes their counts on
 
 _COLUMN = np.arange(256) % 6 + 26
