@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from roadflow.llm.shingles import mix
 from roadflow.session import ensure_checkpoint_dir
@@ -36,7 +37,7 @@ PASSAGE = 100
 SEED = 24
 SEEDS = PASSAGE - SEED + 1  # seeds of a passage, and most passages in a stretch
 CHUNK = 1 << 20             # bytes hashed and entries settled at a time
-BUCKETS = 16                # in each partition; one is settled at a time
+BUCKETS = 4                 # in each partition; one is settled at a time
 
 # To compare; the same, with repeats inside; seed of unlike stretches; has an earlier match; for the second pass.
 OPEN, REPEATING, MIXED, EARLIER, UNSURE = range(5)
@@ -175,8 +176,8 @@ def _merged(entries: Entries) -> Entries:
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """First bytes of all values, then second bytes and so on; high bytes repeat, so Spark
-    compresses them away."""
+    """First bytes of all values, then second bytes and so on; high bytes repeat, so they
+    compress well."""
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
@@ -187,7 +188,8 @@ def _send(parts: Iterator[Entries], buckets: int) -> Iterator[pa.RecordBatch]:
         bucket = (entries["key"] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         names, starts = np.unique(bucket[order], return_index=True)
-        rows = [b"".join(_planes(entries[name][part].astype(kind)) for name, kind in ENTRY.items())
+        compress = ZstdCompressor(level=1).compress
+        rows = [compress(b"".join(_planes(entries[name][part].astype(kind)) for name, kind in ENTRY.items()))
                 for part in np.split(order, starts[1:])] if len(order) else []
         return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(rows, pa.binary())], ["bucket", "entries"])
 
@@ -203,7 +205,7 @@ def _send(parts: Iterator[Entries], buckets: int) -> Iterator[pa.RecordBatch]:
 
 
 def _unpacked(row: bytes) -> Entries:
-    at, entries = 0, {}
+    row, at, entries = ZstdDecompressor().decompress(row), 0, {}
     n = len(row) // sum(np.dtype(kind).itemsize for kind in ENTRY.values())
     for name, kind in ENTRY.items():
         size = np.dtype(kind).itemsize
