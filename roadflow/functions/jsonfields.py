@@ -45,3 +45,14 @@ def json_string(v: Column, path: str) -> Column:
 
 def json_is_object(v: Column, path: str = "$") -> Column:
     return _type_of(v, path).startswith("OBJECT")
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether the text is one whole JSON value and nothing else.
+
+    Spark's readers accept text behind a value, and cut-off objects. As an element of an
+    array a value may have neither; a second array with one more element tells a bracket
+    in the text that closes the array early."""
+    def elements(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
+    return (elements("]") == 1) & (elements(",0]") == 2)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadflow import schemas
+from roadflow.functions.jsonfields import is_one_value
 
 
 def _utf8(col: Column) -> Column:
@@ -42,10 +43,7 @@ def _flatten_payload(df: DataFrame, keep: list[str], payload_schema: T.StructTyp
     # plan: later filters on payload fields cannot be pushed below the
     # generator, which would otherwise copy the JSON parse into each filter.
     # Non-numeric number text ("NaN", "Infinity") is not accepted as a number.
-    # As the only element of an array, a payload must be one whole JSON value:
-    # the reader alone accepts text after an object and cut-off objects.
-    one_value = F.json_array_length(F.concat(F.lit("["), "json_str", F.lit("]"))) == 1
-    parsed = F.from_json(F.when(one_value, F.col("json_str")), _strict_schema(payload_schema),
+    parsed = F.from_json(F.when(is_one_value(F.col("json_str")), F.col("json_str")), _strict_schema(payload_schema),
                          {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
     flat = df.select(*keep, F.inline(F.array(parsed)))
     text_fields = {f.name: F.when(F.schema_of_variant(F.col(f.name)) == "STRING",

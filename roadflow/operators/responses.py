@@ -37,10 +37,9 @@ def _parsed_successes(responses: DataFrame, strict: bool = False) -> DataFrame:
     # cannot be pushed below it, which would otherwise copy the parse.
     # Lenient parsing drops a 200 body that is not JSON; strict parsing fails
     # the job on it, as a producer that stops on a bad response would.
-    # The parser accepts text after a JSON value, an array element may not have any.
     parse = F.parse_json if strict else F.try_parse_json
     if not strict:
-        ok = ok.where(F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1)
+        ok = ok.where(J.is_one_value(F.col("body")))
     parsed = F.inline(F.array(F.struct(parse(F.col("body")).alias("_v"))))
     return ok.select(*[c for c in responses.columns if c != "body"], parsed).where(F.col("_v").isNotNull())
 

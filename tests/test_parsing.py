@@ -1,6 +1,7 @@
 """Payload parsing on made-up records with every defect the topic can hold."""
 from pyspark.sql import functions as F
 
+from roadflow.functions.jsonfields import is_one_value
 from roadflow.operators import cleaning, messages
 from roadflow.schemas import ENVELOPE
 
@@ -93,3 +94,11 @@ def test_parsing_adds_no_shuffle(spark, data_root):
     from roadflow.plans import ingest
     plan = ingest.parse_observations(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_text_behind_a_value_makes_it_malformed(spark):
+    whole = ['{"point":"x"}', ' {"point":"x"} ', '{"point":"x","a":[1,{"b":"],["}]}']
+    broken = ['{"point":"x"}] junk', '{"point":"x"}],[1', '{"point":"x"},2] junk', '{"point":"x"} 1', '{"point":"x"', "", "[", "]"]
+    rows = spark.createDataFrame([(text,) for text in whole + broken], "text string")
+    found = {row.text: row.ok for row in rows.select("text", is_one_value(F.col("text")).alias("ok")).collect()}
+    assert [text for text in whole + broken if found[text]] == whole
