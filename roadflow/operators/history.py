@@ -58,3 +58,28 @@ def congestion_vs_usual(windows: DataFrame, usual: DataFrame) -> DataFrame:
     return known.select("point", "window_start", "avg_congestion_10min", "usual_congestion",
                         F.coalesce("usual_windows", F.lit(0)).alias("usual_windows"),
                         F.try_divide("avg_congestion_10min", "usual_congestion").alias("relative_congestion"))
+
+
+def travel_time_reliability(readings: DataFrame) -> DataFrame:
+    """Mean and 95th percentile of travel time over free-flow time, for each location, each
+    road class and all readings together.
+
+    readings are rows of the feature path with partition and offset. Those without travel time
+    or on closed roads are left out; copies of a record count once. The percentile is the
+    least index that 95 % of the readings do not exceed. Readings are first counted by index:
+    both times are whole seconds, so even the group of all readings has few distinct ones."""
+    index = F.col("currentTravelTime") / F.col("freeFlowTravelTime")
+    counted = (readings.where("currentTravelTime > 0 AND NOT roadClosure")
+               .select("partition", "offset", "point", "frc", index.alias("index"))
+               .dropDuplicates(["partition", "offset"]).groupBy("point", "frc", "index").agg(F.count("*").alias("n")))
+    groups = F.array(*(F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in
+                       (("location", F.col("point")), ("class", F.col("frc")), ("all", F.lit("all")))))
+    sums = (counted.select(F.inline(groups), "index", "n").groupBy("level", "name", "index")
+            .agg(F.sum("n").alias("n")))
+    group = Window.partitionBy("level", "name")
+    ranked = (sums.withColumn("up_to", F.sum("n").over(group.orderBy("index")))
+              .withColumn("readings", F.sum("n").over(group)))
+    return (ranked.groupBy("level", "name").agg(
+                F.sum("n").alias("readings"), (F.sum(F.col("index") * F.col("n")) / F.sum("n")).alias("mean_index"),
+                F.min(F.when(F.col("up_to") * 100 >= F.col("readings") * 95, F.col("index"))).alias("planning_index"))
+            .withColumn("buffer_ratio", F.col("planning_index") / F.col("mean_index")))

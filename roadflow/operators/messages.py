@@ -20,13 +20,13 @@ def _utf8(col: Column) -> Column:
     return F.make_valid_utf8(col.cast("string"))
 
 
-def decode_envelope(records: DataFrame) -> DataFrame:
+def decode_envelope(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Key and value bytes as text (``message_key``, ``json_str``), keeping the
-    envelope columns. Null stays null; empty bytes give ''."""
+    envelope columns and those ``keep`` names. Null stays null; empty bytes give ''."""
     return records.select(
         _utf8(F.col("key")).alias("message_key"),
         _utf8(F.col("value")).alias("json_str"),
-        *schemas.ENVELOPE_COLUMNS)
+        *schemas.ENVELOPE_COLUMNS, *keep)
 
 
 def _strict_schema(payload_schema: T.StructType) -> T.StructType:
@@ -52,18 +52,19 @@ def _flatten_payload(df: DataFrame, keep: list[str], payload_schema: T.StructTyp
     return flat.withColumns(text_fields)
 
 
-def parse_observations(decoded: DataFrame) -> DataFrame:
+def parse_observations(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply the eight-field observation schema to ``json_str``.
 
     A field is null when absent, JSON null or of the wrong JSON type (an int
     field takes integer literals only; a boolean only true/false; a text field
     only a JSON string; quoted numbers, "NaN" included, stay null). A null, empty, malformed or non-object payload gives
     all eight fields null. Strings are kept exactly as written.
-    Output: message_key, the eight fields, topic, partition, offset, timestamp.
+    Output: message_key, the eight fields, topic, partition, offset, timestamp and
+    the columns ``keep`` names.
     """
-    flat = _flatten_payload(decoded, ["message_key", *schemas.ENVELOPE_COLUMNS],
+    flat = _flatten_payload(decoded, ["message_key", *schemas.ENVELOPE_COLUMNS, *keep],
                             schemas.OBSERVATION)
-    return flat.select("message_key", *schemas.OBSERVATION_FIELDS, *schemas.ENVELOPE_COLUMNS)
+    return flat.select("message_key", *schemas.OBSERVATION_FIELDS, *schemas.ENVELOPE_COLUMNS, *keep)
 
 
 def parse_geometry_observations(decoded: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

@@ -30,14 +30,14 @@ def _area(coordinate: Column) -> Column:
     return F.concat_ws(",", cell("latitude"), cell("longitude"))
 
 
-def travel_links(observations: DataFrame) -> DataFrame:
-    """The open road segments with their latest travel time.
+def latest_segments(observations: DataFrame) -> DataFrame:
+    """The road segments with their latest travel time, closed ones included.
 
     observations are parsed geometry records with partition, offset and timestamp. Usable
     ones have a point, a positive travel time and known coordinates at both ends. The latest
     usable record of a location (after trimming its name) counts, the highest partition and
-    offset among equal times. Closed segments are left out.
-    Returns srcKey, srcArea, dstKey, dstArea and seconds; links may run in parallel."""
+    offset among equal times.
+    Returns point, closed, srcKey, srcArea, dstKey, dstArea and seconds."""
     first, last = F.element_at("coordinates", 1), F.element_at("coordinates", -1)
     usable = (observations.where("point IS NOT NULL AND size(coordinates) >= 2 AND currentTravelTime > 0")
               .select(F.trim("point").alias("point"), "timestamp", "partition", "offset", "roadClosure",
@@ -46,13 +46,20 @@ def travel_links(observations: DataFrame) -> DataFrame:
                                   for part in ("latitude", "longitude"))))
     latest = usable.groupBy("point").agg(F.max_by(F.struct("roadClosure", "first", "last", "seconds"),
                                                   F.struct("timestamp", "partition", "offset")).alias("latest"))
-    return (latest.select("latest.*").where("NOT coalesce(roadClosure, false)")
-            .select(vertex_key(F.col("first.latitude"), F.col("first.longitude")).alias("srcKey"),
+    return (latest.select("point", "latest.*")
+            .select("point", F.coalesce("roadClosure", F.lit(False)).alias("closed"),
+                    vertex_key(F.col("first.latitude"), F.col("first.longitude")).alias("srcKey"),
                     _area(F.col("first")).alias("srcArea"),
                     vertex_key(F.col("last.latitude"), F.col("last.longitude")).alias("dstKey"),
                     _area(F.col("last")).alias("dstArea"), "seconds"))
 
 
+def travel_links(observations: DataFrame) -> DataFrame:
+    """The open road segments as links: srcKey, srcArea, dstKey, dstArea and seconds, from
+    records as latest_segments takes them. Links may run in parallel."""
+    return latest_segments(observations).where("NOT closed").drop("point", "closed")
+
+
 def _explore(links: pd.DataFrame, reached: pd.DataFrame) -> pd.DataFrame:
     """Continues the routes that have just entered an area, until no time in it improves.
     Returns the improved times, fresh for junctions of other areas."""

@@ -26,9 +26,13 @@ def parse_geometry_observations(spark: SparkSession, tables_dir: str, since=None
 def travel_times(spark: SparkSession, tables_dir: str, start: str | None = None) -> DataFrame:
     """The fastest way from one junction to every other that it can reach, over each
     road segment's latest travel time."""
+    return travel.travel_times(travel.travel_links(timed_geometry(spark, tables_dir)), start)
+
+
+def timed_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed geometry records with their record time."""
     decoded = messages.decode_envelope(read_messages(spark, table_path(tables_dir, GEOMETRY_TOPIC)))
-    records = messages.parse_geometry_observations(decoded, keep=("partition", "offset", "timestamp"))
-    return travel.travel_times(travel.travel_links(records), start)
+    return messages.parse_geometry_observations(decoded, keep=("partition", "offset", "timestamp"))
 
 
 def graph_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import history
-from roadflow.plans import ingest, model
+from roadflow.operators import cleaning, history, spread
+from roadflow.operators.travel import latest_segments
+from roadflow.plans import graph, ingest, model
 
 
 def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,6 +20,18 @@ def congestion_vs_usual(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.congestion_vs_usual(ingest.window_features_batch(spark, tables_dir), usual)
 
 
+def congestion_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often congestion on a road reaches the road behind it ten minutes later."""
+    roads = latest_segments(graph.timed_geometry(spark, tables_dir))
+    return spread.congestion_spread(ingest.window_features_batch(spark, tables_dir), roads)
+
+
+def travel_time_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel times against free flow by location, by road class and overall."""
+    readings = cleaning.feature_observations(ingest.filled_observations(spark, tables_dir), keep=("partition", "offset"))
+    return history.travel_time_reliability(readings)
+
+
 # ---- SQL statements of the results (DuckDB, tables as views), for tests ----
 
 CONGESTION_EPISODES = f"""
@@ -50,3 +63,49 @@ SELECT w.point, w.window_start, w.avg_congestion_10min, u.usual_congestion,
 FROM ({ingest.WINDOW_FEATURES}) w
 LEFT JOIN usual u ON u.point = w.point AND u.hour = date_part('hour', w.window_start)
 """
+
+CONGESTION_SPREAD = f"""
+WITH g AS (
+  SELECT p.*, m."timestamp" FROM ({graph.PARSED_GEOMETRY}) p
+  JOIN (SELECT DISTINCT "partition", "offset", "timestamp" FROM graph_messages) m USING ("partition", "offset")),
+usable AS (
+  SELECT trim(point, ' ') AS point, coordinates[1] AS a, coordinates[-1] AS b, "timestamp", "partition", "offset"
+  FROM g WHERE point IS NOT NULL AND len(coordinates) >= 2 AND currentTravelTime > 0
+    AND coordinates[1].latitude IS NOT NULL AND coordinates[1].longitude IS NOT NULL
+    AND coordinates[-1].latitude IS NOT NULL AND coordinates[-1].longitude IS NOT NULL),
+roads AS (
+  SELECT * FROM usable
+  QUALIFY row_number() OVER (PARTITION BY point ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1),
+w AS (
+  SELECT point, window_start, road_closure_flag = 1 OR round(avg_congestion_10min, 9) < 0.75 AS congested
+  FROM ({ingest.WINDOW_FEATURES}) f),
+n AS (
+  SELECT x.point AS behind_point, y.point AS ahead_point, ahead.congested AS jam, later.congested AS reached
+  FROM roads x JOIN roads y ON x.b = y.a AND x.point <> y.point
+  JOIN w now ON now.point = x.point AND NOT now.congested
+  JOIN w later ON later.point = x.point AND later.window_start = now.window_start + INTERVAL 10 MINUTE
+  JOIN w ahead ON ahead.point = y.point AND ahead.window_start = now.window_start)
+SELECT behind_point, ahead_point, count(*) FILTER (jam) AS ahead_congested, count(*) FILTER (jam AND reached) AS spread,
+       count(*) FILTER (jam AND reached) / nullif(count(*) FILTER (jam), 0) AS spread_rate,
+       count(*) FILTER (NOT jam) AS ahead_free, count(*) FILTER (NOT jam AND reached) AS started,
+       count(*) FILTER (NOT jam AND reached) / nullif(count(*) FILTER (NOT jam), 0) AS usual_rate
+FROM n GROUP BY ALL
+"""
+
+TRAVEL_TIME_RELIABILITY = f"""
+WITH f AS (SELECT DISTINCT ON ("partition", "offset") * FROM ({ingest.FILLED_OBSERVATIONS}) x),
+r AS (
+  SELECT point, frc, currentTravelTime / freeFlowTravelTime AS i FROM f
+  WHERE freeFlowSpeed > 0 AND freeFlowTravelTime > 0 AND confidence BETWEEN 0 AND 1
+    AND currentTravelTime > 0 AND NOT roadClosure),
+l AS (
+  SELECT 'location' AS level, point AS name, i FROM r UNION ALL
+  SELECT 'class', frc, i FROM r UNION ALL SELECT 'all', 'all', i FROM r),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY level, name ORDER BY i) AS place,
+         count(*) OVER (PARTITION BY level, name) AS readings FROM l)
+SELECT level, name, count(*) AS readings, avg(i) AS mean_index,
+       min(i) FILTER (100 * place >= 95 * readings) AS planning_index,
+       min(i) FILTER (100 * place >= 95 * readings) / avg(i) AS buffer_ratio
+FROM o GROUP BY level, name
+"""

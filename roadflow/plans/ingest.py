@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import cleaning, late, messages, windows
+from roadflow.operators import cleaning, late, messages, rejects, windows
+from roadflow.session import fresh_dir
 from roadflow.sources.messages import read_messages, records_between, table_path
 
 TRAFFIC_TOPIC = "flow_messages"
@@ -74,6 +75,14 @@ def late_rows(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes"
     return late.late_readings(readings, lateness=lateness)
 
 
+def rejected_readings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Writes the records that the validity filters leave out to a quarantine folder, by
+    default a new one, with the reasons, and returns what was written."""
+    folder = folder or fresh_dir(spark, "quarantine")
+    rejects.rejected_readings(traffic_records(spark, tables_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # ---- SQL statements of the results (DuckDB, tables as views), for tests ----
 # They state what the queries above return, for tests; JSON fields are read
 # with the same strict typing as the parser (wrong JSON type -> NULL).
@@ -160,3 +169,19 @@ SELECT point, window_start, window_start + INTERVAL 10 MINUTE AS window_end,
        max(CAST(roadClosure AS INTEGER)) AS road_closure_flag
 FROM w GROUP BY point, window_start
 """
+
+REJECTED_READINGS = f"""
+WITH f AS (SELECT DISTINCT ON ("partition", "offset") * FROM ({FILLED_OBSERVATIONS}) x),
+m AS (SELECT DISTINCT ON ("partition", "offset") * FROM flow_messages),
+r AS (
+  SELECT m."partition", m."offset", m."timestamp", m.key, m.value,
+         CASE WHEN json_valid(decode(m.value)) THEN json_type(decode(m.value)) = 'OBJECT' ELSE false END AS readable,
+         list_filter([CASE WHEN NOT currentSpeed >= 0 THEN 'currentSpeed' END,
+                      CASE WHEN NOT freeFlowSpeed > 0 THEN 'freeFlowSpeed' END,
+                      CASE WHEN NOT freeFlowTravelTime > 0 THEN 'freeFlowTravelTime' END,
+                      CASE WHEN NOT confidence BETWEEN 0 AND 1 THEN 'confidence' END], lambda x: x IS NOT NULL) AS failing
+  FROM f JOIN m USING ("partition", "offset"))
+SELECT "partition", "offset", "timestamp", key, value,
+       CASE WHEN readable THEN failing ELSE ['unreadable'] END AS reasons
+FROM r WHERE len(failing) > 0
+"""

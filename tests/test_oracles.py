@@ -18,6 +18,9 @@ CASES = {
     "training_set": (model.training_set, model.TRAINING_SET),
     "congestion_episodes": (history.congestion_episodes, history.CONGESTION_EPISODES),
     "congestion_vs_usual": (history.congestion_vs_usual, history.CONGESTION_VS_USUAL),
+    "congestion_spread": (history.congestion_spread, history.CONGESTION_SPREAD),
+    "travel_time_reliability": (history.travel_time_reliability, history.TRAVEL_TIME_RELIABILITY),
+    "rejected_readings": (ingest.rejected_readings, ingest.REJECTED_READINGS),
     "parse_geometry_observations": (graph.parse_geometry_observations, graph.PARSED_GEOMETRY),
     "graph_snapshots": (graph.graph_snapshots, graph.GRAPH_SNAPSHOTS),
     "limit_snapshots": (graph.limit_snapshots, graph.SNAPSHOT_SAMPLE),
