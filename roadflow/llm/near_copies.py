@@ -5,10 +5,11 @@ linked documents form a component. The steps:
 
 1. Each text becomes a set of shingles and a signature of one byte per hash function.
    Equal sets are one node from here on.
-2. Signatures are sorted in several orders, each starting at another hash function.
-   Neighbours in an order share a long prefix; how long depends on how crowded that
-   region is. Neighbours with very similar signatures form groups; other similar
-   neighbours are compared directly.
+2. Signatures are sorted in several orders, each starting at another hash function. A row
+   is compared with all rows that share a short prefix with it or, where these are too
+   many, with those that share the longest: the more crowded a region, the deeper the
+   prefix. Neighbours with very similar signatures form groups; other similar neighbours
+   are compared directly.
 3. Within a group every set is described by its difference from a centre: the shingles
    that most members have. Differences are small, and the overlap of any two sets
    follows exactly from them, so groups of thousands need no comparison of all pairs.
@@ -34,7 +35,8 @@ from roadflow.session import ensure_checkpoint_dir
 
 HASHES = 64       # bytes of a signature
 ORDERS = 16       # sorted orders; order t starts at hash t * HASHES / ORDERS
-NEIGHBOURS = 4    # rows compared with each row in each order
+PREFIX = 2        # least bytes that compared rows share at the start of an order
+NEIGHBOURS = 64   # rows before each row that it is compared with in each order
 OVERLAP = 0.85    # least overlap of linked documents, unless another is asked for
 
 _FACTORS = (np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1))[:, None]
@@ -72,33 +74,74 @@ def equal_bytes(overlap: float, deviations: int) -> float:
     return HASHES * overlap - deviations * sqrt(HASHES * overlap * (1 - overlap))
 
 
-def _neighbours(alike: int):
-    """Pairs of close rows with at least so many equal bytes; rows come sorted by order and
-    label."""
+def _compared(ids: np.ndarray, labels: np.ndarray, known: int, alike: int, close: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of similar rows, the later one not among the first known rows. A close pair is
+    left out if a row between the two is close to both, since they are in one group anyway."""
+    region = np.concatenate([[0], np.cumsum((labels[1:, :PREFIX + 1] != labels[:-1, :PREFIX + 1]).any(axis=1))])
+    joined = np.zeros((len(ids), NEIGHBOURS + 1), bool)   # is the row close to the one so many places before?
+    nearest = np.zeros(len(ids), np.int64)
+    rows = np.arange(known, len(ids))
+    for step in range(1, NEIGHBOURS + 1):
+        rows = rows[rows >= step]
+        rows = rows[region[rows] == region[rows - step]]
+        if not len(rows):
+            return
+        equal = (labels[rows, 1:] == labels[rows - step, 1:]).sum(axis=1)
+        joined[rows, step] = equal >= close
+        near = nearest[rows]
+        spare = (equal >= close) & (near > 0) & joined[rows - near, step - near]
+        nearest[rows[(equal >= close) & (near == 0)]] = step
+        found = (equal >= alike) & ~spare
+        x, y = ids[rows[found]], ids[rows[found] - step]
+        yield _pair_rows(np.minimum(x, y), np.maximum(x, y), equal[found])
+
+
+def _pair_rows(a: np.ndarray, b: np.ndarray | None, equal: np.ndarray | None, labels: np.ndarray | None = None):
+    def column(values: np.ndarray | None) -> pa.Array:
+        return pa.nulls(len(a), pa.int64()) if values is None else pa.array(values, pa.int64())
+    ends = pa.nulls(len(a), pa.binary()) if labels is None else pa.array([row.tobytes() for row in labels], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), column(b), column(equal), ends],
+                                      ["a", "b", "equal", "label"])
+
+
+def _neighbours(alike: int, close: int):
+    """Pairs of rows that are close in an order and have at least alike equal bytes; rows come
+    sorted by label. The first and last rows of the partition follow with their labels."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, labels = np.zeros(0, np.int64), np.zeros((0, HASHES + 1), np.uint8)
+        first_ids, first_labels = ids, labels
         for batch in batches:
-            ids = np.concatenate([ids[-NEIGHBOURS:], batch.column(0).to_numpy()])
+            known = len(ids)
             data = b"".join(batch.column(1).to_pylist())
-            labels = np.concatenate([labels[-NEIGHBOURS:], np.frombuffer(data, np.uint8).reshape(-1, HASHES + 1)])
-            for step in range(1, NEIGHBOURS + 1):
-                same = labels[step:] == labels[:-step]
-                found = same[:, 0] & ((equal := same[:, 1:].sum(axis=1)) >= alike)
-                x, y = ids[step:][found], ids[:-step][found]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)),
-                                                  pa.array(equal[found], pa.int64())], ["a", "b", "equal"])
+            ids = np.concatenate([ids, batch.column(0).to_numpy()])
+            labels = np.concatenate([labels, np.frombuffer(data, np.uint8).reshape(-1, HASHES + 1)])
+            yield from _compared(ids, labels, known, alike, close)
+            if (missing := NEIGHBOURS - len(first_ids)) > 0:
+                first_ids = np.concatenate([first_ids, ids[known:known + missing]])
+                first_labels = np.concatenate([first_labels, labels[known:known + missing]])
+            ids, labels = ids[-NEIGHBOURS:], labels[-NEIGHBOURS:]
+        yield _pair_rows(first_ids, None, None, first_labels)
+        yield _pair_rows(ids, None, None, labels)
     return pairs
 
 
 def similar_neighbours(signed: DataFrame, overlap: float) -> DataFrame:
     """Pairs a < b of rows that are close in one of the sorted orders and may overlap by so
-    much, with the number of equal signature bytes."""
+    much, with the number of equal signature bytes.
+
+    Rows on both sides of a border between partitions are compared in a second pass. It has
+    at most 2 * NEIGHBOURS short rows for each partition, so one task takes them all."""
     step = HASHES // ORDERS
     labels = [F.concat(F.lit(bytes([t])), F.substring("signature", t * step + 1, HASHES),
                        F.substring("signature", 1, t * step)) for t in range(ORDERS)]
-    return (signed.select("doc_id", F.explode(F.array(*labels)).alias("label"))
-            .repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-            .mapInArrow(_neighbours(floor(equal_bytes(overlap, 4))), "a long, b long, equal long").where("a <> b").distinct())
+    search = _neighbours(floor(equal_bytes(overlap, 4)), ceil(equal_bytes(overlap, 3)))
+    kind = "a long, b long, equal long, label binary"
+    found = (signed.select("doc_id", F.explode(F.array(*labels)).alias("label"))
+             .repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
+             .mapInArrow(search, kind).checkpoint())
+    borders = (found.where("label IS NOT NULL").select("a", "label").repartition(1).dropDuplicates()
+               .sortWithinPartitions("label", "a").mapInArrow(search, kind))
+    return found.unionByName(borders).where("a <> b").select("a", "b", "equal").distinct()
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
