@@ -25,7 +25,7 @@ from math import ceil, floor, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -198,7 +198,8 @@ def group_links(apart: DataFrame, overlap: float) -> DataFrame:
     far x + far y <= 2 (1 + s) * common. So whoever is linked with any set without
     common shingles is linked with the set of least far, the hub. The others need a
     number of common shingles. With both sides sorted, one of these is among the first of
-    either, so only these few are joined."""
+    either, so only these few are joined. The rarest shingles of the group come first, so
+    few sets meet at any of them."""
     share, whole = _fraction(overlap)
     unit = 2 * (whole + share)
     rows = apart.withColumn("far", unit // 2 * F.size("apart") - (whole - share) * F.col("size"))
@@ -206,12 +207,18 @@ def group_links(apart: DataFrame, overlap: float) -> DataFrame:
     rows = rows.join(hubs, "group").withColumn("outside", F.expr("far + hub.far > 0")).checkpoint()
     near = rows.where("NOT outside").select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
 
-    least = F.ceil((F.col("far") + F.when(F.col("outside"), F.col("hub.far")).otherwise(1 - F.col("hub.far"))) / unit)
-    start = F.slice(F.array_sort("apart"), 1, F.greatest(F.size("apart") - least + 1, F.lit(0)).cast("int"))
-    parts = rows.select("group", "doc_id", "far", "outside", F.size("apart").alias("n"), F.explode(start).alias("shingle"))
-    other = parts.withColumnsRenamed({"doc_id": "b", "far": "far_b", "n": "n_b", "outside": "outside_b"})
+    # Common shingles that a set needs with one outside, and at least with any.
+    outer = F.ceil((F.col("far") + 1 - F.col("hub.far")) / unit)
+    least = F.when(F.col("outside"), F.ceil((F.col("far") + F.col("hub.far")) / unit)).otherwise(outer)
+    each = rows.select("group", "doc_id", "far", "outside", F.size("apart").alias("n"), least.alias("least"),
+                       outer.alias("outer"), F.explode("apart").alias("shingle"))
+    shared_by = each.groupBy("group", "shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    place = F.row_number().over(Window.partitionBy("group", "doc_id").orderBy(F.desc("sets"), F.desc("shingle")))
+    parts = (each.join(shared_by, ["group", "shingle"]).withColumn("place", place).where("place >= least")
+             .withColumn("outer", F.expr("place >= outer")).drop("least", "place", "sets").checkpoint())
+    other = parts.withColumnsRenamed({"doc_id": "b", "far": "far_b", "n": "n_b", "outside": "outside_b", "outer": "outer_b"})
     pairs = (parts.where("outside").join(other, ["group", "shingle"])
-             .where(f"(doc_id < b OR (doc_id > b AND NOT outside_b)) AND far + far_b <= {unit} * least(n, n_b)")
+             .where(f"(NOT outside_b OR (doc_id < b AND outer AND outer_b)) AND far + far_b <= {unit} * least(n, n_b)")
              .select("group", F.col("doc_id").alias("a"), "b").distinct())
     a, b = (rows.select("group", F.col("doc_id").alias(x), F.col("far").alias(f"far_{x}"),
                         F.col("apart").alias(f"apart_{x}")) for x in "ab")
