@@ -60,8 +60,10 @@ def _search(k: int):
                     end = at + len(list(rows))
                     for start in range(at, end, QUERIES if key[1] else end - at):
                         stop = min(end, start + QUERIES) if key[1] else end
-                        flat = vectors.slice(start, stop - start).flatten().to_numpy()
-                        yield key, ids[start:stop], flat.reshape(stop - start, -1)
+                        part = vectors.slice(start, stop - start)
+                        if len(set(part.value_lengths().to_pylist())) > 1:
+                            raise ValueError("vectors differ in their number of components")
+                        yield key, ids[start:stop], part.flatten().to_numpy().reshape(stop - start, -1)
                     at = end
 
         for (_, is_query), pieces in groupby(parts(), key=lambda part: part[0]):
@@ -87,7 +89,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
 
     Both tables have vec_id and embedding. A component x counts as floor(SCALE * x). Rows
     without id, with a null vector, or with null or non-finite components take no part;
-    all others must have the same number of components, at least one. Of queries with the
+    all others must have the same number of components, at least one, or the search fails. Of queries with the
     same id one is searched. Every row is scored for every query."""
     def usable(rows: DataFrame) -> DataFrame:
         whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("long"))
