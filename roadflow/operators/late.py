@@ -1,13 +1,9 @@
 """Readings a watermarked window stream drops as late.
 
-A stream with allowed lateness L drops a reading when its window has already
-ended at or before the watermark, the greatest valid event time seen so far
-minus L. Reading the log in offset order within each partition, "seen so
-far" is every valid reading at a lower offset of the same partition; a
-reading is reported when its window end is at or before that running maximum
-minus L. The running maximum is computed in two levels so no task ever holds
-a whole partition: per fixed-size block of offsets (bounded groups), then a
-carry-in from all earlier blocks, taken from a small per-block summary.
+A stream has one watermark for all partitions of its topic: the greatest valid event time
+so far minus the allowed lateness. It moves between micro-batches only. A micro-batch
+drops a reading when the watermark had passed the end of the reading's window before the
+batch began to plan, that is, after the last but one micro-batch.
 """
 
 from __future__ import annotations
@@ -16,39 +12,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from roadflow.session import ensure_checkpoint_dir
-
 LATE_COLUMNS = [
     "point", "event_time", "window_start", "window_end", "partition", "offset",
     "watermark", "behind_seconds", "currentSpeed", "delay_seconds",
 ]
 
 
-def late_readings(readings: DataFrame, lateness: str = "10 minutes", size: str = "10 minutes",
-                  block_size: int = 1 << 20) -> DataFrame:
-    """Late readings among valid feature-path ``readings`` (which must carry
-    ``partition``, ``offset`` and ``event_time``), with the watermark each met."""
-    w = F.window("event_time", size)
-    rows = readings.select(
-        "point", "event_time", "partition", "offset", "currentSpeed", "delay_seconds",
-        F.floor(F.col("offset") / block_size).alias("block"),
-        w.start.alias("window_start"), w.end.alias("window_end"))
-    # Both the per-block summary and the running maximum read these rows; a
-    # reliable checkpoint of the few columns the report needs lets them share
-    # one read and parse of the log instead of repeating it.
-    ensure_checkpoint_dir(readings.sparkSession)
-    rows = rows.checkpoint(eager=True)
-
-    blocks = rows.groupBy("partition", "block").agg(F.max("event_time").alias("block_max"))
+def with_batch(readings: DataFrame, trigger_seconds: int = 30, block_size: int = 1 << 20) -> DataFrame:
+    """Adds ``batch``, the number of the micro-batch that reads each of ``readings`` when a
+    stream follows the log live.
+
+    A log does not store when a record arrived. It cannot have arrived before any reading
+    at a lower offset of its partition was made, so arrival is the greatest event time up
+    to it. That maximum is taken within blocks of offsets, and over the blocks before."""
+    rows = readings.withColumn("block", F.floor(F.col("offset") / block_size))
+    blocks = rows.groupBy("partition", "block").agg(F.max("event_time").alias("latest"))
     earlier = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select("partition", "block", F.max("block_max").over(earlier).alias("carry_in"))
-
-    before = Window.partitionBy("partition", "block").orderBy("offset") \
-        .rangeBetween(Window.unboundedPreceding, -1)
-    seen = rows.join(carry, ["partition", "block"], "left").withColumn(
-        "seen_max", F.greatest(F.max("event_time").over(before), F.col("carry_in")))
-    watermark = F.col("seen_max") - F.expr(f"INTERVAL {lateness}")
-    late = seen.withColumn("watermark", watermark).where(F.col("window_end") <= F.col("watermark"))
-    return late.withColumn(
-        "behind_seconds",
-        F.unix_seconds(F.col("watermark")) - F.unix_seconds(F.col("event_time"))).select(*LATE_COLUMNS)
+    carry = blocks.select("partition", "block", F.max("latest").over(earlier).alias("carried"))
+    so_far = Window.partitionBy("partition", "block").orderBy("offset").rangeBetween(Window.unboundedPreceding, 0)
+    arrived = F.greatest(F.max("event_time").over(so_far), "carried")
+    return (rows.join(carry, ["partition", "block"])
+            .withColumn("batch", F.floor(F.unix_seconds(arrived) / trigger_seconds)).drop("block", "carried"))
+
+
+def late_readings(readings: DataFrame, lateness: str = "10 minutes", size: str = "10 minutes") -> DataFrame:
+    """Late readings among valid feature-path ``readings`` (which must carry ``partition``,
+    ``offset``, ``event_time`` and ``batch``), with the watermark each met.
+
+    Each micro-batch gives one row to the running maximum, so its size follows the time
+    that the log covers and not the number of readings."""
+    before = Window.orderBy("batch").rangeBetween(Window.unboundedPreceding, -2)
+    marks = (readings.groupBy("batch").agg(F.max("event_time").alias("latest"))
+             .select("batch", (F.max("latest").over(before) - F.expr(f"INTERVAL {lateness}")).alias("watermark")))
+    window = F.window("event_time", size)
+    behind = F.unix_seconds("watermark") - F.unix_seconds("event_time")
+    return (readings.withColumns({"window_start": window.start, "window_end": window.end}).join(marks, "batch")
+            .where("window_end <= watermark").withColumn("behind_seconds", behind).select(*LATE_COLUMNS))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import cleaning, late, messages, rejects, windows
-from roadflow.session import fresh_dir
+from roadflow.session import ensure_checkpoint_dir, fresh_dir
 from roadflow.sources.messages import read_messages, records_between, table_path
 
 TRAFFIC_TOPIC = "flow_messages"
@@ -66,13 +66,15 @@ def window_features_batch(spark: SparkSession, tables_dir: str, since=None, unti
 
 
 def late_rows(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
-    """Valid traffic readings the feature stream drops as late, with the
-    watermark each met and how far behind it was (count them with
-    ``.count()``). Always over the whole log: lateness depends on every
-    earlier reading of a partition."""
+    """Valid traffic readings the feature stream drops as late when it follows the topic,
+    with the watermark each met and how far behind it was (count them with ``.count()``).
+    Always over the whole log: lateness depends on every earlier reading."""
     filled = filled_observations(spark, tables_dir)
     readings = cleaning.with_metrics(cleaning.feature_valid(cleaning.assign_event_time(filled)))
-    return late.late_readings(readings, lateness=lateness)
+    # Several steps read these columns; the checkpoint lets them share one parse of the log.
+    ensure_checkpoint_dir(spark)
+    readings = readings.select("point", "event_time", "partition", "offset", "currentSpeed", "delay_seconds").checkpoint()
+    return late.late_readings(late.with_batch(readings), lateness=lateness)
 
 
 def rejected_readings(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -42,6 +42,9 @@ def write_parquet_stream(df: DataFrame, path: str, checkpoint: str,
             .trigger(**trigger_options(trigger)).start())
 
 
+ROWS_PER_FILE = 1_000_000
+
+
 def _compute(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
@@ -56,16 +59,20 @@ class FolderAppender:
     to with plain files. Each attempt at a batch writes to its own new staging
     folder under ``state_dir``; once that write has succeeded its files are
     moved in under names carrying the batch id, and finally the batch is
-    marked committed. A batch replayed after a failure resumes the moves of
-    its completed staging folder, or stages afresh when no attempt completed,
-    so no row is written twice and nothing is ever deleted. A replay whose rows
-    are already written is still computed, because running the batch is what
-    carries the stream's state and watermark forward.
+    marked committed. A batch of up to ``rows_per_file`` rows is one file,
+    whatever the number of partitions, so readers see all of it or nothing.
+
+    A batch replayed after a failure resumes the moves of its completed
+    staging folder, or stages afresh when no attempt completed, so no row is
+    written twice and nothing is ever deleted. A replay whose rows are already
+    written is still computed, because running the batch is what carries the
+    stream's state and watermark forward.
     """
 
-    def __init__(self, path: str, state_dir: str):
+    def __init__(self, path: str, state_dir: str, rows_per_file: int = ROWS_PER_FILE):
         self.path = path.rstrip("/")
         self.state_dir = state_dir.rstrip("/")
+        self.rows_per_file = rows_per_file
 
     def _completed_attempt(self, spark, batch_id: int) -> str | None:
         root = f"{self.state_dir}/staging/{batch_id}"
@@ -84,11 +91,12 @@ class FolderAppender:
         if staging is None:
             batch.persist()
             try:
-                if batch.isEmpty():
+                rows = batch.count()
+                if not rows:
                     fs.touch(spark, marker)
                     return
                 staging = f"{self.state_dir}/staging/{batch_id}/attempt-{uuid.uuid4().hex}"
-                batch.write.mode("errorifexists").parquet(staging)
+                batch.coalesce(-(-rows // self.rows_per_file)).write.mode("errorifexists").parquet(staging)
             finally:
                 batch.unpersist()
         else:

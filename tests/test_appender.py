@@ -51,3 +51,12 @@ def test_empty_batch_writes_nothing(spark, scratch):
     fs.mkdirs(spark, out)
     FolderAppender(out, state)(spark.range(0).selectExpr("id AS x"), 0)
     assert fs.list_files(spark, out) == []
+
+
+def test_files_of_a_batch_follow_its_rows(spark, scratch):
+    for rows_per_file, files in ((1000, 1), (30, 4)):
+        out = f"{scratch}/table-{files}"
+        fs.mkdirs(spark, out)
+        FolderAppender(out, f"{scratch}/state-{files}", rows_per_file)(spark.range(100).selectExpr("id AS x").repartition(16), 0)
+        assert _rows(spark, out) == list(range(100))
+        assert len(fs.list_files(spark, out)) == files

@@ -1,39 +1,53 @@
-"""Late readings against a brute-force replay of each partition in offset order."""
+"""Late readings against what a window stream drops over the same micro-batches."""
 import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
-from roadflow.operators import late
+from roadflow.operators import late, windows
+from roadflow.streaming.sinks import write_parquet_stream
 
 T0 = dt.datetime(2026, 3, 2)
+COLUMNS = "partition int, offset long, event_time timestamp, batch long"
 
 
-def test_late_readings_match_replay(spark):
+def _features(df, **kw):
+    rows = df.withColumns({"point": F.lit("A"), "currentSpeed": F.lit(1.0), "roadClosure": F.lit(False),
+                           "delay_seconds": F.lit(0), "congestion_ratio": F.lit(1.0)})
+    return windows.window_features(rows, **kw)
+
+
+def test_late_readings_are_those_the_stream_drops(spark, scratch):
     rnd = random.Random(7)
-    rows, clock = [], {}
-    for partition in range(3):
-        clock[partition] = 0
-        for offset in range(60):
-            clock[partition] += rnd.randint(0, 3)
-            minute = clock[partition] - (rnd.choice([0, 0, 0, 12, 40]) if offset % 5 == 0 else 0)
-            rows.append((partition, offset, T0 + dt.timedelta(minutes=minute)))
-    rows.append(rows[10])  # a replayed copy shares partition and offset
-    df = spark.createDataFrame(rows, "partition int, offset long, event_time timestamp") \
-        .withColumn("point", F.lit("A")).withColumn("currentSpeed", F.lit(1.0)) \
-        .withColumn("delay_seconds", F.lit(0))
-
-    expected = []
-    for p in range(3):
-        seen = None
-        by_offset = sorted({(r[1], r[2]) for r in rows if r[0] == p})
-        copies = {o: sum(1 for r in rows if r[0] == p and r[1] == o) for o, _ in by_offset}
-        for o, t in by_offset:
-            if seen is not None:
-                start = t.replace(minute=t.minute - t.minute % 10, second=0, microsecond=0)
-                if start + dt.timedelta(minutes=10) <= seen - dt.timedelta(minutes=10):
-                    expected += [(p, o)] * copies[o]
-            seen = t if seen is None else max(seen, t)
-    for block in (4, 1 << 20):
-        got = sorted((r.partition, r.offset) for r in late.late_readings(df, block_size=block).collect())
-        assert got == sorted(expected), block
+    rows = [(partition, 8 * batch + n,
+             T0 + dt.timedelta(minutes=6 * batch + rnd.randint(0, 5) - rnd.choice([0, 0, 0, 14, 25, 60])), batch)
+            for batch in range(12) for partition in range(2) for n in range(8)]
+    for batch in range(12):
+        part = spark.createDataFrame([r for r in rows if r[3] == batch], COLUMNS)
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(COLUMNS).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    write_parquet_stream(_features(stream, lateness="10 minutes"), f"{scratch}/out", f"{scratch}/state",
+                         "available_now").awaitTermination()
+
+    log = spark.createDataFrame(rows, COLUMNS)
+    kept = {r.window_start: r.n for r in spark.read.parquet(f"{scratch}/out")
+            .select("window_start", F.col("traffic_events_10min").alias("n")).collect()}
+    total = {r.window_start: r.n for r in _features(log)
+             .select("window_start", F.col("traffic_events_10min").alias("n")).collect()}
+    readings = log.withColumns({"point": F.lit("A"), "currentSpeed": F.lit(1.0), "delay_seconds": F.lit(0)})
+    dropped = {r.window_start: r["count"] for r in late.late_readings(readings).groupBy("window_start").count().collect()}
+    assert sum(dropped.values()) > 10
+    closed = [start for start in total if start <= max(kept)]
+    assert {s: total[s] - kept.get(s, 0) for s in closed if total[s] > kept.get(s, 0)} == dropped
+
+
+def test_batches_follow_the_latest_reading_of_a_partition(spark):
+    minutes = {0: [0, 1, 5, 2, 6, 0, 9], 1: [3, 1, 4]}
+    rows = [(p, n, T0 + dt.timedelta(minutes=m)) for p, times in minutes.items() for n, m in enumerate(times)]
+    log = spark.createDataFrame([*rows, rows[3]], "partition int, offset long, event_time timestamp")
+    for block_size in (2, 1 << 20):
+        found = late.with_batch(log, 60, block_size).collect()
+        start = min(r.batch for r in found)
+        assert len(found) == 11
+        assert {(r.partition, r.offset): r.batch - start for r in found} == {
+            (p, n): max(times[:n + 1]) for p, times in minutes.items() for n in range(len(times))}
