@@ -44,27 +44,46 @@ NEXT = ((0.8, 0.05, 0.05, 0.1), (0.05, 0.45, 0.45, 0.05), (0.03, 0.09, 0.8, 0.08
 PASSES = 3.3           # standard deviations within which a test passes
 FALSE_DISCOVERIES = 0.01
 
-SPANS = "array<struct<start:bigint,end:bigint,kind:string,p:double>>"
+SPAN = "struct<start:bigint,end:bigint,kind:string,p:double>"
+SPANS = f"array<{SPAN}>"
+BLOCK = 256  # items, or characters, that are handled together
 
 
-def _spans(text: str, kind: str, pattern: str, group: int, least: int, p: Column | None = None) -> Column:
+def _running(items: Column, kind: str, step) -> Column:
+    """Array of what step gives for items. step takes a position and an item, and returns
+    the position for the next item and an array of kind. Results are gathered in blocks, so
+    that the time grows in proportion to the items and not to their square."""
+    def begin(at: Column, of: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(f"array<{of}>").alias("out"))
+
+    def block(state: Column, items: Column, n: Column) -> Column:
+        done = F.aggregate(F.slice(items, n * BLOCK + 1, F.lit(BLOCK)), begin(state["at"], kind), add)
+        return _let(done, lambda r: F.struct(r["at"].alias("at"), F.concat(state["out"], F.array(r["out"])).alias("out")))
+
+    def add(state: Column, item: Column) -> Column:
+        at, out = step(state["at"], item)
+        return F.struct(at.alias("at"), F.concat(state["out"], out).alias("out"))
+
+    return _let(items, lambda items: F.flatten(F.aggregate(
+        F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int")), begin(F.lit(0).cast("long"), f"array<{kind}>"),
+        lambda state, n: block(state, items, n), lambda state: state["out"])))
+
+
+def _spans(text: str, kind: str, pattern: str, group: int, least: int) -> Column:
     """Leftmost non-overlapping matches in code points. Text between matches and the
     matches themselves give the positions."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
+    def step(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["gap"])
         end = start + F.length(part["match"])
         value = F.regexp_extract(part["match"], pattern, group) if group else part["match"]
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"),
                         (evenness(part["match"]) if kind == "random" else F.lit(0.0)).alias("p"))
-        return F.struct(end.alias("at"), F.when(F.length(value) >= least, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+        return end, F.when(F.length(value) >= least, F.array(span)).otherwise(F.array().cast(SPANS))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(parts, start, add, lambda state: state["spans"])
-                  ).otherwise(F.array().cast(SPANS))
+    return F.when(F.regexp_like(text, F.lit(pattern)), _running(parts, SPAN, step)).otherwise(F.array().cast(SPANS))
 
 
 def evenness(run: Column) -> Column:
@@ -164,15 +183,22 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     found = (find_secrets(docs).where("size(spans) > 0").dropDuplicates(["doc_id", "text_hash"])
              .select(*(F.col(name).alias(f"found_{name}") for name in ("doc_id", "text_hash", "spans"))))
     whole = docs["text"]
-
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(whole, state["at"] + 1, span["start"] - state["at"])
-        text = F.when(span["start"] < state["at"], state["text"]).otherwise(F.concat(state["text"], gap, F.lit(mark)))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate(found["found_spans"], start, cut, lambda state: F.concat(
-        state["text"], F.substring(whole, state["at"] + 1, F.length(whole))))
+    end = F.length(whole).cast("long")
+    spans = F.concat(F.transform("found_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))),
+                     F.array(F.struct(end.alias("start"), end.alias("end"))))
+
+    def without(blocks: Column) -> Column:
+        """Texts between the spans, joined by the mark. Each is cut from the blocks it touches."""
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            first, last = F.floor(at / BLOCK).cast("int"), F.floor(span["start"] / BLOCK).cast("int")
+            near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            gap = F.substring(near, (at % BLOCK + 1).cast("int"), (span["start"] - at).cast("int"))
+            kept = F.when(span["start"] >= at, F.array(gap)).otherwise(F.array().cast("array<string>"))
+            return F.greatest(at, span["end"]), kept
+        return F.array_join(_running(spans, "string", step), mark)
+
+    clean = F.when(F.col("found_spans").isNotNull(), _let(
+        F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), without))
     same = docs["doc_id"].eqNullSafe(found["found_doc_id"]) & (F.xxhash64(whole) == found["found_text_hash"])
     return docs.join(found, same, "left").select(
         [F.coalesce(clean, whole).alias("text") if name == "text" else docs[name] for name in docs.columns])

@@ -2,6 +2,7 @@
 texts, repeats and ties."""
 
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -17,7 +18,7 @@ from roadflow.llm.packing import Limits, pack_texts
 from roadflow.llm.passages import PASSAGE, remove_repeats
 from roadflow.llm.quality import score_quality
 from roadflow.llm.rollups import TokenTotals, count_tokens, deleted, inserted, revised
-from roadflow.llm.secrets import find_secrets, redact
+from roadflow.llm.secrets import PATTERNS, find_secrets, redact
 from roadflow.llm.tiling import find_leaks, tile
 from roadflow.llm.topk import top_products
 
@@ -112,6 +113,24 @@ def test_secrets_and_redaction(documents):
     assert clean[20] == 'é😀 [secret]" end' and clean[22] == "password: abc" and clean[1] is None
 
 
+def test_many_secrets_in_one_text(documents):
+    # Made-up credentials that overlap, touch and stand at both ends, against a plain loop.
+    draw = random.Random(5)
+    parts = [draw.choice(["é 😀 plain words\n", "token=" + "abc123" * 3 + ";", "secret: 'xyz", f"{draw.getrandbits(120):030x}, ",
+                          "password=" + "0123456789abcdef" * 2 + " "]) for _ in range(3000)]
+    text = "token=abcdef " + "".join(parts) + "api_key=abcdef"
+    spans = sorted((m.start(), m.end()) for pattern, group, least in PATTERNS.values()
+                   for m in re.finditer(pattern, text) if len(m[group]) >= least)
+    row = find_secrets(documents([(1, text)])).first()
+    assert [(s.start, s.end) for s in row.spans if s.kind != "random"] == spans
+    at, kept = 0, []
+    for start, end in [(s.start, s.end) for s in row.spans] + [(len(text), len(text))]:
+        if start >= at:
+            kept.append(text[at:start])
+        at = max(at, end)
+    assert redact(documents([(1, text)])).first().text == "[secret]".join(kept)
+
+
 def test_lone_random_keys_among_ordinary_runs(documents):
     # Made-up keys, each alone in its text, among many paths and long names.
     draw = random.Random(11)
