@@ -2,8 +2,9 @@
 
 A page is read as blocks of text, each with its path of elements from the root. Paths are
 weighed: text length and punctuation per node, fused into one ratio. Elements that name
-themselves as furniture (menus, adverts, forms and the like) are left out, unless their
-paths weigh far more than all the rest: then the name tells nothing. Ratios are smoothed
+themselves as furniture (menus, adverts, forms and the like) are left out. Some names also
+stand on elements around a whole text; those are kept if their paths weigh far more than
+all the rest. Reader comments, notices and adverts are never kept. Ratios are smoothed
 over a container, since a heading or a short line belongs with the paragraphs beside it,
 and all blocks whose smoothed ratio reaches a threshold are kept.
 """
@@ -34,6 +35,10 @@ NAMES = frozenset("ad ads advert adverts advertisement advertising banner breadc
                   "cookies consent disqus footer form header masthead menu modal nav navbar navigation newsletter notice "
                   "pagination popup promo promotion related respond search share sharing sidebar signup social sponsor "
                   "sponsored subscribe toolbar complementary contentinfo".split())
+# Those that stay furniture whatever their weight, unless a class of CONTENT stands beside them.
+CERTAIN = frozenset("ad ads advert adverts advertisement advertising comment comments cookie cookies consent disqus notice "
+                    "popup respond".split())
+CONTENT = frozenset("article content entry hentry main page post story".split())
 ARTICLE = frozenset(("article", "main"))
 WHOLE = ARTICLE | {"html", "body"}  # never furniture, whatever their class
 # Parts of a text, which have other parts beside them.
@@ -44,142 +49,166 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}, "option": {"option"}}
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b.*?(?:</\1\s*>|\Z)"""
-                     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*|[^>]*)>|<[!?/][^>]*>""", re.I | re.S)
+                     r"""|<(/?)([a-z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^'"<>]+)*+|[^<>]*+)>|<[!?/][^<>]*+>""", re.I | re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_LAYOUT = re.compile(r"\b(?:has|with|without|no)-[\w-]+")  # tells what stands inside or beside the element
 _PUNCTUATION = re.compile(r"[.,;:!?]")
 
-Path = tuple[str, ...]
 
-
-def _furniture(tag: str, attributes: str) -> str:
-    """What names the element as furniture: its tag or words of its class, id or role."""
+def _furniture(tag: str, attributes: str) -> tuple[str, bool]:
+    """What names the element as furniture, its tag or words of its class, id or role, and
+    whether that holds whatever its weight."""
     if tag in FURNITURE:
-        return tag
+        return tag, False
     if not attributes or tag in WHOLE or tag in INLINE:
-        return ""
-    return "-".join(sorted({word for value in _NAMED.findall(attributes) for word in re.findall("[a-z]+", value.lower())}
-                           & NAMES))
-
-
-def blocks_of(html: str) -> Iterator[tuple[Path, str]]:
-    """Path and text of each visible block. Steps of a path are numbered, so each element
-    has a path of its own: tag.number, or tag!name.number for furniture."""
-    stack: list[tuple[str, str, bool]] = []  # tag, numbered step, hidden
-    text: list[str] = []
-    opened = at = 0
-
-    def block() -> Iterator[tuple[Path, str]]:
-        words = " ".join(unescape("".join(text)).split())
-        text.clear()
-        if words:
-            yield tuple(step for _, step, _ in stack), words
-
-    def hidden() -> bool:
-        return bool(stack) and stack[-1][2]
-
-    for mark in _MARKUP.finditer(html):
-        if not hidden():
-            text.append(html[at:mark.start()])
-        at = mark.end()
-        closing, tag = mark[2], (mark[3] or "").lower()
-        if not tag:
-            continue
-        if tag in VOID:
-            if tag == "hr":
-                yield from block()
-            text.append(" " if tag == "br" else "")
-            continue
-        if tag not in INLINE:
-            yield from block()
-        if closing:
-            if any(tag == open_tag for open_tag, *_ in stack):
-                while stack.pop()[0] != tag:
+        return "", False
+    values = _LAYOUT.sub("", " ".join(value.strip("\"'") for value in _NAMED.findall(attributes)).lower())
+    names = NAMES.intersection(re.findall("[a-z]+", values))
+    return "-".join(sorted(names)), not names.isdisjoint(CERTAIN) and CONTENT.isdisjoint(values.split())
+
+
+class Page:
+    """Elements of a page, each after the one around it, and its blocks of visible text.
+
+    Elements with the same tags and names from the root have the same path. Paths are
+    numbered like elements, so a page costs time in proportion to its length, however
+    deeply it is nested. Element and path 0 are the root."""
+
+    def __init__(self, html: str):
+        self.parent, self.path = [0], [0]
+        self.paths: dict[tuple[int, str, str, bool], int] = {}  # path around, tag, name, certain
+        self.steps = [(0, "", "", False)]                       # the key of each path
+        self.blocks: list[tuple[int, str]] = []                 # element and text
+        self._read(html)
+
+    def _open(self, tag: str, attributes: str, around: int) -> int:
+        step = (self.path[around], tag, *_furniture(tag, attributes))
+        if step not in self.paths:
+            self.paths[step] = len(self.steps)
+            self.steps.append(step)
+        self.parent.append(around)
+        self.path.append(self.paths[step])
+        return len(self.parent) - 1
+
+    def _read(self, html: str) -> None:
+        stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, element, hidden
+        opened: Counter[str] = Counter()
+        text: list[str] = []
+        at = 0
+
+        def block() -> None:
+            words = " ".join(unescape("".join(text)).split())
+            text.clear()
+            if words:
+                self.blocks.append((stack[-1][1], words))
+
+        def close() -> str:
+            tag = stack.pop()[0]
+            opened[tag] -= 1
+            return tag
+
+        for mark in _MARKUP.finditer(html):
+            if not stack[-1][2]:
+                text.append(html[at:mark.start()])
+            at = mark.end()
+            closing, tag = mark[2], (mark[3] or "").lower()
+            if not tag:
+                continue
+            if tag in VOID:
+                if tag == "hr":
+                    block()
+                text.append(" " if tag == "br" else "")
+                continue
+            if tag in INLINE:
+                continue
+            block()
+            if closing:
+                while opened[tag] and close() != tag:
                     pass
-            continue
-        if tag == "body":
-            stack = [entry for entry in stack if entry[0] == "html"]
-        ended = ENDS.get(tag, frozenset() if tag in INLINE else {"p"})
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth][0] in ended:
-                del stack[depth:]
-                break
-            if stack[depth][0] not in INLINE:
+                continue
+            if tag == "body":
+                while stack[-1][0] not in ("", "html"):
+                    close()
+            if stack[-1][0] in ENDS.get(tag, {"p"}):
+                close()
+            element = self._open(tag, mark[4], stack[-1][1])
+            stack.append((tag, element, stack[-1][2] or tag in HIDDEN))
+            opened[tag] += 1
+        if not stack[-1][2]:
+            text.append(html[at:])
+        block()
+
+    def ratios(self, blocks: list[tuple[int, str]]) -> list[float]:
+        """Text length and punctuation per node of each block's path."""
+        nodes, length, marks = Counter(), Counter(), Counter()
+        paths = [self.path[element] for element, _ in blocks]
+        for path, (_, text) in zip(paths, blocks, strict=True):
+            nodes[path] += 1
+            length[path] += len(text)
+            marks[path] += len(_PUNCTUATION.findall(text))
+        return [length[path] / nodes[path] * (1 + marks[path] / nodes[path]) for path in paths]
+
+    def without_furniture(self) -> list[tuple[int, str]]:
+        """Blocks outside furniture. The heaviest furniture paths are looked at first, and
+        those that outweigh all other text by far are not furniture."""
+        n = len(self.steps)
+        told, certain, inner, depth = [False] * n, [False] * n, [0] * n, [0] * n  # inner: innermost furniture path
+        for path, (around, tag, name, sure) in enumerate(self.steps[1:], 1):
+            told[path] = told[around] or tag in ARTICLE
+            certain[path] = certain[around] or sure
+            inner[path] = path if name else inner[around]
+            depth[path] = depth[around] + 1
+        own, weight = [0.0] * n, [0.0] * n
+        for ratio, (element, _) in zip(self.ratios(self.blocks), self.blocks, strict=True):
+            path = self.path[element]
+            if not certain[path]:
+                own[inner[path]] += ratio * (TOLD if told[path] else 1)
+        for path in range(n - 1, 0, -1):
+            weight[path] += own[path]
+            weight[self.steps[path][0]] += weight[path]
+        rest, kept = own[0], {0}
+        # A path weighs no less than those inside it, so it is looked at before them.
+        for path in sorted((path for path in range(1, n) if inner[path] == path and weight[path]),
+                           key=lambda path: (-weight[path], depth[path])):
+            if weight[path] <= MOST * rest:
                 break
-        if tag not in INLINE:
-            opened += 1
-            name = _furniture(tag, mark[4])
-            stack.append((tag, f"{tag}!{name}.{opened}" if name else f"{tag}.{opened}", hidden() or tag in HIDDEN))
-    if not hidden():
-        text.append(html[at:])
-    yield from block()
-
-
-def _kind(path: Path) -> Path:
-    return tuple(step.partition(".")[0] for step in path)
-
-
-def _ratios(blocks: list[tuple[Path, str]]) -> list[float]:
-    """Text length and punctuation per node of each block's path of tags."""
-    nodes, length, marks = Counter(), Counter(), Counter()
-    kinds = [_kind(path) for path, _ in blocks]
-    for kind, (_, text) in zip(kinds, blocks, strict=True):
-        nodes[kind] += 1
-        length[kind] += len(text)
-        marks[kind] += len(_PUNCTUATION.findall(text))
-    return [length[kind] / nodes[kind] * (1 + marks[kind] / nodes[kind]) for kind in kinds]
-
-
-def _without_furniture(blocks: list[tuple[Path, str]]) -> list[tuple[Path, str]]:
-    """Blocks outside furniture. The heaviest furniture paths are looked at first, and those
-    that outweigh all other text by far are not furniture."""
-    ratios = [ratio * (1 if ARTICLE.isdisjoint(_kind(path)) else TOLD)
-              for ratio, (path, _) in zip(_ratios(blocks), blocks, strict=True)]
-    inside: dict[Path, list[int]] = {}
-    names = [0] * len(blocks)  # furniture around each block
-    for n, (path, _) in enumerate(blocks):
-        kind = _kind(path)
-        for depth, step in enumerate(kind, 1):
-            if "!" in step:
-                inside.setdefault(kind[:depth], []).append(n)
-                names[n] += 1
-    weight = {kind: sum(ratios[n] for n in found) for kind, found in inside.items()}
-    rest = sum(ratio for ratio, around in zip(ratios, names, strict=True) if not around)
-    for kind in sorted(weight, key=lambda kind: (-weight[kind], len(kind))):
-        if weight[kind] <= MOST * rest:
-            break
-        for n in inside[kind]:
-            names[n] -= 1
-            rest += 0 if names[n] else ratios[n]
-    return [block for block, around in zip(blocks, names, strict=True) if not around]
-
-
-def _main_container(dense: list[tuple[Path, str]]) -> Path:
-    """The deepest container of nearly all text on dense paths, or the article around it."""
-    held: Counter[Path] = Counter()
-    for path, text in dense:
-        for depth in range(len(path)):
-            held[path[:depth]] += len(text)
-    least = HELD * sum(len(text) for _, text in dense)
-    main = max((path for path, size in held.items() if size >= least), key=len, default=())
-    tags = [step.partition("!")[0] for step in _kind(main)]
-    for depth, tag in enumerate(tags, 1):
-        if tag in ARTICLE:
-            return main[:depth]
-    while tags and tags[-1] in PARTS:
-        tags.pop()
-    return main[:len(tags)]
+            kept.add(path)
+            rest += own[path]
+        return [(element, text) for element, text in self.blocks
+                if inner[self.path[element]] in kept and not certain[self.path[element]]]
+
+    def main_container(self, dense: list[tuple[int, str]]) -> int:
+        """The deepest container of nearly all text on dense paths, or the article around it."""
+        held = [0] * len(self.parent)
+        for element, text in dense:
+            held[self.parent[element]] += len(text) if element else 0
+        for element in range(len(held) - 1, 0, -1):
+            held[self.parent[element]] += held[element]
+        least = HELD * sum(len(text) for _, text in dense)
+        main = max((element for element, size in enumerate(held) if size >= least), default=0)
+        around = [main]
+        while around[-1]:
+            around.append(self.parent[around[-1]])
+        tags = [self.steps[self.path[element]][1] for element in around]
+        articles = [element for element, tag in zip(around, tags, strict=True) if tag in ARTICLE]
+        return articles[-1] if articles else next(
+            element for element, tag in zip(around, tags, strict=True) if tag not in PARTS)
 
 
 def main_text(html: str | None) -> str:
     """Blocks of the page's main text, joined by an empty line."""
-    blocks = _without_furniture(list(blocks_of(html or "")))
+    page = Page(html or "")
+    blocks = page.without_furniture()
     if not blocks:
         return ""
-    ratios = _ratios(blocks)
+    ratios = page.ratios(blocks)
     least = DENSE * sum(ratio * len(text) for ratio, (_, text) in zip(ratios, blocks, strict=True)) / sum(
         len(text) for _, text in blocks)
-    main = _main_container([block for ratio, block in zip(ratios, blocks, strict=True) if ratio >= least])
-    around = [main if path[:len(main)] == main else path[:-1] for path, _ in blocks]
+    main = page.main_container([block for ratio, block in zip(ratios, blocks, strict=True) if ratio >= least])
+    inside = [main == 0]
+    for element, parent in enumerate(page.parent[1:], 1):
+        inside.append(element == main or inside[parent])
+    around = [main if inside[element] else page.parent[element] for element, _ in blocks]
     mass, size = Counter(), Counter()
     for container, ratio, (_, text) in zip(around, ratios, blocks, strict=True):
         mass[container] += ratio * len(text)

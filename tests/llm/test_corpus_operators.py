@@ -3,6 +3,7 @@ texts, repeats and ties."""
 
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -221,6 +222,23 @@ def test_main_text_in_an_element_named_like_furniture(before, after):
     assert main_text(f"<nav>Home</nav>{sections}") == "\n\n".join(LINES)
 
 
+@pytest.mark.parametrize("named", ["section id=comments", "div class='post-comments'", "div class='cookie-notice'", "div class=ads"])
+def test_comments_and_notices_stay_out_whatever_their_weight(named):
+    heavy = f"<{named}>" + "".join(f"<div><p>{line}</p></div>" for line in LINES * 3) + f"</{named.split()[0]}>"
+    assert main_text(heavy) == ""
+    assert main_text(f"<div class='post comments-open'><h1>Title</h1><p>{LINES[0]}</p></div>{heavy}") == f"Title\n\n{LINES[0]}"
+    assert main_text(f"<div class='page with-comments has-ads'><p>{LINES[0]}</p>{heavy}</div>") == LINES[0]
+
+
+@pytest.mark.parametrize("part", ["<div>a", "<form>a", "<a ", "<a", "<a \"", "<!", "</p>", "<div class=menu><b>a</b></i>"])
+def test_time_grows_with_the_length_of_a_page(part):
+    def seconds(size):
+        start = time.process_time()
+        main_text(part * (size // len(part)))
+        return time.process_time() - start
+    assert seconds(1_000_000) < 40 * max(seconds(100_000), 0.02)
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     rows = [(n, draw.integers(-2, 3, 8).astype(float).tolist()) for n in range(120)]
