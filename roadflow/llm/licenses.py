@@ -4,13 +4,18 @@ One automaton holds every run of words of all notices. Reading a text through it
 at each word, the longest run that ends there and stands in some notice. Short phrases
 are read off directly. Long runs are chained: runs in the order of a notice, with few
 words between them, cover a share of that notice even where it was filled in or reworded.
+
+licenses.txt holds the notices: each paragraph below a label in brackets is one, so any
+part of a licence is found by itself.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from functools import cache
-from itertools import takewhile
+from itertools import pairwise, takewhile
+from pkgutil import get_data
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +24,19 @@ from pyspark.sql import functions as F
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Opening sentences or usual short forms of licence notices.
-NOTICES = [
-    ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-]
+
+def notices_in(library: str) -> list[tuple[str, str]]:
+    """Label and text of each notice of a library."""
+    label, notices = "", []
+    for line in filter(None, map(str.strip, library.splitlines())):
+        if line.startswith("["):
+            label = line.strip("[]")
+        elif not line.startswith("#"):
+            notices.append((label, line))
+    return notices
+
+
+NOTICES = notices_in(get_data(__package__, "licenses.txt").decode())
 LONG = 3        # least words of a run that takes part in a chain
 GAP = 8         # most words between runs of a chain, in text and notice
 COVERED = 0.7   # least share of a notice's words in a chain
@@ -61,7 +65,7 @@ class Automaton:
                 self.owner.append((n, place))
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__, reverse=True):
             self.ends[self.link[state]] |= self.ends[state]
-        self.words = {word for words in sequences for word in words}
+        self.pairs = {pair for words in sequences for pair in pairwise(words)}
 
     def _state(self, after: dict, link: int, length: int) -> int:
         self.next.append(after)
@@ -116,11 +120,12 @@ def _library() -> tuple[Automaton, dict[int, tuple[str, int]], list[int]]:
 def scan(words: list[bytes]) -> tuple[list[tuple[str, int]], list[tuple[str, int, int, float]]]:
     """Phrases (label, first word) and notices (label, first word, end, covered share)."""
     automaton, reached, sizes = _library()
-    known = np.fromiter(map(automaton.words.__contains__, words), bool, len(words))
+    # Phrases and runs have two words or more, so only stretches of known pairs are read.
+    known = np.fromiter(map(automaton.pairs.__contains__, pairwise(words)), bool, max(len(words) - 1, 0))
     edges = np.flatnonzero(np.diff(np.concatenate([[False], known, [False]])))
     phrases, runs = [], []
-    for start, end in edges.reshape(-1, 2)[np.diff(edges)[::2] > 1].tolist():
-        states = list(automaton.read(words[start:end]))
+    for start, end in edges.reshape(-1, 2).tolist():
+        states = list(automaton.read(words[start:end + 1]))
         for n, (state, length) in enumerate(states):
             at, suffix = start + n, state
             while suffix:  # the phrase may be a shorter suffix of the run
@@ -129,11 +134,23 @@ def scan(words: list[bytes]) -> tuple[list[tuple[str, int]], list[tuple[str, int
                 suffix = automaton.link[suffix]
             if length >= LONG and (n + 1 == len(states) or states[n + 1][1] <= length):
                 runs += [(at + 1 - length, length, *automaton.owner[end]) for end in automaton.ends[state]]
-    return phrases, list(_chains(runs, sizes))
+    return phrases, _apart(list(_chains(runs, sizes)))
+
+
+def _apart(notices: list[tuple[str, int, int, float, int]]) -> list[tuple[str, int, int, float]]:
+    """Of notices that overlap, the one with most words in the text: many licences differ
+    from another one by a word or two."""
+    kept: list[tuple[int, int, str, float]] = []
+    for label, first, end, share, _ in sorted(notices, key=lambda notice: (-notice[4], -notice[3], notice)):
+        at = bisect(kept, (first, end))
+        if (not at or kept[at - 1][1] <= first) and (at == len(kept) or kept[at][0] >= end):
+            kept.insert(at, (first, end, label, share))
+    return [(label, first, end, share) for first, end, label, share in kept]
 
 
-def _chains(runs: list[tuple[int, int, int, int]], sizes: list[int]) -> Iterator[tuple[str, int, int, float]]:
-    """Chains of runs (start, length, notice, last place in it) that cover enough of a notice."""
+def _chains(runs: list[tuple[int, int, int, int]], sizes: list[int]) -> Iterator[tuple[str, int, int, float, int]]:
+    """Chains of runs (start, length, notice, last place in it) that cover enough of a notice:
+    label, first word, end, covered share and words."""
     best: dict[tuple[int, int], tuple[int, int]] = {}  # by notice and first word: covered words and end
     chains: dict[int, list[tuple[int, int, int, int]]] = {}  # by notice: first, end, end in notice, covered
     for start, length, notice, last in sorted(run for run in runs if run[2] < len(sizes)):
@@ -145,7 +162,7 @@ def _chains(runs: list[tuple[int, int, int, int]], sizes: list[int]) -> Iterator
         best[notice, first] = max(best.get((notice, first), (0, 0)), (covered + length, start + length))
     for (notice, first), (covered, end) in best.items():
         if covered >= COVERED * sizes[notice]:
-            yield NOTICES[notice][0], first, end, covered / sizes[notice]
+            yield NOTICES[notice][0], first, end, covered / sizes[notice], covered
 
 
 FOUND = ("doc_id long, n_words long, phrases array<struct<label:string,word:long>>, "

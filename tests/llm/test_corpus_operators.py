@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import without_near_copies
 from roadflow.llm.extraction import main_text
-from roadflow.llm.licenses import license_report
+from roadflow.llm.licenses import NOTICES, find_licenses, license_report, words_of
 from roadflow.llm.near_copies import near_copies
 from roadflow.llm.packing import Limits, pack_texts
 from roadflow.llm.passages import PASSAGE, remove_repeats
@@ -189,6 +189,18 @@ def test_license_places(documents):
     assert found[1].n_words == 0 and found[1].first_word is None and found[1].score == 0
 
 
+def test_each_part_of_a_licence_is_found_by_itself(documents):
+    rows = [(n, f"{prose(n, 30)} {text} {prose(n + 500, 30)}") for n, (_, text) in enumerate(NOTICES)]
+    # Other words in place of a name, as where a notice was filled in.
+    rows += [(900, "Neither the name of Blue River Works nor the names of its contributors may be used to endorse or promote "
+                   "products derived from this software without specific prior written permission."), (901, prose(1, 3000))]
+    found = {r.doc_id: r for r in find_licenses(documents(rows)).collect()}
+    for n, (label, text) in enumerate(NOTICES):
+        assert [(m.label, m.word, m.end) for m in found[n].notices] == [
+            (label, 30, 30 + len(words_of(text.encode())))]
+    assert [m.label for m in found[900].notices] == ["bsd"] and not found[901].notices
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain", "plain"),
     ("<body><nav>menu</nav><article><h1>A &amp; b</h1><p><b>One\n two<br>three<p>Four</article><footer>f</footer>",
