@@ -74,60 +74,77 @@ def equal_bytes(overlap: float, deviations: int) -> float:
     return HASHES * overlap - deviations * sqrt(HASHES * overlap * (1 - overlap))
 
 
-def _compared(ids: np.ndarray, labels: np.ndarray, known: int, alike: int, close: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of similar rows, the later one not among the first known rows. A close pair is
-    left out if a row between the two is close to both, since they are in one group anyway."""
+def _connect(top: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Joins rows x with rows y. top has the least row that each row is connected with."""
+    while (apart := top[x] != top[y]).any():
+        x, y = x[apart], y[apart]
+        ends = top[x], top[y]
+        np.minimum.at(top, np.maximum(*ends), np.minimum(*ends))
+        while (top[top] != top).any():
+            top[:] = top[top]
+
+
+def _compared(ids: np.ndarray, labels: np.ndarray, heads: np.ndarray, alike: int, close: int):
+    """Compares rows, the later one not among the first, which have heads: one row of the
+    group of close rows that each is in. Gives the heads of all rows and the pairs to
+    report. A row that is new to a group is paired with its head only, and rows that are
+    alike but not close only with those of other groups, so large groups give few pairs."""
+    known = len(heads)
     region = np.concatenate([[0], np.cumsum((labels[1:, :PREFIX + 1] != labels[:-1, :PREFIX + 1]).any(axis=1))])
-    joined = np.zeros((len(ids), NEIGHBOURS + 1), bool)   # is the row close to the one so many places before?
-    nearest = np.zeros(len(ids), np.int64)
-    rows = np.arange(known, len(ids))
+    _, first, group = np.unique(heads, return_index=True, return_inverse=True)
+    top = np.concatenate([first[group], np.arange(known, len(ids))])
+    rows, others = np.arange(known, len(ids)), []
     for step in range(1, NEIGHBOURS + 1):
         rows = rows[rows >= step]
         rows = rows[region[rows] == region[rows - step]]
         if not len(rows):
-            return
+            break
         equal = (labels[rows, 1:] == labels[rows - step, 1:]).sum(axis=1)
-        joined[rows, step] = equal >= close
-        near = nearest[rows]
-        spare = (equal >= close) & (near > 0) & joined[rows - near, step - near]
-        nearest[rows[(equal >= close) & (near == 0)]] = step
-        found = (equal >= alike) & ~spare
-        x, y = ids[rows[found]], ids[rows[found] - step]
-        yield _pair_rows(np.minimum(x, y), np.maximum(x, y), equal[found])
-
-
-def _pair_rows(a: np.ndarray, b: np.ndarray | None, equal: np.ndarray | None, labels: np.ndarray | None = None):
-    def column(values: np.ndarray | None) -> pa.Array:
-        return pa.nulls(len(a), pa.int64()) if values is None else pa.array(values, pa.int64())
+        near = rows[equal >= close]
+        _connect(top, near, near - step)
+        other = rows[(equal >= alike) & (equal < close)]
+        others.append((other, other - step))
+    before = np.concatenate([heads, ids[known:]])
+    heads = before[top]
+    x, y = (np.concatenate([np.zeros(0, np.int64), *rows]) for rows in (zip(*others, strict=True) if others else ((), ())))
+    apart, moved = top[x] != top[y], heads != before
+    a, b = np.concatenate([ids[x[apart]], heads[moved]]), np.concatenate([ids[y[apart]], before[moved]])
+    return heads, _pair_rows(np.minimum(a, b), np.maximum(a, b), np.arange(len(a)) >= apart.sum())
+
+
+def _pair_rows(a: np.ndarray, b: np.ndarray | None, close: np.ndarray | None, labels: np.ndarray | None = None):
     ends = pa.nulls(len(a), pa.binary()) if labels is None else pa.array([row.tobytes() for row in labels], pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), column(b), column(equal), ends],
-                                      ["a", "b", "equal", "label"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(a, pa.int64()), pa.nulls(len(a), pa.int64()) if b is None else pa.array(b, pa.int64()),
+         pa.nulls(len(a), pa.bool_()) if close is None else pa.array(close), ends], ["a", "b", "close", "label"])
 
 
 def _neighbours(alike: int, close: int):
-    """Pairs of rows that are close in an order and have at least alike equal bytes; rows come
-    sorted by label. The first and last rows of the partition follow with their labels."""
+    """Pairs that connect rows close to each other in an order, and other pairs with at least
+    alike equal bytes; rows come sorted by label. The first and last rows of the partition
+    follow with their labels."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, labels = np.zeros(0, np.int64), np.zeros((0, HASHES + 1), np.uint8)
+        ids, labels, heads = np.zeros(0, np.int64), np.zeros((0, HASHES + 1), np.uint8), np.zeros(0, np.int64)
         first_ids, first_labels = ids, labels
         for batch in batches:
             known = len(ids)
             data = b"".join(batch.column(1).to_pylist())
             ids = np.concatenate([ids, batch.column(0).to_numpy()])
             labels = np.concatenate([labels, np.frombuffer(data, np.uint8).reshape(-1, HASHES + 1)])
-            yield from _compared(ids, labels, known, alike, close)
+            heads, found = _compared(ids, labels, heads, alike, close)
+            yield found
             if (missing := NEIGHBOURS - len(first_ids)) > 0:
                 first_ids = np.concatenate([first_ids, ids[known:known + missing]])
                 first_labels = np.concatenate([first_labels, labels[known:known + missing]])
-            ids, labels = ids[-NEIGHBOURS:], labels[-NEIGHBOURS:]
+            ids, labels, heads = ids[-NEIGHBOURS:], labels[-NEIGHBOURS:], heads[-NEIGHBOURS:]
         yield _pair_rows(first_ids, None, None, first_labels)
         yield _pair_rows(ids, None, None, labels)
     return pairs
 
 
 def similar_neighbours(signed: DataFrame, overlap: float) -> DataFrame:
-    """Pairs a < b of rows that are close in one of the sorted orders and may overlap by so
-    much, with the number of equal signature bytes.
+    """Pairs a < b of rows that may overlap by so much and stand near each other in one of the
+    sorted orders. Those with close connect the groups of rows with very similar signatures.
 
     Rows on both sides of a border between partitions are compared in a second pass. It has
     at most 2 * NEIGHBOURS short rows for each partition, so one task takes them all."""
@@ -135,13 +152,13 @@ def similar_neighbours(signed: DataFrame, overlap: float) -> DataFrame:
     labels = [F.concat(F.lit(bytes([t])), F.substring("signature", t * step + 1, HASHES),
                        F.substring("signature", 1, t * step)) for t in range(ORDERS)]
     search = _neighbours(floor(equal_bytes(overlap, 4)), ceil(equal_bytes(overlap, 3)))
-    kind = "a long, b long, equal long, label binary"
+    kind = "a long, b long, close boolean, label binary"
     found = (signed.select("doc_id", F.explode(F.array(*labels)).alias("label"))
              .repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
              .mapInArrow(search, kind).checkpoint())
     borders = (found.where("label IS NOT NULL").select("a", "label").repartition(1).dropDuplicates()
                .sortWithinPartitions("label", "a").mapInArrow(search, kind))
-    return found.unionByName(borders).where("a <> b").select("a", "b", "equal").distinct()
+    return found.unionByName(borders).where("a <> b").select("a", "b", "close").distinct()
 
 
 def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,12 +246,11 @@ def group_links(apart: DataFrame, overlap: float) -> DataFrame:
 
 def links(docs: DataFrame, alike: DataFrame, overlap: float) -> DataFrame:
     """Links a, b between documents whose sets overlap enough. alike has pairs a, b of
-    similar signatures and the number of equal bytes."""
+    similar signatures; those with close connect groups."""
     share, whole = _fraction(overlap)
-    close = ceil(equal_bytes(overlap, 3))
-    groups = connected_components(alike.where(F.col("equal") >= close).select("a", "b")).checkpoint()
+    groups = connected_components(alike.where("close").select("a", "b")).checkpoint()
     a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in "ab")
-    direct = (alike.where(F.col("equal") < close).join(a, "a", "left").join(b, "b", "left")
+    direct = (alike.where("NOT close").join(a, "a", "left").join(b, "b", "left")
               .where("coalesce(group_a, a) <> coalesce(group_b, b)"))
     pairs = (groups.select(F.col("component").alias("first"), F.col("node").alias("doc_id"), F.lit(True).alias("grouped"))
              .unionByName(direct.select(F.col("a").alias("first"), F.col("b").alias("doc_id"),

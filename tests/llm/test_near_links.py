@@ -3,7 +3,7 @@
 import random
 
 from roadflow.llm import components
-from roadflow.llm.near_copies import near_copies
+from roadflow.llm.near_copies import HASHES, ORDERS, near_copies, similar_neighbours
 
 
 def _least_in_reach(nodes, links):
@@ -35,6 +35,20 @@ def test_documents_that_share_a_template_keep_their_links(documents):
     assert found == _least_in_reach(sets, links)
 
 
+def test_pairs_of_a_large_group_grow_with_its_rows(spark):
+    """Made-up signatures that differ from one another in about a quarter of their bytes."""
+    draw = random.Random(3)
+    rows = []
+    for doc in range(600):
+        signature = bytearray(range(HASHES))
+        for at in draw.sample(range(HASHES), 9):
+            signature[at] = draw.randrange(100, 256)
+        rows.append((doc, bytes(signature)))
+    pairs = similar_neighbours(spark.createDataFrame(rows, "doc_id long, signature binary"), 0.85).collect()
+    assert len(pairs) <= ORDERS * len(rows)
+    assert set(_least_in_reach(range(len(rows)), [(pair.a, pair.b) for pair in pairs if pair.close]).values()) == {0}
+
+
 def test_components_of_graphs_too_large_for_one_task(spark, monkeypatch):
     draw = random.Random(1)
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 160)]
