@@ -1,8 +1,9 @@
 """Exact search for the vectors with the greatest inner products.
 
-Vectors become integers and are dealt into blocks. Each query visits every block: its
-components, one after the other, add the block's weighted postings to an array with one
-score per row. The best rows of each block are merged per query.
+Vectors become integers and are dealt into blocks. Each query visits every block, where its
+components add the block's weighted postings to an array with one score per row. Postings
+that hold most rows are added together, as one matrix product. The best rows of each block
+are merged per query.
 """
 
 from __future__ import annotations
@@ -21,22 +22,25 @@ QUERIES = 256      # queries scored together
 
 
 class Postings:
-    """Rows with a value other than zero, and these values, for each component."""
+    """Rows with a value other than zero, and these values, for each component. Components
+    that most rows have form a matrix."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.most = ids, int(np.abs(vectors).max(initial=0))
-        self.lists = [(rows, column[rows]) for column in vectors.T for rows in [np.flatnonzero(column)]]
+        common = 2 * np.count_nonzero(vectors, axis=0) > len(ids)
+        self.common, self.rare = np.flatnonzero(common), np.flatnonzero(~common)
+        self.matrix = vectors[:, self.common].T
+        self.lists = [(rows, column[rows]) for column in vectors[:, self.rare].T for rows in [np.flatnonzero(column)]]
 
     def scores(self, queries: np.ndarray) -> np.ndarray:
-        bound = self.most * int(np.abs(queries).max(initial=0)) * len(self.lists)
-        kind = np.int32 if bound < 2**31 else np.int64
-        scores = np.zeros((len(queries), len(self.ids)), kind)
-        for weights, (rows, values) in zip(queries.T.astype(kind), self.lists, strict=True):
-            if len(rows) == len(self.ids):
-                scores += weights[:, None] * values.astype(kind)
-            elif len(rows):
+        bound = self.most * int(np.abs(queries).max(initial=0)) * queries.shape[1]
+        # Floating-point products are much faster, and exact while all sums are this small.
+        kind = np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else np.int64
+        scores = queries[:, self.common].astype(kind) @ self.matrix.astype(kind)
+        for weights, (rows, values) in zip(queries[:, self.rare].T.astype(kind), self.lists, strict=True):
+            if len(rows):
                 scores[:, rows] += weights[:, None] * values.astype(kind)
-        return scores
+        return scores.astype(np.int32 if bound < 2**31 else np.int64)
 
     def best(self, query: int, scores: np.ndarray, k: int) -> np.ndarray:
         """The k best rows but the query's own; of equal scores the first, so smallest id."""
