@@ -267,18 +267,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     empty. Rows without doc_id stay whole and nothing counts as their repeat; doc_id should
     be unique, and rows that share one lose each other's ranges too."""
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    named = texts.where("doc_id IS NOT NULL")
+    # With a column name of its own, the plan of the texts is the same in both joins below, so
+    # they read one shuffle of them. Spark drops a renaming to the old name in one join only.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"),
+                        F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
+    named = texts.where("doc IS NOT NULL")
 
     def spans(ranges: DataFrame) -> DataFrame:
-        return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+        return ranges.groupBy(F.col("doc_id").alias("doc")).agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
     first = _settled(named, lambda batches: stretches(_rows(batches))).checkpoint()
-    second = _settled(named.join(spans(first.where("unsure")), "doc_id"),
+    second = _settled(named.join(spans(first.where("unsure")), "doc"),
                       lambda batches: single_passages(_rows(batches)))
     repeats = spans(first.where("NOT unsure").unionByName(second))
-    # Both joins read the same shuffle of the texts.
-    cut = named.join(repeats, "doc_id", "left")
-    return cut.unionByName(texts.where("doc_id IS NULL").withColumn("spans", F.lit(None))).mapInArrow(
+    cut = named.join(repeats, "doc", "left")
+    return cut.unionByName(texts.where("doc IS NULL").withColumn("spans", F.lit(None))).mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

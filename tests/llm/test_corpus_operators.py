@@ -102,6 +102,16 @@ def test_repeated_passages_equal_a_scan_of_all_passages(documents):
     assert {r.doc_id: bytes(r.kept) for r in remove_repeats(documents(rows)).collect()} == expected
 
 
+def test_texts_are_shuffled_once_to_remove_repeats(spark, documents, scratch):
+    documents([(n, prose(n, 20) + prose(n % 3 + 100, 60)) for n in range(9)]).write.parquet(f"{scratch}/documents")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)   # as for tables that are too large to broadcast
+    cut = remove_repeats(session.read.parquet(f"{scratch}/documents"))
+    assert len(cut.collect()) == 9
+    final = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("ReusedExchange") == 1
+
+
 def test_secrets_and_redaction(documents):
     # Made-up credentials.
     key = "9f86d081884c7d659a2feaa0c55ad015"
