@@ -7,9 +7,13 @@ moves every occurrence to where the phrase with that word in front stands, so on
 extends all phrases of a length to the left at once. A phrase of three or more words is
 also the right extension of the one without its last word. Counts are summed over blocks.
 
-Only phrases with frequent words and word pairs can be frequent. Two earlier passes find
-these and pass them on as bit filters of fixed size. A filter may let rare words through,
-which costs time but changes no result.
+Only phrases whose parts are all frequent can be frequent. Earlier passes find the frequent
+words, pairs and triples by their hashes and pass them on as bit filters of fixed size. A
+filter may let rare phrases through, which costs time but changes no result: the last pass
+counts the phrases themselves.
+
+Tasks exchange few rows with long arrays: each has what one block counted in one range of
+hashes. A pair or triple takes about four bytes that way, a fraction of a row of its own.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -28,7 +33,9 @@ from roadflow.session import ensure_checkpoint_dir
 
 BLOCK_BYTES = 1 << 24     # of text that is indexed at once
 FILTER_BITS = 1 << 26     # 8 MB a filter
-ROWS = 1 << 16            # in one Arrow batch
+LEAST_RANGES = 256        # of hashes, each counted in one task
+RANGE_BYTES = 1 << 24     # of all texts for each range, if that makes more ranges
+HASHED = 3                # words of the longest phrases that a filter knows
 
 # A-Z become lower case, tabs spaces, and all signs that end a piece line ends.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
@@ -58,20 +65,10 @@ class Block:
         self.words = list(numbers)
 
     def hashes(self) -> np.ndarray:
-        """Of each word with its language, as Spark's xxhash64 gives them."""
+        """Of each word with its language."""
         seed = xxh64_intdigest(self.lang.encode(), 42)
         return np.fromiter((xxh64_intdigest(word, seed) for word in self.words), np.uint64, len(self.words))
 
-    def pairs(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of pairs of frequent words that follow each other, and the hashes of the pairs."""
-        hashes = self.hashes()
-        known = _among(frequent, hashes)
-        known[[END, NOTHING]] = False
-        known = known[self.sequence]
-        places = np.flatnonzero(known[:-1] & known[1:])
-        first, second = hashes[self.sequence[places]], hashes[self.sequence[places + 1]]
-        return places, mix(first * np.uint64(3) + second)
-
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     waiting, size = defaultdict(list), 0
@@ -94,8 +91,8 @@ def _among(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _bit_filter(hashes: DataFrame) -> np.ndarray:
-    """Bits that are set where a hash of the table falls. hashes has one long column."""
-    slot = F.col(hashes.columns[0]).bitwiseAND(FILTER_BITS - 1)
+    """Bits that are set where a key of the table falls, the lower half of a hash."""
+    slot = F.col("key").cast("long").bitwiseAND(FILTER_BITS - 1)
     filled = (hashes.groupBy(F.shiftright(slot, 15).alias("part"))
               .agg(F.bitmap_construct_agg(slot.bitwiseAND(2**15 - 1)).alias("bits")))
     bits = np.zeros((FILTER_BITS >> 15, 2**12), np.uint8)
@@ -145,72 +142,113 @@ def phrases(sequence: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarra
         yield length, order[starts[inside]], counts[inside]
 
 
-def _connected(sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The stretches of the sequence that these pairs cover, with END behind each."""
-    joined = np.zeros(len(sequence), bool)
-    joined[places] = True
+def likely(sequence: np.ndarray, hashes: np.ndarray, filters: list[np.ndarray],
+           longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1, where in the sequence a phrase starts that the filters let
+    through with all its parts, and the hashes of the phrases at all places. hashes has one
+    for each word number. Phrases longer than the filters know only need likely parts."""
+    words = whole = hashes[sequence]
+    starts = sequence > NOTHING
+    for length in range(1, longest + 1):
+        if length > 1:
+            starts = starts[:-1] & starts[1:]
+            whole = mix(whole[:-1] * np.uint64(3) + words[length - 1:])
+        if length <= len(filters):
+            starts &= _among(filters[length - 1], whole)
+        yield starts, whole
+
+
+def _connected(sequence: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The stretches of the sequence that pairs cover, with END behind each. pairs is true where one starts."""
+    joined = np.append(pairs, False)
     covered = joined.copy()
-    covered[1:] |= joined[:-1]
+    covered[1:] |= pairs
     last = np.flatnonzero(~joined[covered]) + 1
     return np.insert(sequence[covered], last, END)
 
 
-def _rows(columns: list, names: list[str]) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(columns[0]), ROWS):
-        yield pa.RecordBatch.from_arrays([column[start:start + ROWS] for column in columns], names)
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches):
-        counts = np.bincount(block.sequence, minlength=len(block.words))[NOTHING + 1:]
-        yield from _rows([pa.repeat(block.lang, len(counts)), pa.array(block.words[NOTHING + 1:], pa.binary()),
-                          pa.array(counts)], ["lang", "phrase", "n"])
+def _dealt(lang: str, hashes: np.ndarray, keys: pa.Array, counts: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """One row for each range of hashes, with its keys and their counts."""
+    order = np.argsort(hashes)
+    part = ((hashes[order] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+    starts = np.flatnonzero(_changes(part))
+    offsets = pa.array(np.append(starts, len(part)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, values)
+             for values in (keys.take(order), pa.array(counts[order].astype(np.int32)))]
+    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(starts)), pa.array(part[starts]), *lists],
+                                      ["lang", "part", "keys", "counts"])
 
 
-def _pair_counts(frequent: np.ndarray):
+def _hash_counts(filters: list[np.ndarray], ranges: int):
+    """Counts the phrases one word longer than the filters know, by the lower halves of their hashes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            found, counts = np.unique(block.pairs(frequent)[1], return_counts=True)
-            yield from _rows([pa.array(found.view(np.int64)), pa.array(counts)], ["pair", "n"])
+            *_, (starts, whole) = likely(block.sequence, block.hashes(), filters, len(filters) + 1)
+            found, counts = np.unique(whole[starts], return_counts=True)
+            yield _dealt(block.lang, found, pa.array(found.astype(np.uint32).view(np.int32)), counts, ranges)
     return count
 
 
-def _phrase_counts(frequent: np.ndarray, frequent_pairs: np.ndarray, longest: int):
+def _phrase_counts(filters: list[np.ndarray], longest: int, ranges: int):
+    """Counts the likely phrases of each length, and all words as the phrase without words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            places, pairs = block.pairs(frequent)
-            sequence = _connected(block.sequence, places[_among(frequent_pairs, pairs)])
+            hashes = block.hashes()
+            counts = np.bincount(block.sequence, minlength=len(block.words))
+            counts[NOTHING] = counts[NOTHING + 1:].sum()
+            known = _among(filters[0], hashes)
+            known[[END, NOTHING]] = False, True
+            known = np.flatnonzero(known)
+            yield _dealt(block.lang, hashes[known], pa.array([block.words[number] for number in known], pa.binary()),
+                         counts[known], ranges)
+            *_, (pairs, _) = likely(block.sequence, hashes, filters, 2)
+            sequence = _connected(block.sequence, pairs)
             if not len(sequence):
                 continue
-            words = [block.words[number] for number in sequence.tolist()]
-            for length, starts, counts in phrases(sequence, longest):
-                found = [b" ".join(words[start:start + length]) for start in starts.tolist()]
-                yield from _rows([pa.repeat(block.lang, len(found)), pa.array(found, pa.binary()),
-                                  pa.array(counts)], ["lang", "phrase", "n"])
+            _, *longer = likely(sequence, hashes, filters, longest)
+            for (length, first, counts), (starts, whole) in zip(phrases(sequence, longest), longer, strict=True):
+                kept = starts[first]
+                first, counts = first[kept], counts[kept]
+                words = [block.words[number] for number in sequence[first[:, None] + np.arange(length)].ravel()]
+                found = [b" ".join(words[start:start + length]) for start in range(0, len(words), length)]
+                yield _dealt(block.lang, whole[first], pa.array(found, pa.binary()), counts, ranges)
     return count
 
 
+def _summed(least: int):
+    """Adds up the counts of one range over all blocks and keeps those of at least least."""
+    def add(rows: pa.Table) -> pa.Table:
+        counts = pa.table({"key": pc.list_flatten(rows["keys"]), "n": pc.list_flatten(rows["counts"])})
+        sums = counts.group_by("key", use_threads=False).aggregate([("n", "sum")])
+        sums = sums.filter(pc.greater_equal(sums["n_sum"], least))
+        return pa.table({"lang": pa.repeat(rows["lang"][0], len(sums)), "key": sums["key"], "n": sums["n_sum"]})
+    return add
+
+
 def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
     """All frequent phrases of one to longest words, and the number of words per language.
 
     The first table has lang, phrase (words joined by spaces), words and n, at least least;
-    the second lang and total. A phrase lies within a piece of text between signs or line ends."""
+    the second lang and total, of languages with at least least words. A phrase lies within
+    a piece of text between signs or line ends."""
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where("text <> ''").select(F.coalesce("lang", F.lit("und")).alias("lang"),
                                             F.col("text").cast("binary").alias("text"))
-
-    def summed(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
-
-    counted = "lang string, phrase binary, n long"
-    words = summed(texts.mapInArrow(_word_counts, counted)).checkpoint()
-    frequent = _bit_filter(words.where(F.col("n") >= least).select(F.xxhash64("lang", "phrase")))
-    pairs = texts.mapInArrow(_pair_counts(frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    frequent_pairs = _bit_filter(pairs.where(F.col("n") >= least).select("pair"))
-    longer = summed(texts.mapInArrow(_phrase_counts(frequent, frequent_pairs, longest), counted))
-    found = words.unionByName(longer).where(F.col("n") >= least)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(LEAST_RANGES, size // RANGE_BYTES)
+
+    def frequent(count, key: str) -> DataFrame:
+        return (texts.mapInArrow(count, f"lang string, part int, keys array<{key}>, counts array<int>")
+                .groupBy("lang", "part").applyInArrow(_summed(least), f"lang string, key {key}, n long"))
+
+    filters = []
+    while len(filters) < min(longest, HASHED):
+        filters.append(_bit_filter(frequent(_hash_counts(filters, ranges), "int")))
+    found = (frequent(_phrase_counts(filters, longest, ranges), "binary")
+             .select("lang", F.col("key").cast("string").alias("phrase"), "n").checkpoint())
     size = F.size(F.split("phrase", " ")).alias("words")
-    return found.select("lang", "phrase", size, "n").checkpoint(), words.groupBy("lang").agg(F.sum("n").alias("total"))
+    return (found.where("phrase <> ''").select("lang", "phrase", size, "n"),
+            found.where("phrase = ''").select("lang", F.col("n").alias("total")))
 
 
 def _first(words: int | Column) -> Column:

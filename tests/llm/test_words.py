@@ -6,10 +6,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from roadflow.llm import spelling
-from roadflow.llm.collocations import collocations
+from roadflow.llm.collocations import FILTER_BITS, _hash_counts, _phrase_counts, collocations
 from roadflow.llm.encoding import decode_texts, encode_texts, parts
 from roadflow.llm.spelling import spelling_variants, word_counts
 
@@ -107,3 +108,27 @@ def test_collocations_equal_counts_of_all_phrases(spark):
     for top in (2000, 7):
         assert sorted(map(tuple, collocations(docs, 10, 5, top).collect())) == best_phrases(rows, 10, 5, top)
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_tasks_pass_on_only_phrases_with_frequent_parts():
+    # All pairs of these letters are frequent, but of the longer phrases few besides u v w x y.
+    draw, least = random.Random(7), 100
+    words = " ".join(draw.choices([*"abcdefghijklmnopqrst", "u v w x y"], k=60_000)).split()
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [" ".join(words).encode()]})
+    of = Counter(tuple(words[i:i + k]) for k in range(1, 6) for i in range(len(words) - k + 1))
+    filters = []
+    for _ in range(3):
+        bits = np.zeros(FILTER_BITS, bool)
+        for rows in _hash_counts(filters, 8)([texts]):
+            assert len(rows) <= 8
+            keys, counts = (rows[name].flatten().to_numpy() for name in ("keys", "counts"))
+            bits[keys[counts >= least] & (FILTER_BITS - 1)] = True
+        filters.append(np.packbits(bits, bitorder="little"))
+    found = {}
+    for rows in _phrase_counts(filters, 5, 8)([texts]):
+        assert len(rows) <= 8
+        found |= zip(rows["keys"].flatten().to_pylist(), rows["counts"].flatten().to_pylist(), strict=True)
+    assert found.pop(b"") == len(words)
+    assert found == {" ".join(phrase).encode(): n for phrase, n in of.items()
+                     if all(of[phrase[i:i + 3]] >= least for i in range(max(1, len(phrase) - 2)))}
+    assert len(found) < len(of) / 50
