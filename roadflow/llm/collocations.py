@@ -35,6 +35,7 @@ BLOCK_BYTES = 1 << 24     # of text that is indexed at once
 FILTER_BITS = 1 << 26     # 8 MB a filter
 LEAST_RANGES = 256        # of hashes, each counted in one task
 RANGE_BYTES = 1 << 24     # of all texts for each range, if that makes more ranges
+HELD = 1 << 20            # phrases that a task holds before it passes them on
 HASHED = 3                # words of the longest phrases that a filter knows
 
 # A-Z become lower case, tabs spaces, and all signs that end a piece line ends.
@@ -189,29 +190,52 @@ def _hash_counts(filters: list[np.ndarray], ranges: int):
     return count
 
 
+def _likely_phrases(block: Block, filters: list[np.ndarray], longest: int) -> Iterator[pa.Table]:
+    """Hashes, phrases and counts for each length. All words count as the phrase without words."""
+    def table(hashes: np.ndarray, found: list[bytes], counts: np.ndarray) -> pa.Table:
+        return pa.table({"hash": hashes, "key": pa.array(found, pa.binary()), "n": counts})
+
+    hashes = block.hashes()
+    counts = np.bincount(block.sequence, minlength=len(block.words))
+    counts[NOTHING] = counts[NOTHING + 1:].sum()
+    known = _among(filters[0], hashes)
+    known[[END, NOTHING]] = False, True
+    known = np.flatnonzero(known)
+    yield table(hashes[known], [block.words[number] for number in known], counts[known])
+    *_, (pairs, _) = likely(block.sequence, hashes, filters, 2)
+    sequence = _connected(block.sequence, pairs)
+    if not len(sequence):
+        return
+    _, *longer = likely(sequence, hashes, filters, longest)
+    for (length, first, counts), (starts, whole) in zip(phrases(sequence, longest), longer, strict=True):
+        kept = starts[first]
+        first = first[kept]
+        words = [block.words[number] for number in sequence[first[:, None] + np.arange(length)].ravel()]
+        found = [b" ".join(words[start:start + length]) for start in range(0, len(words), length)]
+        yield table(whole[first], found, counts[kept])
+
+
 def _phrase_counts(filters: list[np.ndarray], longest: int, ranges: int):
-    """Counts the likely phrases of each length, and all words as the phrase without words."""
+    """Counts the likely phrases. A task adds up its blocks, so that it passes on most phrases once."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = defaultdict(list), 0
+
+        def added() -> Iterator[pa.RecordBatch]:
+            while waiting:
+                lang, tables = waiting.popitem()
+                sums = (pa.concat_tables(tables).group_by(["hash", "key"], use_threads=False)
+                        .aggregate([("n", "sum")]))
+                yield _dealt(lang, sums["hash"].to_numpy(), sums["key"].combine_chunks(),
+                             sums["n_sum"].to_numpy(), ranges)
+
         for block in _blocks(batches):
-            hashes = block.hashes()
-            counts = np.bincount(block.sequence, minlength=len(block.words))
-            counts[NOTHING] = counts[NOTHING + 1:].sum()
-            known = _among(filters[0], hashes)
-            known[[END, NOTHING]] = False, True
-            known = np.flatnonzero(known)
-            yield _dealt(block.lang, hashes[known], pa.array([block.words[number] for number in known], pa.binary()),
-                         counts[known], ranges)
-            *_, (pairs, _) = likely(block.sequence, hashes, filters, 2)
-            sequence = _connected(block.sequence, pairs)
-            if not len(sequence):
-                continue
-            _, *longer = likely(sequence, hashes, filters, longest)
-            for (length, first, counts), (starts, whole) in zip(phrases(sequence, longest), longer, strict=True):
-                kept = starts[first]
-                first, counts = first[kept], counts[kept]
-                words = [block.words[number] for number in sequence[first[:, None] + np.arange(length)].ravel()]
-                found = [b" ".join(words[start:start + length]) for start in range(0, len(words), length)]
-                yield _dealt(block.lang, whole[first], pa.array(found, pa.binary()), counts, ranges)
+            for table in _likely_phrases(block, filters, longest):
+                waiting[block.lang].append(table)
+                size += len(table)
+            if size >= HELD:
+                yield from added()
+                size = 0
+        yield from added()
     return count
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from roadflow.llm import collocations as collocations_module
 from roadflow.llm import spelling
 from roadflow.llm.collocations import FILTER_BITS, _hash_counts, _phrase_counts, collocations
 from roadflow.llm.encoding import decode_texts, encode_texts, parts
@@ -110,7 +111,7 @@ def test_collocations_equal_counts_of_all_phrases(spark):
     assert collocations(docs.limit(0)).count() == 0
 
 
-def test_tasks_pass_on_only_phrases_with_frequent_parts():
+def test_tasks_pass_on_only_phrases_with_frequent_parts(monkeypatch):
     # All pairs of these letters are frequent, but of the longer phrases few besides u v w x y.
     draw, least = random.Random(7), 100
     words = " ".join(draw.choices([*"abcdefghijklmnopqrst", "u v w x y"], k=60_000)).split()
@@ -124,11 +125,14 @@ def test_tasks_pass_on_only_phrases_with_frequent_parts():
             keys, counts = (rows[name].flatten().to_numpy() for name in ("keys", "counts"))
             bits[keys[counts >= least] & (FILTER_BITS - 1)] = True
         filters.append(np.packbits(bits, bitorder="little"))
-    found = {}
-    for rows in _phrase_counts(filters, 5, 8)([texts]):
+    monkeypatch.setattr(collocations_module, "BLOCK_BYTES", 1)   # each text is a block
+    passed = []
+    for rows in _phrase_counts(filters, 5, 8)([texts, texts]):
         assert len(rows) <= 8
-        found |= zip(rows["keys"].flatten().to_pylist(), rows["counts"].flatten().to_pylist(), strict=True)
-    assert found.pop(b"") == len(words)
-    assert found == {" ".join(phrase).encode(): n for phrase, n in of.items()
+        passed += zip(rows["keys"].flatten().to_pylist(), rows["counts"].flatten().to_pylist(), strict=True)
+    found = dict(passed)
+    assert len(found) == len(passed)
+    assert found.pop(b"") == 2 * len(words)
+    assert found == {" ".join(phrase).encode(): 2 * n for phrase, n in of.items()
                      if all(of[phrase[i:i + 3]] >= least for i in range(max(1, len(phrase) - 2)))}
     assert len(found) < len(of) / 50
